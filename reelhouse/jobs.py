@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, gold, silver
+from reelhouse.plans import analytics, catalog, gold, profiles, silver
 from reelhouse.plans.warehouse import SilverTables, Warehouse
 from reelhouse.sources.tables import CatalogTables, read_table
 
@@ -188,3 +188,87 @@ def actor_collaboration_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def signature_partnerships(spark: SparkSession, root: str) -> DataFrame:
     return analytics.signature_partnerships(_wh(spark, root))
+
+
+# ------------------------------------------------------------------ catalog reads
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_summary(_wh(spark, root))
+
+
+def top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.top_rated_movies(_wh(spark, root))
+
+
+def newest_movies(spark: SparkSession, root: str, mosaic: bool = False) -> DataFrame:
+    return catalog.newest_movies(_wh(spark, root), mosaic)
+
+
+def movie_search(spark: SparkSession, root: str, q: str = "", sort: str = "release", page=1) -> DataFrame:
+    return catalog.movie_search(_wh(spark, root), q, sort, page)
+
+
+def person_search(spark: SparkSession, root: str, q: str = "", sort: str = "popularity", gender=None,
+                  known_for=None, page=1) -> DataFrame:
+    return catalog.person_search(_wh(spark, root), q, sort, gender, known_for, page)
+
+
+def people_by_department(spark: SparkSession, root: str, department: str = "Acting", q: str = "",
+                         sort: str = "popularity", gender=None, known_for=None, page=1) -> DataFrame:
+    return catalog.people_by_department(_wh(spark, root), department, q, sort, gender, known_for, page)
+
+
+def studio_search(spark: SparkSession, root: str, q: str = "", sort: str = "film_count", page=1) -> DataFrame:
+    return catalog.studio_search(_wh(spark, root), q, sort, page)
+
+
+def studio_filmography(spark: SparkSession, root: str, slug: str | None = None, q: str = "",
+                       sort: str = "release", page=1) -> DataFrame:
+    """Films of one studio; without a slug, the studio with the most films."""
+    wh = _wh(spark, root)
+    if slug is None:
+        slug = catalog.busiest_studio_slug(wh) or ""
+    return catalog.studio_filmography(wh, slug, q, sort, page)
+
+
+def catalog_export(spark: SparkSession, root: str, image_base: str = "https://images.example.org/t/p",
+                   size: str = "w342", title_base: str = "https://www.imdb.com/title/") -> DataFrame:
+    return catalog.catalog_export(_wh(spark, root), image_base, size, title_base)
+
+
+# ------------------------------------------------------------------ profiles
+
+def movie_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.movie_profile(_wh(spark, root))
+
+
+def movie_cast(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.movie_cast(_wh(spark, root))
+
+
+def movie_crew_merged(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.movie_crew_merged(_wh(spark, root))
+
+
+def movie_crew_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.movie_crew_by_department(_wh(spark, root))
+
+
+def person_filmography(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.person_filmography(_wh(spark, root))
+
+
+def person_profile(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    return profiles.person_profile(_wh(spark, root), as_of_year)
+
+
+def studio_profile(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    return profiles.studio_profile(_wh(spark, root), as_of_year)
+
+
+def person_collaborators(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.person_collaborators(_wh(spark, root))
+
+
+def activity_period(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    return profiles.activity_period(_wh(spark, root), as_of_year)

@@ -12,27 +12,11 @@ page of a huge result costs no more than the first.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-@dataclass(frozen=True)
-class SortKey:
-    """One sort column: ascending or not, and where nulls go."""
-
-    column: str
-    ascending: bool = True
-    nulls_last: bool = True
-
-    def expr(self, reverse: bool = False) -> Column:
-        asc = self.ascending != reverse
-        nulls_last = self.nulls_last != reverse
-        col = F.col(self.column)
-        if asc:
-            return col.asc_nulls_last() if nulls_last else col.asc_nulls_first()
-        return col.desc_nulls_last() if nulls_last else col.desc_nulls_first()
+from reelhouse.operators.ranking import SortKey
 
 
 def page_number(page) -> int | None:

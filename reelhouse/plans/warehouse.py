@@ -211,10 +211,10 @@ def assign_slugs(entities: DataFrame) -> DataFrame:
     ``--``, so these never clash).  Numbering uses ``split_row_number``, so a base
     shared by a large share of all names (``untitled``) is ranked in parallel.
     """
-    from reelhouse.operators.ranking import split_row_number
+    from reelhouse.operators.ranking import SortKey, split_row_number
 
     based = entities.withColumn("base", slug_base(F.col("name")))
-    numbered = split_row_number(based, ["entity", "base"], F.col("id"), [F.col("id").asc()], out="_k")
+    numbered = split_row_number(based, ["entity", "base"], [SortKey("id")], F.col("id"), out="_k")
     candidate = numbered.withColumn(
         "candidate", F.when(F.col("_k") == 1, F.col("base")).otherwise(F.concat_ws("-", "base", F.col("_k"))))
     owner = candidate.groupBy("entity", "candidate").agg(F.min("id").alias("_owner"))
