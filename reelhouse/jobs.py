@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import analytics, catalog, gold, profiles, silver
+from reelhouse.plans import analytics, catalog, gold, listings, network, profiles, quality, silver
 from reelhouse.plans.warehouse import SilverTables, Warehouse
 from reelhouse.sources.tables import CatalogTables, read_table
 
@@ -272,3 +272,67 @@ def person_collaborators(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_period(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
     return profiles.activity_period(_wh(spark, root), as_of_year)
+
+
+# ------------------------------------------------------------------ listings and corpus
+
+def popular_listing_ids(spark: SparkSession, root: str, max_pages: int = 5) -> DataFrame:
+    return listings.popular_listing_ids(read_table(spark, root, "listing_pages"), max_pages)
+
+
+def discover_listing_ids(spark: SparkSession, root: str, start_year: int = 1970, end_year: int = 2026,
+                         pages_per_year: int | None = None) -> DataFrame:
+    return listings.discover_listing_ids(read_table(spark, root, "listing_pages"), start_year, end_year,
+                                         pages_per_year)
+
+
+def corpus_selection(spark: SparkSession, root: str, start_year: int = 1970, end_year: int = 2026,
+                     min_votes: int = 300, per_year: int = 20) -> DataFrame:
+    films = gold.current_films(read_table(spark, root, "movies"))
+    return listings.corpus_selection(films, start_year, end_year, min_votes, per_year)
+
+
+# ------------------------------------------------------------------ graph and statistics
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_components(_gold(spark, root).collaboration_edges)
+
+
+def degrees_of_separation(spark: SparkSession, root: str, source_person_id: int | None = None) -> DataFrame:
+    """Hops from one person; without a source, from the best-connected person."""
+    g = _gold(spark, root)
+    edges = g.collaboration_edges
+    if source_person_id is None:
+        source_person_id = network.best_connected_person(edges)
+    people = g.key_credits.select("person_id").distinct()
+    return network.degrees_of_separation(edges, people, source_person_id if source_person_id is not None else -1)
+
+
+def approx_department_reach(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_department_reach(_wh(spark, root))
+
+
+def cast_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    g = _gold(spark, root)
+    return gold.cast_size_quantiles(g.films, g.credits)
+
+
+# ------------------------------------------------------------------ quality
+
+def dq_silver_suite(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    silver_tables = SilverTables(CatalogTables(spark, root))
+    return quality.silver_suite(quality.silver_entities(silver_tables), strict).results
+
+
+def dq_fk_integrity(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fk_integrity(_wh(spark, root).tables())
+
+
+def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_report(_wh(spark, root).tables())
+
+
+def dq_warehouse_suite(spark: SparkSession, root: str) -> DataFrame:
+    tables = CatalogTables(spark, root)
+    wh = Warehouse(SilverTables(tables))
+    return quality.warehouse_suite(spark, wh, tables["detail_docs"], tables["credit_docs"], tables["genre_docs"])

@@ -182,3 +182,27 @@ def signature_partnerships(wh: Warehouse, limit: int = 40, min_films: int = 3) -
         F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"))
     return (agg.where(F.col("films_together") >= min_films)
             .orderBy(F.col("films_together").desc(), "director_name", "collaborator_name", "craft").limit(limit))
+
+
+def approx_department_reach(wh: Warehouse, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Department reach with HyperLogLog++ distinct counts.
+
+    Counts estimated below a margin over ``exact_below`` are replaced by exact counts,
+    which only the departments with few distinct values pay for; large departments
+    never build an exact distinct set.
+    """
+    credits = wh.fact_credit.select("department", "person_id", "movie_id")
+    approx = credits.groupBy("department").agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.approx_count_distinct("person_id", rsd).alias("_people"),
+        F.approx_count_distinct("movie_id", rsd).alias("_films"))
+    margin = int(exact_below * 1.2)
+    small = approx.where((F.col("_people") < margin) | (F.col("_films") < margin)).select("department")
+    exact = credits.join(small, "department", "left_semi").groupBy("department").agg(
+        F.countDistinct("person_id").alias("_people_exact"), F.countDistinct("movie_id").alias("_films_exact"))
+    joined = approx.join(exact, "department", "left")
+    people = F.when(F.col("_people") < margin, F.col("_people_exact")).otherwise(F.col("_people"))
+    films = F.when(F.col("_films") < margin, F.col("_films_exact")).otherwise(F.col("_films"))
+    return joined.select(
+        "department", "credits", people.cast("long").alias("people_approx"), films.cast("long").alias("films_approx"),
+        F.round(F.col("credits") / films, 1).alias("credits_per_film"))

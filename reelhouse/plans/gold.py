@@ -159,3 +159,22 @@ class Gold:
             "director_ratings": self.director_ratings,
             "collaboration_edges": self.collaboration_edges,
         }
+
+
+def cast_size_quantiles(films: DataFrame, credits: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Median and 90th percentile of cast size per release decade (approximate ranks).
+
+    Cast size counts a current film's distinct (person, role) cast credits; films
+    without cast count 0.  ``percentile_approx`` keeps a bounded summary per decade,
+    with a rank error of at most films / ``accuracy``.
+    """
+    cast = credits.where(F.col("credit_type") == "cast").select("movie_id", "person_id", "role").distinct()
+    sizes = cast.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cast_size"))
+    dated = films.where(F.col("release_date").isNotNull()).select(
+        "movie_id", decade_of(F.col("release_date")).alias("decade"))
+    per_film = dated.join(sizes, "movie_id", "left").withColumn("cast_size", F.coalesce("cast_size", F.lit(0)))
+    return per_film.groupBy("decade").agg(
+        F.count(F.lit(1)).alias("films"), F.max("cast_size").cast("long").alias("max_cast"),
+        F.percentile_approx("cast_size", [0.5, 0.9], accuracy).alias("_q")).select(
+        "decade", "films", "max_cast", F.col("_q")[0].cast("long").alias("median_cast"),
+        F.col("_q")[1].cast("long").alias("p90_cast"))
