@@ -7,6 +7,14 @@ profiles and dashboard analytics read the warehouse.  Every job is a DataFrame p
 that Spark optimises and runs; Python only wires the plans together.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (the NFKD helper, file writers, fetchers) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

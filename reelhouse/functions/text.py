@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,10 +41,6 @@ def slug_base(name: Column) -> Column:
     return F.when(F.coalesce(trimmed, F.lit("")) == "", F.lit("untitled")).otherwise(trimmed)
 
 
-# Ship the helper to Python workers by value, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def contains_ignore_case(text: Column, needle: str) -> Column:
     """True when ``text`` contains ``needle`` literally, both sides upper-cased."""
     return F.contains(F.upper(text), F.lit(needle.upper()))

@@ -7,10 +7,16 @@ work is in ``reelhouse.plans`` and ``reelhouse.streaming``.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelhouse.plans import analytics, catalog, gold, listings, network, profiles, quality, silver
+from reelhouse.plans import (analytics, catalog, fetch, gold, incremental, listings, network, profiles, quality,
+                             runs, silver)
 from reelhouse.plans.warehouse import SilverTables, Warehouse
+from reelhouse.session import fresh_work_dir
+from reelhouse.sources import json_files, schemas
 from reelhouse.sources.tables import CatalogTables, read_table
 
 
@@ -336,3 +342,73 @@ def dq_warehouse_suite(spark: SparkSession, root: str) -> DataFrame:
     tables = CatalogTables(spark, root)
     wh = Warehouse(SilverTables(tables))
     return quality.warehouse_suite(spark, wh, tables["detail_docs"], tables["credit_docs"], tables["genre_docs"])
+
+
+# ------------------------------------------------------------------ landing, incremental, runs
+
+def json_landing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land every detail and credit document as one JSON file; rows describe the files."""
+    out = out or fresh_work_dir(spark, "landing")
+    details = json_files.land_documents(read_table(spark, root, "detail_docs"), out, schemas.DETAIL_JSON)
+    credits = json_files.land_documents(read_table(spark, root, "credit_docs"), out, schemas.CREDIT_JSON)
+    landed = details.unionByName(credits)
+    # materialise once: the files are written exactly when this table is
+    return _materialise(spark, landed, "landed-files")
+
+
+def _materialise(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    path = fresh_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pending_partitions(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.pending_partitions(read_table(spark, root, "movies"), read_table(spark, root, "etl_watermarks"))
+
+
+def late_partition_report(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.late_partitions(read_table(spark, root, "movies"), read_table(spark, root, "etl_watermarks"))
+
+
+def incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load every pending silver date into a warehouse stored under ``out``."""
+    loader = incremental.IncrementalLoader(spark, CatalogTables(spark, root), out or fresh_work_dir(spark, "warehouse"))
+    run = loader.run()
+    return incremental.control_report(loader, {k: len(v) for k, v in run.dates_loaded.items()})
+
+
+def incremental_resume(spark: SparkSession, root: str, stop_after: int = 2, out: str | None = None) -> DataFrame:
+    """A run stopped after ``stop_after`` dates per loader (next date half written), then resumed."""
+    loader = incremental.IncrementalLoader(spark, CatalogTables(spark, root), out or fresh_work_dir(spark, "warehouse"))
+    first = loader.run(stop_after=stop_after, fail_partway=True)
+    second = loader.run()
+    totals = {k: len(first.dates_loaded.get(k, [])) + len(second.dates_loaded.get(k, [])) for k in incremental.LOADERS}
+    return incremental.control_report(loader, totals, "dates_loaded_total").drop("updated_at")
+
+
+def end_to_end_run(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
+    """The daily run for one landing date (default: the latest landed date)."""
+    tables = CatalogTables(spark, root)
+    if day is None:
+        day = tables["detail_docs"].agg(F.max("ingestion_date")).collect()[0][0]
+    elif isinstance(day, str):
+        day = datetime.date.fromisoformat(day)
+    return runs.end_to_end_run(spark, tables, day, out or fresh_work_dir(spark, "daily-run"))
+
+
+def revenue_by_genre_from_raw(spark: SparkSession, root: str) -> DataFrame:
+    return runs.revenue_by_genre_from_raw(CatalogTables(spark, root))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return runs.dashboard_refresh(spark, _wh(spark, root), out or fresh_work_dir(spark, "dashboard"))
+
+
+def keyed_fetch(spark: SparkSession, root: str, partitions: int = 8) -> DataFrame:
+    """Fetch the details and credits of the popular fetch list from a landed copy of the catalog."""
+    landing = fresh_work_dir(spark, "catalog-copy")
+    landed = json_landing(spark, root, landing)
+    landed.count()
+    fetch_list = listings.popular_listing_ids(read_table(spark, root, "listing_pages"))
+    requests = fetch.listing_requests(fetch_list, landed)
+    return fetch.fetch(requests, fetch.LandedFetcher(landing), partitions=partitions)

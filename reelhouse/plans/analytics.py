@@ -40,13 +40,13 @@ def movies_by_decade(wh: Warehouse) -> DataFrame:
         F.sum("revenue").cast("long").alias("total_revenue")).orderBy("decade")
 
 
-def revenue_by_genre(wh: Warehouse) -> DataFrame:
+def revenue_by_genre(wh: Warehouse, precision: int = 10) -> DataFrame:
     pairs = wh.fact_movie_metrics.select("movie_id", "genre_id").distinct()
     joined = (pairs.join(F.broadcast(wh.dim_genre), "genre_id", "inner")
               .join(wh.dim_movie.select("movie_id", "revenue"), "movie_id", "inner"))
     return (joined.groupBy("genre_id", "genre_name").agg(
         F.countDistinct("movie_id").alias("movie_count"), F.sum("revenue").cast("long").alias("total_revenue"),
-        _avg2("revenue").alias("avg_revenue_per_movie"))
+        _avg2("revenue", precision).alias("avg_revenue_per_movie"))
         .orderBy(F.col("total_revenue").desc_nulls_first(), "genre_id"))
 
 

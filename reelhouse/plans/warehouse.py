@@ -47,14 +47,23 @@ class SilverTables:
     those partitions; the genre list is always built from the landed genre documents.
     """
 
-    def __init__(self, tables: CatalogTables, dates: DataFrame | None = None, genre_until=None):
+    def __init__(self, tables: CatalogTables, dates: DataFrame | None = None, genre_until=None,
+                 overrides: dict[str, DataFrame] | None = None):
         self.tables = tables
         self.dates = dates
         self.genre_until = genre_until
+        self.overrides = overrides or {}
+
+    @property
+    def spark(self):
+        return self.tables.spark
 
     def _dated(self, name: str) -> DataFrame:
-        df = self.tables[name].drop("written_at")
+        df = self.overrides[name] if name in self.overrides else self.tables[name]
+        if "written_at" in df.columns:
+            df = df.drop("written_at")
         if self.dates is not None:
+            # the date list is one row per partition: small by construction
             df = df.join(F.broadcast(self.dates), "ingestion_date", "left_semi")
         return df
 
@@ -84,6 +93,8 @@ class SilverTables:
 
     @cached_property
     def genres(self) -> DataFrame:
+        if "genres" in self.overrides:
+            return self.overrides["genres"]
         docs = self.tables["genre_docs"]
         if self.genre_until is not None:
             docs = docs.where(F.col("ingestion_date") <= F.lit(self.genre_until).cast("date"))
@@ -226,12 +237,20 @@ def assign_slugs(entities: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def fact_movie_metrics(movies: DataFrame, genres: DataFrame) -> LoadResult:
-    """Film measures at film-genre grain; failing films and unknown genres quarantined."""
+def fact_movie_metrics(movies: DataFrame, genres: DataFrame | None, movie_registry: DataFrame | None = None,
+                       genre_registry: DataFrame | None = None) -> LoadResult:
+    """Film measures at film-genre grain; failing films and unknown genres quarantined.
+
+    Registries (key, ``<key>_since``) default to the first eligible dates of the given
+    silver rows; an incremental load passes those of its stored dimensions.
+    """
     films = movies.select("movie_id", "release_date", "genre_ids", "vote_average", "vote_count", "revenue",
                           "budget", "popularity", "ingestion_date").distinct()
-    checked = mark_known(films, "movie_id", key_registry(eligible_movies(movies), "movie_id"), "movie_id",
-                         "movie_id_since", "_movie_known")
+    if movie_registry is None:
+        movie_registry = key_registry(eligible_movies(movies), "movie_id")
+    if genre_registry is None:
+        genre_registry = key_registry(eligible_genres(genres), "genre_id")
+    checked = mark_known(films, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     reason = first_failure([
         ("unknown movie_id", ~F.col("_movie_known")),
         ("missing release_date", F.col("release_date").isNull()),
@@ -242,8 +261,7 @@ def fact_movie_metrics(movies: DataFrame, genres: DataFrame) -> LoadResult:
     film_rejects = checked.where(F.col("rejection_reason").isNotNull())
     passing = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     per_genre = passing.withColumn("genre_id", F.explode(F.array_distinct("genre_ids")))
-    genre_reg = key_registry(eligible_genres(genres), "genre_id")
-    per_genre = mark_known(per_genre, "genre_id", genre_reg, "genre_id", "genre_id_since", "_genre_known",
+    per_genre = mark_known(per_genre, "genre_id", genre_registry, "genre_id", "genre_id_since", "_genre_known",
                            broadcast=True)
     genre_rejects = (per_genre.where(~F.col("_genre_known")).drop("_genre_known")
                      .withColumn("rejection_reason", F.lit("unknown genre_id")))
@@ -261,8 +279,13 @@ def fact_movie_metrics(movies: DataFrame, genres: DataFrame) -> LoadResult:
 CREDIT_FACT_KEY = ["movie_id", "person_id", "department", "job"]
 
 
-def fact_credit(credits: DataFrame, movies: DataFrame, people: DataFrame) -> LoadResult:
+def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame | None,
+                movie_registry: DataFrame | None = None, person_registry: DataFrame | None = None) -> LoadResult:
     """One credit per (film, person, department, job); unresolved credits quarantined."""
+    if movie_registry is None:
+        movie_registry = key_registry(eligible_movies(movies), "movie_id")
+    if person_registry is None:
+        person_registry = key_registry(eligible_people(people), "person_id")
     rows = credits.select("movie_id", "person_id", "credit_type", "department", "role", "ordering",
                           "ingestion_date").distinct()
     is_cast = F.col("credit_type") == "cast"
@@ -272,10 +295,8 @@ def fact_credit(credits: DataFrame, movies: DataFrame, people: DataFrame) -> Loa
         F.when(is_cast, F.col("role")).alias("character_name"),
         F.when(is_cast, F.col("ordering")).alias("ordering"),
         "credit_type", "role", "ingestion_date")
-    shaped = mark_known(shaped, "movie_id", key_registry(eligible_movies(movies), "movie_id"), "movie_id",
-                        "movie_id_since", "_movie_known")
-    shaped = mark_known(shaped, "person_id", key_registry(eligible_people(people), "person_id"), "person_id",
-                        "person_id_since", "_person_known")
+    shaped = mark_known(shaped, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
+    shaped = mark_known(shaped, "person_id", person_registry, "person_id", "person_id_since", "_person_known")
     blank = (F.coalesce(F.col("department"), F.lit("")) == "") | (F.coalesce(F.col("job"), F.lit("")) == "")
     reason = first_failure([
         ("unknown movie_id", ~F.col("_movie_known")),
@@ -292,11 +313,10 @@ def fact_credit(credits: DataFrame, movies: DataFrame, people: DataFrame) -> Loa
     return LoadResult(merged.select(*CREDIT_FACT_KEY, "character_name", "ordering", "ingestion_date"), rejects)
 
 
-def _bridge(links: DataFrame, key: list[str], movies: DataFrame, other_key: str, other_registry: DataFrame,
-            other_reason: str) -> LoadResult:
+def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_key: str,
+            other_registry: DataFrame, other_reason: str) -> LoadResult:
     rows = links.select(*key, "ingestion_date").distinct()
-    rows = mark_known(rows, "movie_id", key_registry(eligible_movies(movies), "movie_id"), "movie_id",
-                      "movie_id_since", "_movie_known")
+    rows = mark_known(rows, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     rows = mark_known(rows, other_key, other_registry, other_key, f"{other_key}_since", "_other_known")
     reason = first_failure([("unknown movie_id", ~F.col("_movie_known")), (other_reason, ~F.col("_other_known"))])
     checked = rows.withColumn("rejection_reason", reason).drop("_movie_known", "_other_known")
@@ -305,19 +325,32 @@ def _bridge(links: DataFrame, key: list[str], movies: DataFrame, other_key: str,
     return LoadResult(merged, checked.where(F.col("rejection_reason").isNotNull()))
 
 
-def bridge_movie_company(companies: DataFrame, movies: DataFrame) -> LoadResult:
-    return _bridge(companies, ["movie_id", "company_id"], movies, "company_id",
-                   key_registry(eligible_companies(companies), "company_id"), "unknown company_id")
+def _movie_registry(movies, registry):
+    return registry if registry is not None else key_registry(eligible_movies(movies), "movie_id")
+
+
+def bridge_movie_company(companies: DataFrame, movies: DataFrame | None, movie_registry: DataFrame | None = None,
+                         company_registry: DataFrame | None = None) -> LoadResult:
+    if company_registry is None:
+        company_registry = key_registry(eligible_companies(companies), "company_id")
+    return _bridge(companies, ["movie_id", "company_id"], _movie_registry(movies, movie_registry), "company_id",
+                   company_registry, "unknown company_id")
 
 
-def bridge_movie_country(countries: DataFrame, movies: DataFrame) -> LoadResult:
-    return _bridge(countries, ["movie_id", "country_code", "relation"], movies, "country_code",
-                   key_registry(eligible_countries(countries), "country_code"), "unknown country_code")
+def bridge_movie_country(countries: DataFrame, movies: DataFrame | None, movie_registry: DataFrame | None = None,
+                         country_registry: DataFrame | None = None) -> LoadResult:
+    if country_registry is None:
+        country_registry = key_registry(eligible_countries(countries), "country_code")
+    return _bridge(countries, ["movie_id", "country_code", "relation"], _movie_registry(movies, movie_registry),
+                   "country_code", country_registry, "unknown country_code")
 
 
-def bridge_movie_language(languages: DataFrame, movies: DataFrame) -> LoadResult:
-    return _bridge(languages, ["movie_id", "language_code"], movies, "language_code",
-                   key_registry(eligible_languages(languages), "language_code"), "unknown language_code")
+def bridge_movie_language(languages: DataFrame, movies: DataFrame | None, movie_registry: DataFrame | None = None,
+                          language_registry: DataFrame | None = None) -> LoadResult:
+    if language_registry is None:
+        language_registry = key_registry(eligible_languages(languages), "language_code")
+    return _bridge(languages, ["movie_id", "language_code"], _movie_registry(movies, movie_registry),
+                   "language_code", language_registry, "unknown language_code")
 
 
 def fact_collaboration(edges: DataFrame, persons: DataFrame) -> LoadResult:
@@ -333,51 +366,68 @@ def fact_collaboration(edges: DataFrame, persons: DataFrame) -> LoadResult:
 # ---------------------------------------------------------------- the warehouse
 
 class Warehouse:
-    """All warehouse tables of one set of silver tables, each a lazy DataFrame."""
+    """All warehouse tables of one set of silver tables, each a lazy DataFrame.
 
-    def __init__(self, silver: SilverTables):
+    ``stored`` maps table names to already materialised tables (a snapshot read back
+    from storage); those are used instead of being derived from silver.
+    """
+
+    def __init__(self, silver: SilverTables, stored: dict[str, DataFrame] | None = None):
         self.silver = silver
-        self.spark = silver.tables.spark
+        self.stored = stored or {}
 
     @classmethod
     def from_folder(cls, spark, root: str) -> "Warehouse":
         return cls(SilverTables(CatalogTables(spark, root)))
 
+    @property
+    def spark(self):
+        return self.silver.spark
+
+    def _get(self, name: str, build):
+        if name in self.stored:
+            return self.stored[name]
+        return build()
+
     @cached_property
     def dim_movie(self) -> DataFrame:
-        return dim_movie(self.silver.movies)
+        return self._get("dim_movie", lambda: dim_movie(self.silver.movies)).select(*DIM_MOVIE_COLUMNS)
 
     @cached_property
     def dim_person(self) -> DataFrame:
-        return dim_person(self.silver.people)
+        return self._get("dim_person", lambda: dim_person(self.silver.people)).select(*DIM_PERSON_COLUMNS)
 
     @cached_property
     def dim_collection(self) -> DataFrame:
-        return dim_collection(self.silver.movies)
+        return self._get("dim_collection", lambda: dim_collection(self.silver.movies)).select(
+            "collection_id", "name", "poster_path")
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return dim_genre(self.silver.genres)
+        return self._get("dim_genre", lambda: dim_genre(self.silver.genres)).select("genre_id", "genre_name")
 
     @cached_property
     def dim_company(self) -> DataFrame:
-        return dim_company(self.silver.companies)
+        return self._get("dim_company", lambda: dim_company(self.silver.companies)).select(
+            "company_id", "name", "logo_path", "origin_country")
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return dim_country(self.silver.countries)
+        return self._get("dim_country", lambda: dim_country(self.silver.countries)).select("country_code", "name")
 
     @cached_property
     def dim_language(self) -> DataFrame:
-        return dim_language(self.silver.languages)
+        return self._get("dim_language", lambda: dim_language(self.silver.languages)).select(
+            "language_code", "name", "english_name")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dim_date(self.spark)
+        return self._get("dim_date", lambda: dim_date(self.spark))
 
     @cached_property
     def slugs(self) -> DataFrame:
-        return assign_slugs(slug_entities(self.dim_movie, self.dim_person, self.dim_collection, self.dim_company))
+        return self._get("slugs", lambda: assign_slugs(
+            slug_entities(self.dim_movie, self.dim_person, self.dim_collection, self.dim_company)))
 
     def slugs_of(self, entity: str, id_col: str) -> DataFrame:
         return self.slugs.where(F.col("entity") == entity).select(F.col("id").alias(id_col), "slug")
@@ -409,27 +459,27 @@ class Warehouse:
 
     @property
     def fact_movie_metrics(self) -> DataFrame:
-        return self.movie_metrics.rows
+        return self._get("fact_movie_metrics", lambda: self.movie_metrics.rows)
 
     @property
     def fact_credit(self) -> DataFrame:
-        return self.credit.rows
+        return self._get("fact_credit", lambda: self.credit.rows)
 
     @property
     def bridge_movie_company(self) -> DataFrame:
-        return self.movie_company.rows
+        return self._get("bridge_movie_company", lambda: self.movie_company.rows)
 
     @property
     def bridge_movie_country(self) -> DataFrame:
-        return self.movie_country.rows
+        return self._get("bridge_movie_country", lambda: self.movie_country.rows)
 
     @property
     def bridge_movie_language(self) -> DataFrame:
-        return self.movie_language.rows
+        return self._get("bridge_movie_language", lambda: self.movie_language.rows)
 
     @property
     def fact_collaboration(self) -> DataFrame:
-        return self.collaboration.rows
+        return self._get("fact_collaboration", lambda: self.collaboration.rows)
 
     @cached_property
     def ratings(self) -> DataFrame:
