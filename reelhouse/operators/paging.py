@@ -54,6 +54,7 @@ def paged(df: DataFrame, order: Sequence[SortKey], page, per_page: int,
         ranked = top.withColumn(
             position,
             F.lit(matches + 1) - F.row_number().over(Window.orderBy(*[k.expr(reverse=True) for k in keys])))
-    return (ranked.where(F.col(position) > start)
+    return (ranked.where((F.col(position) > start) & (F.col(position) <= end))
             .withColumn(position, F.col(position).cast("int"))
-            .withColumn(total, F.lit(matches).cast("long")))
+            .withColumn(total, F.lit(matches).cast("long"))
+            .orderBy(position))

@@ -46,8 +46,8 @@ def split_row_number(df: DataFrame, group: Sequence[str], order: Sequence[SortKe
     values of ``exact`` (for low-cardinality leading keys such as a film count), then
     every sub-group larger than ``group_rows`` is cut into equal-width ranges of
     ``lead``, a numeric expression that never decreases along the rest of ``order``
-    (typically the next sort key, negated for a descending sort, with nulls mapped
-    past the end).  Splitting uses only exact statistics (counts, min, max), so every
+    (typically the next sort key, negated for a descending sort; a null lead counts
+    as past the end).  Splitting uses only exact statistics (counts, min, max), so every
     re-computation of a lost partition assigns the same sub-ranges.
     """
     group = list(group)
@@ -61,8 +61,10 @@ def split_row_number(df: DataFrame, group: Sequence[str], order: Sequence[SortKe
              .select(*[F.col(g).alias(r) for g, r in renamed.items()], "_k", "_lo", "_hi"))
     same_part = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     width = (F.col("_hi") - F.col("_lo")) / F.col("_k")
-    bucket = F.when((F.col("_k") <= 1) | (width <= 0) | F.col("_lead").isNull(), F.lit(0)).otherwise(
-        F.least(F.col("_k") - 1, F.floor((F.col("_lead") - F.col("_lo")) / width))).cast("long")
+    # a null lead sorts past every value (the last sub-range)
+    bucket = (F.when(F.col("_lead").isNull(), F.col("_k") - 1)
+              .when((F.col("_k") <= 1) | (width <= 0), F.lit(0))
+              .otherwise(F.least(F.col("_k") - 1, F.floor((F.col("_lead") - F.col("_lo")) / width)))).cast("long")
     tagged = (staged.join(stats, same_part, "inner")
               .withColumn("_bucket", bucket)
               .drop("_k", "_lo", "_hi", *renamed.values()))
