@@ -27,7 +27,7 @@ def isolate_detail_files(spark: SparkSession, folder: str) -> IsolationResult:
     in ``date_report`` says so and it contributes no silver rows; other dates load.
     """
     base = folder.rstrip("/")
-    files = json_files.read_document_files(spark, f"{base}/ingestion_date=*")
+    files = json_files.read_document_files(spark, base)
     classified = files.select("path", "ingestion_date", "status", "text")
     docs = json_files.parse_documents(classified, S.DETAIL_JSON)
     silver = silver_plans.silver_movies(docs).rows

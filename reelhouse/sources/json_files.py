@@ -62,21 +62,65 @@ def land_documents(docs: DataFrame, root: str, body: T.StructType) -> DataFrame:
     return payload.mapInPandas(_file_writer(root), LANDED_SCHEMA)
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.json`` file of the dated folders matched by ``folder``: path, date, text, status.
+def _filesystem(root: str):
+    from pyarrow import fs as pafs
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
 
-    ``path`` is ``ingestion_date=<date>/<file>``, relative to the landing folder.
 
+def _list_folder(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            paths, sizes = [], []
+            for folder in batch["folder"]:
+                for info in filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}")):
+                    if info.type == pafs.FileType.File and info.base_name.endswith(".json"):
+                        paths.append(f"{folder}/{info.base_name}")
+                        sizes.append(info.size)
+            yield pd.DataFrame({"path": pd.Series(paths, dtype="object"), "size": pd.Series(sizes, dtype="int64")})
+    return run
+
+
+def _read_files(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _filesystem(root)
+        for batch in batches:
+            texts = []
+            for path in batch["path"]:
+                with filesystem.open_input_stream(f"{base}/{path}") as handle:
+                    texts.append(handle.read().decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"path": batch["path"], "text": pd.Series(texts, dtype="object")})
+    return run
+
+
+def read_document_files(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """Every ``*.json`` file of the ``ingestion_date=*`` folders of ``folder``: path, date, text, status.
+
+    ``path`` is ``ingestion_date=<date>/<file>``, relative to ``folder``.  Only the
+    date folder names are listed on the driver; files are listed and read inside
+    tasks (Spark's own file sources skip empty files, which must count here).
     ``status`` is ``ok`` when the whole file parses as one JSON object, else
     ``corrupt`` (empty, truncated, plain text, or a JSON value that is not an object).
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(folder)
-             .select(F.regexp_extract(F.col("_metadata.file_path"), r"(ingestion_date=[^/]+/[^/]+)$", 1)
-                     .alias("path"), F.col("value").alias("text")))
-    date = F.regexp_extract("path", r"ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    base = folder.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}/ingestion_date=*")) or []
+    folders = sorted(s.getPath().getName() for s in statuses if s.isDirectory())
+    listing = spark.createDataFrame([(f,) for f in folders], "folder string")
+    if folders:
+        listing = listing.repartition(len(folders))
+    files = listing.mapInPandas(_list_folder(base), "path string, size long")
+    files = files.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
+    texts = files.mapInPandas(_read_files(base), "path string, text string")
+    date = F.regexp_extract("path", r"^ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
     parsed = F.try_parse_json(F.col("text"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    return files.select("path", F.when(date != "", date).cast("date").alias("ingestion_date"), "text",
+    return texts.select("path", F.when(date != "", date).cast("date").alias("ingestion_date"), "text",
                         F.when(is_object, F.lit("ok")).otherwise(F.lit("corrupt")).alias("status"))
 
 
