@@ -48,3 +48,24 @@ def half_away(value: Column, scale: int, precision: int) -> Column:
     Values that do not fit the decimal become null instead of failing the job.
     """
     return F.round(value, scale).try_cast(f"decimal({precision},{scale})")
+
+
+def exact_mean(value: Column, in_scale: int, out_scale: int = 2) -> Column:
+    """Aggregate: the exact mean of a decimal or integer column, rounded half away from zero.
+
+    The sum is kept in integer units of ``10**-in_scale`` and the rounding is integer
+    arithmetic, so no intermediate rounding can tip a tie: with ``S`` the sum, ``n``
+    the count and ``k = out_scale - in_scale``, the rounded mean in units of
+    ``10**-out_scale`` is ``sign(S) * floor((2|S|*10**k + n) / 2n)``.  Null when the
+    column has no values.
+    """
+    if out_scale < in_scale:
+        raise ValueError("out_scale must be at least in_scale")
+    units = F.sum((value * F.lit(10 ** in_scale)).cast("decimal(38,0)"))
+    count = F.count(value).cast("decimal(38,0)")
+    numerator = F.abs(units) * F.lit(2 * 10 ** (out_scale - in_scale)).cast("decimal(38,0)") + count
+    denominator = count * F.lit(2).cast("decimal(38,0)")
+    whole = F.when(count > 0, ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)"))
+    signed = F.when(units < 0, -whole).otherwise(whole)
+    step = F.lit(10 ** -out_scale).cast(f"decimal({out_scale + 1},{out_scale})")
+    return (signed * step).cast(f"decimal(38,{out_scale})")

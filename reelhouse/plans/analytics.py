@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.casting import exact_mean
 from reelhouse.functions.labels import decade_of, in_calendar
 from reelhouse.plans.warehouse import Warehouse
 
@@ -20,12 +21,10 @@ PARTNER_CRAFTS = ["Original Music Composer", "Director of Photography", "Editor"
                   "Screenplay"]
 
 
-def _avg2(col, precision: int = 10) -> F.Column:
-    """Exact mean (decimal sum over count), rounded half away from zero to 2 places."""
-    value = F.col(col) if isinstance(col, str) else col
-    total = F.sum(value.cast("decimal(38,4)"))
-    n = F.count(value).cast("decimal(38,0)")
-    return F.round(F.try_divide(total, n), 2).try_cast(f"decimal({precision},2)")
+def _avg2(col: str, precision: int = 10, in_scale: int | None = None) -> F.Column:
+    """Exact mean, rounded half away from zero to 2 places (ratings have 2 places, money 0)."""
+    scale = in_scale if in_scale is not None else (2 if col == "rating" else 0)
+    return exact_mean(F.col(col), scale, 2).try_cast(f"decimal({precision},2)")
 
 
 def _dated_films(wh: Warehouse) -> DataFrame:
