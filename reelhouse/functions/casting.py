@@ -50,22 +50,30 @@ def half_away(value: Column, scale: int, precision: int) -> Column:
     return F.round(value, scale).try_cast(f"decimal({precision},{scale})")
 
 
-def exact_mean(value: Column, in_scale: int, out_scale: int = 2) -> Column:
-    """Aggregate: the exact mean of a decimal or integer column, rounded half away from zero.
-
-    The sum is kept in integer units of ``10**-in_scale`` and the rounding is integer
-    arithmetic, so no intermediate rounding can tip a tie: with ``S`` the sum, ``n``
-    the count and ``k = out_scale - in_scale``, the rounded mean in units of
-    ``10**-out_scale`` is ``sign(S) * floor((2|S|*10**k + n) / 2n)``.  Null when the
-    column has no values.
+def exact_mean(value: Column, in_scale: int, out_scale: int = 2, half_even: bool = False) -> Column:
+    """Aggregate: the exact mean of a numeric column, rounded to ``out_scale`` places.
+
+    Values are taken as decimals with ``in_scale`` places (a double by its shortest
+    decimal text), summed in integer units, and the mean ``S / n`` is rounded with
+    integer arithmetic — half away from zero, or half to even — so no intermediate
+    floating-point or decimal rounding can tip a tie.  Null when no value is present.
     """
-    if out_scale < in_scale:
-        raise ValueError("out_scale must be at least in_scale")
-    units = F.sum((value * F.lit(10 ** in_scale)).cast("decimal(38,0)"))
+    def dec(number: int) -> Column:
+        return F.lit(number).cast("decimal(38,0)")
+
+    units = F.sum((value.cast(f"decimal(38,{in_scale})") * F.lit(10 ** in_scale)).cast("decimal(38,0)"))
     count = F.count(value).cast("decimal(38,0)")
-    numerator = F.abs(units) * F.lit(2 * 10 ** (out_scale - in_scale)).cast("decimal(38,0)") + count
-    denominator = count * F.lit(2).cast("decimal(38,0)")
-    whole = F.when(count > 0, ((numerator - F.pmod(numerator, denominator)) / denominator).cast("decimal(38,0)"))
-    signed = F.when(units < 0, -whole).otherwise(whole)
+    shift = out_scale - in_scale
+    numerator = F.abs(units) * dec(10 ** shift) if shift >= 0 else F.abs(units)
+    denominator = count if shift >= 0 else count * dec(10 ** -shift)
+    remainder = F.pmod(numerator, denominator)
+    floor_q = ((numerator - remainder) / denominator).cast("decimal(38,0)")
+    twice = remainder * dec(2)
+    if half_even:
+        up = (twice > denominator) | ((twice == denominator) & (F.pmod(floor_q, dec(2)) == 1))
+    else:
+        up = twice >= denominator
+    rounded = F.when(count > 0, F.when(up, floor_q + dec(1)).otherwise(floor_q))
+    signed = F.when(units < 0, -rounded).otherwise(rounded)
     step = F.lit(10 ** -out_scale).cast(f"decimal({out_scale + 1},{out_scale})")
     return (signed * step).cast(f"decimal(38,{out_scale})")

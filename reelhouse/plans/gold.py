@@ -12,12 +12,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.casting import exact_mean
 from reelhouse.functions.labels import decade_of
 from reelhouse.operators.dedup import keep_greatest
 
 
 def _avg3(col: str) -> F.Column:
-    return F.bround(F.avg(col), 3)
+    """Mean of the exact decimal values, rounded half to even at 3 places, as a double."""
+    return exact_mean(F.col(col), 9, 3, half_even=True).cast("double")
 
 
 def _sum0(col: str) -> F.Column:

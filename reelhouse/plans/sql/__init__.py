@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` file states in plain SQL what the Spark plan of the same name
 returns, over the landed and silver tables registered as views under their table
-names.  Files that read the warehouse start from ``warehouse.sql``, the warehouse
-tables as common table expressions, inserted where a file says ``{warehouse}``.
+names.  Files that read the warehouse start from ``warehouse.sql`` (the warehouse
+tables as common table expressions, inserted where a file says ``{warehouse}``);
+gold files start from ``gold.sql`` in the same way (``{gold}``).
 Tests compare each plan with its SQL on small tables.
 """
 
@@ -16,16 +17,21 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+FRAGMENTS = ("warehouse", "gold")
+
+
 def reference_sql(name: str) -> str:
     text = _read(name)
-    if "{warehouse}" in text:
-        text = text.replace("{warehouse}", _read("warehouse"))
+    for fragment in FRAGMENTS:
+        marker = "{" + fragment + "}"
+        if marker in text:
+            text = text.replace(marker, _read(fragment))
     return text
 
 
 def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
-                  if p.name.endswith(".sql") and p.name != "warehouse.sql")
+                  if p.name.endswith(".sql") and p.name[:-4] not in FRAGMENTS)
 
 
 def all_reference_sql() -> dict[str, str]:
