@@ -331,7 +331,7 @@ def dq_silver_suite(spark: SparkSession, root: str, strict: bool = False) -> Dat
 
 
 def dq_fk_integrity(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fk_integrity(_wh(spark, root).tables())
+    return quality.fk_integrity(_wh(spark, root).tables(with_slugs=False))
 
 
 def dq_constraints(spark: SparkSession, root: str) -> DataFrame:

@@ -155,18 +155,31 @@ FOREIGN_KEYS = [
 
 
 def fk_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Orphan counts of the 13 foreign keys; a null reference is an orphan."""
+    """Orphan counts of the 13 foreign keys; a null reference is an orphan.
+
+    Each child table is read once: its references are marked by left joins to the
+    parent keys (dimension keys are unique, so no row multiplies) and counted in one
+    aggregate.
+    """
+    by_child: dict[str, list[tuple[int, str, str, str]]] = {}
+    for i, (child, column, parent, parent_key) in enumerate(FOREIGN_KEYS):
+        by_child.setdefault(child, []).append((i, column, parent, parent_key))
     rows = None
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        parents = tables[parent].select(F.col(parent_key).alias("_ref")).distinct()
-        if parent == "dim_date":
-            parents = F.broadcast(parents)  # the calendar has a fixed size
-        refs = tables[child].select(F.col(column).alias("_ref"))
-        orphans = refs.join(parents, "_ref", "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
-        row = orphans.select(F.lit(f"{child}.{column} -> {parent}").alias("relationship"),
-                             F.col("orphans").cast("long"), (F.col("orphans") == 0).alias("passed"))
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+    for child, keys in by_child.items():
+        marked = tables[child].select(*sorted({column for _, column, _, _ in keys}))
+        for i, column, parent, parent_key in keys:
+            parents = tables[parent].select(F.col(parent_key).alias(f"_ref{i}"), F.lit(True).alias(f"_found{i}"))
+            if parent == "dim_date":
+                parents = F.broadcast(parents)  # the calendar has a fixed size
+            marked = marked.join(parents, F.col(column) == F.col(f"_ref{i}"), "left")
+        counts = marked.agg(*[F.count_if(F.col(f"_found{i}").isNull()).alias(f"_orphans{i}") for i, *_ in keys])
+        checks = F.explode(F.array(*[
+            F.struct(F.lit(f"{child}.{column} -> {parent}").alias("relationship"),
+                     F.col(f"_orphans{i}").cast("long").alias("orphans"))
+            for i, column, parent, _ in keys]))
+        part = counts.select(checks.alias("c")).select("c.relationship", "c.orphans")
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.withColumn("passed", F.col("orphans") == 0).select("relationship", "orphans", "passed")
 
 
 TABLE_KEYS = {
@@ -235,7 +248,7 @@ def warehouse_suite(spark: SparkSession, wh: Warehouse, bronze_details: DataFram
     fact rows must exist (default: the latest silver film date).  Every count is an
     aggregate; one row of counts is joined to build the checks.
     """
-    tables = wh.tables()
+    tables = wh.tables(with_slugs=False)
     fk = fk_integrity(tables).select(F.lit("foreign_keys").alias("check_group"),
                                      F.col("relationship").alias("check"), "passed",
                                      F.concat(F.lit("orphans="), F.col("orphans").cast("string")).alias("detail"))

@@ -286,8 +286,7 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
         movie_registry = key_registry(eligible_movies(movies), "movie_id")
     if person_registry is None:
         person_registry = key_registry(eligible_people(people), "person_id")
-    rows = credits.select("movie_id", "person_id", "credit_type", "department", "role", "ordering",
-                          "ingestion_date").distinct()
+    rows = credits.select("movie_id", "person_id", "credit_type", "department", "role", "ordering", "ingestion_date")
     is_cast = F.col("credit_type") == "cast"
     shaped = rows.select(
         "movie_id", "person_id", "department",
@@ -304,12 +303,16 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
         ("missing department or job", blank),
     ])
     checked = shaped.withColumn("rejection_reason", reason).drop("_movie_known", "_person_known")
-    rejects = checked.where(F.col("rejection_reason").isNotNull())
+    # exact repeats are one credit: rejects are counted once per distinct row
+    rejects = checked.where(F.col("rejection_reason").isNotNull()).distinct()
     accepted = checked.where(F.col("rejection_reason").isNull())
-    per_date = keep_least(accepted, [*CREDIT_FACT_KEY, "ingestion_date"],
-                          [F.col("ordering").isNull(), "ordering", F.col("character_name").isNull(), "character_name"],
-                          ["character_name", "ordering"])
-    merged = keep_greatest(per_date, CREDIT_FACT_KEY, ["ingestion_date"], ["character_name", "ordering", "ingestion_date"])
+    # one pass: the latest date wins, and within it the smallest ordering, then the
+    # smallest character (nulls last); a min over a struct combines map-side
+    epoch = F.lit("1970-01-01").cast("date")
+    merged = keep_least(accepted, CREDIT_FACT_KEY,
+                        [-F.datediff(F.col("ingestion_date"), epoch), F.col("ordering").isNull(), "ordering",
+                         F.col("character_name").isNull(), "character_name"],
+                        ["character_name", "ordering", "ingestion_date"])
     return LoadResult(merged.select(*CREDIT_FACT_KEY, "character_name", "ordering", "ingestion_date"), rejects)
 
 
@@ -486,8 +489,21 @@ class Warehouse:
         """Distinct (movie_id, rating) pairs of the metrics fact."""
         return self.fact_movie_metrics.select("movie_id", "rating").distinct()
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Every warehouse table by name, slugs stored on the four slugged dimensions."""
+    def tables(self, with_slugs: bool = True) -> dict[str, DataFrame]:
+        """Every warehouse table by name, slugs stored on the four slugged dimensions.
+
+        ``with_slugs=False`` leaves the slug columns out, for readers that never use
+        them (the slug job is a join they would otherwise carry along).
+        """
+        if not with_slugs:
+            return {
+                "dim_movie": self.dim_movie, "dim_person": self.dim_person, "dim_collection": self.dim_collection,
+                "dim_company": self.dim_company, "dim_genre": self.dim_genre, "dim_country": self.dim_country,
+                "dim_language": self.dim_language, "dim_date": self.dim_date,
+                "fact_movie_metrics": self.fact_movie_metrics, "fact_credit": self.fact_credit,
+                "fact_collaboration": self.fact_collaboration, "bridge_movie_company": self.bridge_movie_company,
+                "bridge_movie_country": self.bridge_movie_country, "bridge_movie_language": self.bridge_movie_language,
+            }
         return {
             "dim_movie": self.dim_movie.join(self.slugs_of("movie", "movie_id"), "movie_id", "left"),
             "dim_person": self.dim_person.join(self.slugs_of("person", "person_id"), "person_id", "left"),
