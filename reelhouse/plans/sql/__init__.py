@@ -4,7 +4,8 @@ Each ``<query>.sql`` file states in plain SQL what the Spark plan of the same na
 returns, over the landed and silver tables registered as views under their table
 names.  Files that read the warehouse start from ``warehouse.sql`` (the warehouse
 tables as common table expressions, inserted where a file says ``{warehouse}``);
-gold files start from ``gold.sql`` in the same way (``{gold}``).
+gold files start from ``gold.sql`` in the same way (``{gold}``), and files that read
+the collaboration fact append ``gold_edges.sql`` to the warehouse (``{gold_edges}``).
 Tests compare each plan with its SQL on small tables.
 """
 
@@ -17,7 +18,7 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-FRAGMENTS = ("warehouse", "gold")
+FRAGMENTS = ("warehouse", "gold", "gold_edges")
 
 
 def reference_sql(name: str) -> str:
