@@ -199,17 +199,14 @@ SLUGGED = ["dim_movie", "dim_person", "dim_collection", "dim_company"]
 
 
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the warehouse constraints, one row per (table, constraint)."""
-    rows = []
-
-    def add(table: str, constraint: str, violations: DataFrame) -> None:
-        rows.append(violations.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                                      F.col("violations").cast("long"), (F.col("violations") == 0).alias("passed")))
+    """Violations of the warehouse constraints, one row per (table, constraint).
 
+    Each table is read once: one aggregate counts repeated keys, null required
+    columns and repeated slugs together.
+    """
+    parts = []
     for table, key in TABLE_KEYS.items():
         df = tables[table]
-        add(table, "primary_key", df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations")))
         required = list(key)
         if table in NAME_COLUMNS:
             required.append(NAME_COLUMNS[table])
@@ -217,19 +214,28 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
             required.append("ingestion_date")
         if table == "fact_collaboration":
             required.append("films_together")
-        add(table, "not_null", df.agg(F.count_if(_any([F.col(c).isNull() for c in required])).alias("violations")))
+        measures = {
+            "primary_key": F.count(F.lit(1)) - F.count_distinct(F.struct(*key)),
+            "not_null": F.count_if(_any([F.col(c).isNull() for c in required])),
+        }
         if table in SLUGGED:
-            add(table, "unique_slug", df.groupBy("slug").agg(F.count(F.lit(1)).alias("_n"))
-                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations")))
+            measures["unique_slug"] = F.count(F.lit(1)) - F.count_distinct(F.struct("slug"))
+        if table == "fact_collaboration":
+            measures["pair_order"] = F.count_if(F.col("person_a_id") >= F.col("person_b_id"))
+        counts = df.agg(*[m.alias(name) for name, m in measures.items()])
+        parts.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                     F.col(name).cast("long").alias("violations")) for name in measures])).alias("c")).select("c.*"))
     collections = tables["dim_collection"].select("collection_id")
-    add("dim_movie", "collection_fk", tables["dim_movie"].where(F.col("collection_id").isNotNull())
-        .join(collections, "collection_id", "left_anti").agg(F.count(F.lit(1)).alias("violations")))
-    add("fact_collaboration", "pair_order", tables["fact_collaboration"].agg(
-        F.count_if(F.col("person_a_id") >= F.col("person_b_id")).alias("violations")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    parts.append(tables["dim_movie"].where(F.col("collection_id").isNotNull())
+                 .join(collections, "collection_id", "left_anti")
+                 .agg(F.count(F.lit(1)).cast("long").alias("violations"))
+                 .select(F.lit("dim_movie").alias("table_name"), F.lit("collection_fk").alias("constraint_name"),
+                         "violations"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("passed", F.col("violations") == 0)
 
 
 def assert_constraints(tables: dict[str, DataFrame]) -> None:

@@ -429,8 +429,17 @@ class Warehouse:
 
     @cached_property
     def slugs(self) -> DataFrame:
-        return self._get("slugs", lambda: assign_slugs(
-            slug_entities(self.dim_movie, self.dim_person, self.dim_collection, self.dim_company)))
+        """Slugs of the four slugged dimensions, materialised once in the shared folder.
+
+        Several tables and queries join the same slugs; a checkpoint computes the
+        ranking once and cuts its lineage.
+        """
+        if "slugs" in self.stored:
+            return self.stored["slugs"]
+        from reelhouse.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(self.spark)
+        return assign_slugs(slug_entities(self.dim_movie, self.dim_person, self.dim_collection,
+                                          self.dim_company)).checkpoint(eager=True)
 
     def slugs_of(self, entity: str, id_col: str) -> DataFrame:
         return self.slugs.where(F.col("entity") == entity).select(F.col("id").alias(id_col), "slug")
