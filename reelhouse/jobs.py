@@ -294,7 +294,7 @@ def discover_listing_ids(spark: SparkSession, root: str, start_year: int = 1970,
 
 def corpus_selection(spark: SparkSession, root: str, start_year: int = 1970, end_year: int = 2026,
                      min_votes: int = 300, per_year: int = 20) -> DataFrame:
-    films = gold.current_films(read_table(spark, root, "movies"))
+    films = gold.current_films(read_table(spark, root, "movies"), gold.FILM_MEASURES)
     return listings.corpus_selection(films, start_year, end_year, min_votes, per_year)
 
 

@@ -26,8 +26,16 @@ def _sum0(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
 
-def current_films(movies: DataFrame) -> DataFrame:
-    return keep_greatest(movies.where(F.col("movie_id").isNotNull()), ["movie_id"], ["ingestion_date"])
+FILM_MEASURES = ["movie_id", "title", "release_date", "vote_average", "vote_count", "revenue", "genre_ids",
+                 "ingestion_date"]
+
+
+def current_films(movies: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each film's row of its latest ingestion date (``columns``: the ones to carry)."""
+    rows = movies.where(F.col("movie_id").isNotNull())
+    if columns is not None:
+        rows = rows.select(*columns)
+    return keep_greatest(rows, ["movie_id"], ["ingestion_date"])
 
 
 def current_credits(credits: DataFrame, films: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ class Gold:
 
     @cached_property
     def films(self) -> DataFrame:
-        return current_films(self.silver.movies)
+        return current_films(self.silver.movies, FILM_MEASURES)
 
     @cached_property
     def credits(self) -> DataFrame:

@@ -114,10 +114,6 @@ def loaded_dates(movies: DataFrame, watermarks: DataFrame, loader: str) -> list[
 
 # ---------------------------------------------------------------- loading
 
-def _date_frame(spark: SparkSession, dates: list[datetime.date]) -> DataFrame:
-    return spark.createDataFrame([(d,) for d in dates], "ingestion_date date")
-
-
 def _with_since(dim: DataFrame, eligible: DataFrame, key: str) -> DataFrame:
     since = key_registry(eligible, key, out="_since")
     return dim.join(since, key, "left")
@@ -157,7 +153,7 @@ class IncrementalLoader:
         self.store.write("etl_watermarks", merged)
 
     def _silver(self, dates: list[datetime.date], genre_until: datetime.date | None) -> W.SilverTables:
-        return W.SilverTables(self.tables, _date_frame(self.spark, dates), genre_until=genre_until)
+        return W.SilverTables(self.tables, dates, genre_until=genre_until)
 
     def bootstrap(self) -> None:
         """Store the warehouse the control table describes, if nothing is stored yet.
@@ -296,7 +292,7 @@ def control_report(loader: IncrementalLoader, counts: dict[str, int], column: st
 def full_load_tables(spark: SparkSession, tables: CatalogTables, dates: list[datetime.date]) -> dict[str, DataFrame]:
     """The bulk warehouse over a set of silver dates, for comparison with incremental runs."""
     genre_until = max(dates) if dates else None
-    wh = W.Warehouse(W.SilverTables(tables, _date_frame(spark, dates), genre_until=genre_until))
+    wh = W.Warehouse(W.SilverTables(tables, dates, genre_until=genre_until))
     return {
         "dim_movie": wh.dim_movie, "dim_person": wh.dim_person, "dim_collection": wh.dim_collection,
         "dim_genre": wh.dim_genre, "dim_company": wh.dim_company, "dim_country": wh.dim_country,

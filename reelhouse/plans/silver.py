@@ -45,9 +45,15 @@ def _step_report(entries: DataFrame, key: list[str], id_col: str) -> DataFrame:
             .select("ingestion_date", "rows_in", "null_id_dropped", "collapsed", "rows_kept"))
 
 
-def latest_detail_documents(docs: DataFrame) -> DataFrame:
-    """The last detail document per (ingestion_date, id); documents without id are dropped."""
-    return keep_greatest(docs.where(F.col("id").isNotNull()), ["ingestion_date", "id"], ["landed_path"])
+def latest_detail_documents(docs: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """The last detail document per (ingestion_date, id); documents without id are dropped.
+
+    ``fields`` limits the document fields carried through the dedup shuffle.
+    """
+    rows = docs.where(F.col("id").isNotNull())
+    if fields is not None:
+        rows = rows.select("landed_path", "ingestion_date", "id", *fields)
+    return keep_greatest(rows, ["ingestion_date", "id"], ["landed_path"])
 
 
 MOVIE_COLUMNS = [f.name for f in S.SILVER_MOVIES.fields]
@@ -174,7 +180,7 @@ def empty_genre_dates(genre_docs: DataFrame) -> DataFrame:
 
 def silver_movie_companies(docs: DataFrame) -> SilverResult:
     """One film-company link per (date, film, company) from the last document."""
-    latest = latest_detail_documents(docs)
+    latest = latest_detail_documents(docs, ["production_companies"])
     entries = latest.select("ingestion_date", F.col("id").alias("movie_id"),
                             F.posexplode("production_companies").alias("pos", "c")).where(
         F.col("c.id").isNotNull())
@@ -197,7 +203,7 @@ _COUNTRY_ROW = T.StructType([
 
 def silver_movie_countries(docs: DataFrame) -> SilverResult:
     """Production rows, then origin rows named from the same document's production list."""
-    latest = latest_detail_documents(docs)
+    latest = latest_detail_documents(docs, ["production_countries", "origin_country"])
     production = F.coalesce(F.col("production_countries"), _empty(S.COUNTRY_ENTRY))
     prod_rows = F.transform(production, lambda p: F.struct(
         p.getField("iso_3166_1").alias("country_code"), p.getField("name").alias("country_name"),
@@ -218,7 +224,7 @@ def silver_movie_countries(docs: DataFrame) -> SilverResult:
 
 def silver_movie_languages(docs: DataFrame) -> SilverResult:
     """One film-language link per (date, film, language code); the later element wins."""
-    latest = latest_detail_documents(docs)
+    latest = latest_detail_documents(docs, ["spoken_languages"])
     entries = latest.select("ingestion_date", F.col("id").alias("movie_id"),
                             F.posexplode("spoken_languages").alias("pos", "l")).select(
         "ingestion_date", "movie_id", "pos", F.col("l.iso_639_1").alias("language_code"),

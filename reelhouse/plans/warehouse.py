@@ -43,11 +43,13 @@ KEY_CREW_JOBS = ["Director", "Screenplay", "Writer", "Story", "Original Music Co
 class SilverTables:
     """The silver tables a warehouse load reads, restricted to a set of dates if given.
 
-    ``dates`` (a DataFrame with one ``ingestion_date`` column) limits every table to
-    those partitions; the genre list is always built from the landed genre documents.
+    ``dates`` (a list of partition dates) limits every table to those partitions with
+    a literal ``IN`` filter, which reaches the Parquet scan (partition pruning on a
+    partitioned layout, row-group statistics otherwise); the genre list is built from
+    the landed genre documents, up to ``genre_until`` when given.
     """
 
-    def __init__(self, tables: CatalogTables, dates: DataFrame | None = None, genre_until=None,
+    def __init__(self, tables: CatalogTables, dates: list | None = None, genre_until=None,
                  overrides: dict[str, DataFrame] | None = None):
         self.tables = tables
         self.dates = dates
@@ -63,8 +65,7 @@ class SilverTables:
         if "written_at" in df.columns:
             df = df.drop("written_at")
         if self.dates is not None:
-            # the date list is one row per partition: small by construction
-            df = df.join(F.broadcast(self.dates), "ingestion_date", "left_semi")
+            df = df.where(F.col("ingestion_date").isin(list(self.dates)))
         return df
 
     @cached_property
@@ -117,7 +118,8 @@ def eligible_movies(movies: DataFrame) -> DataFrame:
 
 def dim_movie(movies: DataFrame) -> DataFrame:
     """Latest eligible version of each film (null titles are not eligible)."""
-    latest = keep_greatest(eligible_movies(movies), ["movie_id"], ["ingestion_date"])
+    rows = eligible_movies(movies).select(*DIM_MOVIE_COLUMNS, "ingestion_date")
+    latest = keep_greatest(rows, ["movie_id"], ["ingestion_date"])
     return latest.select(*DIM_MOVIE_COLUMNS)
 
 
@@ -131,7 +133,8 @@ def eligible_people(people: DataFrame) -> DataFrame:
 
 def dim_person(people: DataFrame) -> DataFrame:
     """Latest named version of each person; popularity stored at four places."""
-    latest = keep_greatest(eligible_people(people), ["person_id"], ["ingestion_date"])
+    rows = eligible_people(people).select(*DIM_PERSON_COLUMNS, "ingestion_date")
+    latest = keep_greatest(rows, ["person_id"], ["ingestion_date"])
     return latest.select("person_id", "name", "gender", half_away(F.col("popularity"), 4, 10).alias("popularity"),
                          "profile_path", "known_for_department")
 
