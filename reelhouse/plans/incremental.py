@@ -30,6 +30,7 @@ from reelhouse.operators.merge import upsert
 from reelhouse.operators.resolve import key_registry
 from reelhouse.plans import silver as silver_plans
 from reelhouse.plans import warehouse as W
+from reelhouse.sources.partitions import write_quarantine
 from reelhouse.sources.snapshots import SnapshotStore
 from reelhouse.sources.tables import CatalogTables
 
@@ -231,8 +232,7 @@ class IncrementalLoader:
         for name, result in results.items():
             tagged = result.rejects.withColumn("table_name", F.lit(name))
             rejects = tagged if rejects is None else rejects.unionByName(tagged, allowMissingColumns=True)
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name", "ingestion_date").parquet(f"{self.root}/quarantine"))
+        write_quarantine(rejects, f"{self.root}/quarantine", "table_name", "ingestion_date")
 
     # ---- runs
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.plans import gold as gold_plans
 from reelhouse.plans import silver as silver_plans
 from reelhouse.plans.warehouse import SilverTables, Warehouse
+from reelhouse.sources import partitions
 from reelhouse.sources.schemas import SILVER_COLUMNS
 
 # Required columns, keys and value ranges of the silver entities.
@@ -131,8 +132,7 @@ def silver_suite(entities: dict[str, DataFrame], strict: bool = False) -> SuiteR
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
     """Quarantined rows as Parquet by entity and date (nothing written when empty)."""
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("entity", "ingestion_date").parquet(path))
+    partitions.write_quarantine(quarantine, path, "entity", "ingestion_date")
 
 
 # ---------------------------------------------------------------- warehouse checks

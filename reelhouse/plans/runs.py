@@ -17,15 +17,11 @@ from reelhouse.plans import analytics, quality
 from reelhouse.plans import gold as gold_plans
 from reelhouse.plans import silver as silver_plans
 from reelhouse.plans.warehouse import SilverTables, Warehouse
+from reelhouse.sources.partitions import replace_dates
 from reelhouse.sources.snapshots import SnapshotStore
 from reelhouse.sources.tables import CatalogTables
 
 
-def _replace_date(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingestion_date").parquet(path))
-
-
 def silver_for_date(tables: CatalogTables, day: datetime.date) -> dict[str, DataFrame]:
     """The seven silver tables of one landing date (genres: latest list up to that date)."""
     on_day = F.col("ingestion_date") == F.lit(day).cast("date")
@@ -71,20 +67,20 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
     for name, df in silver.items():
         if name == "genres":
             df = df.withColumn("ingestion_date", F.lit(day).cast("date"))
-        _replace_date(df, f"{out}/silver/{name}")
+        replace_dates(df, f"{out}/silver/{name}")
         record("silver", f"silver_{name}", f"{out}/silver/{name}")
     stored_silver = {name: spark.read.parquet(f"{out}/silver/{name}").where(
         F.col("ingestion_date") == F.lit(day).cast("date")) for name in silver}
 
     suite = quality.silver_suite(stored_silver)
-    _replace_date(suite.results, f"{out}/checks/silver")
+    replace_dates(suite.results, f"{out}/checks/silver")
     record("silver_checks", "dq_silver_suite", f"{out}/checks/silver")
     quality.write_quarantine(suite.quarantine, f"{out}/quarantine/silver")
 
     silver_tables = _silver_tables(tables, stored_silver)
     gold = gold_plans.Gold(silver_tables)
     for name, df in {**gold.datasets(), "key_credits": gold.key_credits}.items():
-        _replace_date(df.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/gold/{name}")
+        replace_dates(df.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/gold/{name}")
         record("gold", f"gold_{name}" if name != "key_credits" else name, f"{out}/gold/{name}")
 
     store = SnapshotStore(spark, f"{out}/warehouse/ingestion_date={day.isoformat()}")
@@ -97,7 +93,7 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
     checks = quality.warehouse_suite(spark, stored, tables["detail_docs"].where(
         F.col("ingestion_date") == F.lit(day).cast("date")), tables["credit_docs"].where(
         F.col("ingestion_date") == F.lit(day).cast("date")), tables["genre_docs"], date=day)
-    _replace_date(checks.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/checks/warehouse")
+    replace_dates(checks.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/checks/warehouse")
     record("warehouse_checks", "dq_warehouse_suite", f"{out}/checks/warehouse")
     return spark.createDataFrame(counts, "stage string, table_name string, rows long")
 

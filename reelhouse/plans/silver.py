@@ -261,3 +261,12 @@ def credit_orphan_report(credits: DataFrame, movies: DataFrame, people: DataFram
                         F.coalesce("sample_ids", _empty(T.LongType())).alias("sample_ids")))
 
     return side("movie", "movie_id", known_movies).unionByName(side("person", "person_id", known_people))
+
+
+def write_silver(result: SilverResult, path: str, quarantine_path: str | None = None) -> None:
+    """Write a silver build: its rows replace their dates under ``path``; set-aside rows
+    go to ``quarantine_path`` with their reason."""
+    from reelhouse.sources.partitions import replace_dates, write_quarantine
+    replace_dates(result.rows, path)
+    if quarantine_path is not None and result.rejects is not None:
+        write_quarantine(result.rejects, quarantine_path)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from reelhouse.plans import silver as silver_plans
 from reelhouse.sources import schemas as S
+from reelhouse.sources.partitions import replace_dates
 
 # Silver tables built from each document kind.
 BUILDERS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
@@ -29,11 +30,6 @@ BUILDERS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
 SCHEMAS: dict[str, T.StructType] = {"detail": S.DETAIL_DOC, "credit": S.CREDIT_DOC}
 
 
-def _replace_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingestion_date").parquet(path))
-
-
 class SilverStream:
     """Maintains the silver tables of one document kind under ``root``."""
 
@@ -45,8 +41,7 @@ class SilverStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ingestion_date", "batch_id").parquet(self.store))
+        replace_dates(stored, self.store, "ingestion_date", "batch_id")
         # a batch touches a handful of dates: only that list reaches the driver
         dates = [r[0] for r in batch.select("ingestion_date").distinct().collect()]
         if not dates:
@@ -55,7 +50,7 @@ class SilverStream:
         docs = (self.spark.read.schema(stored_schema).parquet(self.store)
                 .where(F.col("ingestion_date").isin(dates)).drop("batch_id"))
         for table, build in BUILDERS[self.kind].items():
-            _replace_dates(build(docs), f"{self.root}/silver/{table}")
+            replace_dates(build(docs), f"{self.root}/silver/{table}")
 
     def run(self, source_dir: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
         """Drain every file now in ``source_dir`` (oldest first) and stop."""

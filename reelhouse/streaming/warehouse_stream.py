@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.incremental import LOADERS, IncrementalLoader
+from reelhouse.sources.partitions import replace_dates
 from reelhouse.sources.tables import CatalogTables
 
 
@@ -30,8 +31,7 @@ class WarehouseStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         summary = batch.groupBy("ingestion_date").agg(F.max("written_at").alias("written_at"),
                                                       F.count(F.lit(1)).alias("rows"))
-        (summary.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.seen))
+        replace_dates(summary.withColumn("batch_id", F.lit(batch_id).cast("long")), self.seen, "batch_id")
         self.load_complete(final=False)
 
     def complete_dates(self, final: bool) -> list:
