@@ -411,4 +411,4 @@ def keyed_fetch(spark: SparkSession, root: str, partitions: int = 8) -> DataFram
     landed.count()
     fetch_list = listings.popular_listing_ids(read_table(spark, root, "listing_pages"))
     requests = fetch.listing_requests(fetch_list, landed)
-    return fetch.fetch(requests, fetch.LandedFetcher(landing), partitions=partitions)
+    return fetch.fetch(requests, fetch.LandedFetcher(json_files.qualified(spark, landing)), partitions=partitions)

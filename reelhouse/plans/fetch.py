@@ -47,9 +47,9 @@ class LandedFetcher:
     def __call__(self, kind: str, key: str, path: str | None) -> Response:
         if not path:
             return Response(404)
-        from pyarrow import fs as pafs
-        filesystem, base = (pafs.FileSystem.from_uri(self.root) if "://" in self.root
-                            else (pafs.LocalFileSystem(), self.root))
+        from reelhouse.sources.json_files import _filesystem
+        filesystem, base = _filesystem(self.root)
+        base = base.rstrip("/")
         try:
             with filesystem.open_input_stream(f"{base}/{path}") as handle:
                 return Response(200, handle.read().decode("utf-8"))

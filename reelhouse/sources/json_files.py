@@ -22,10 +22,28 @@ from pyspark.sql import types as T
 LANDED_SCHEMA = "landed_path string, entity string, ingestion_date date, bytes long"
 
 
+def _filesystem(root: str):
+    """Arrow file system and path for a folder given as a URI (``file:/…``, ``hdfs://…``) or a local path."""
+    import re
+
+    from pyarrow import fs as pafs
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root):
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI of the file system Spark resolves it to (``file:``, ``hdfs:``, ...),
+    so tasks writing through Arrow reach the same place Spark's own readers do."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def _file_writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = _filesystem(root)
         base = base.rstrip("/")
         made: set[str] = set()
         for batch in batches:
@@ -59,14 +77,7 @@ def land_documents(docs: DataFrame, root: str, body: T.StructType) -> DataFrame:
     payload = docs.select(
         "landed_path", "ingestion_date",
         F.to_json(F.struct(*[F.col(f.name) for f in body.fields]), {"ignoreNullFields": "false"}).alias("json"))
-    return payload.mapInPandas(_file_writer(root), LANDED_SCHEMA)
-
-
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+    return payload.mapInPandas(_file_writer(qualified(docs.sparkSession, root)), LANDED_SCHEMA)
 
 
 def _list_folder(root: str):
@@ -114,9 +125,10 @@ def read_document_files(spark: SparkSession, folder: str, partitions: int | None
     listing = spark.createDataFrame([(f,) for f in folders], "folder string")
     if folders:
         listing = listing.repartition(len(folders))
-    files = listing.mapInPandas(_list_folder(base), "path string, size long")
+    uri = qualified(spark, base)
+    files = listing.mapInPandas(_list_folder(uri), "path string, size long")
     files = files.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
-    texts = files.mapInPandas(_read_files(base), "path string, text string")
+    texts = files.mapInPandas(_read_files(uri), "path string, text string")
     date = F.regexp_extract("path", r"^ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
     parsed = F.try_parse_json(F.col("text"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
