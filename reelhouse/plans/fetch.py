@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.sources.json_files import arrow_filesystem
+
 RESULT_SCHEMA = "kind string, key string, ok boolean, status int, attempts int, payload string, error string"
 TRANSIENT = {429, 500, 502, 503, 504}
 
@@ -47,8 +49,7 @@ class LandedFetcher:
     def __call__(self, kind: str, key: str, path: str | None) -> Response:
         if not path:
             return Response(404)
-        from reelhouse.sources.json_files import _filesystem
-        filesystem, base = _filesystem(self.root)
+        filesystem, base = arrow_filesystem(self.root)
         base = base.rstrip("/")
         try:
             with filesystem.open_input_stream(f"{base}/{path}") as handle:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 LANDED_SCHEMA = "landed_path string, entity string, ingestion_date date, bytes long"
 
 
-def _filesystem(root: str):
+def arrow_filesystem(root: str):
     """Arrow file system and path for a folder given as a URI (``file:/…``, ``hdfs://…``) or a local path."""
     import re
 
@@ -43,7 +43,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def _file_writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         base = base.rstrip("/")
         made: set[str] = set()
         for batch in batches:
@@ -83,7 +83,7 @@ def land_documents(docs: DataFrame, root: str, body: T.StructType) -> DataFrame:
 def _list_folder(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         for batch in batches:
             paths, sizes = [], []
             for folder in batch["folder"]:
@@ -97,7 +97,7 @@ def _list_folder(root: str):
 
 def _read_files(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = arrow_filesystem(root)
         for batch in batches:
             texts = []
             for path in batch["path"]:

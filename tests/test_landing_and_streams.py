@@ -93,3 +93,12 @@ def test_fetch_retries_and_isolates(spark):
     assert not got["2"]["ok"] and got["2"]["attempts"] == 1 and got["2"]["error"] == "HTTP 404"
     assert not got["3"]["ok"] and got["3"]["attempts"] == 4 and got["3"]["error"].startswith("network")
     assert got["4"]["ok"] and got["5"]["payload"] == '{"id": 5}'
+
+
+def test_keyed_fetch_from_landed_copy(spark, sf0001):
+    from reelhouse import jobs
+    outcome = {(r["kind"], r["ok"]): r["n"] for r in jobs.keyed_fetch(spark, sf0001).groupBy("kind", "ok").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert outcome.get(("movie_details", True), 0) > 0 and outcome.get(("credits", True), 0) > 0
+    bad = jobs.keyed_fetch(spark, sf0001).where("NOT ok AND error NOT LIKE 'HTTP 404%'").count()
+    assert bad == 0
