@@ -29,16 +29,25 @@ def ascii_fold(names: pd.Series) -> pd.Series:
     return names.map(_ascii_fold, na_action="ignore")
 
 
+def dash_slug(text: Column) -> Column:
+    """Lower case, runs outside a-z0-9 to one dash, no dash at either end, ``untitled`` if empty."""
+    dashed = F.regexp_replace(F.lower(text), r"[^a-z0-9]+", "-")
+    trimmed = F.regexp_replace(dashed, r"^-+|-+$", "")
+    return F.when(F.coalesce(trimmed, F.lit("")) == "", F.lit("untitled")).otherwise(trimmed)
+
+
+def is_ascii(text: Column) -> Column:
+    """True for ASCII-only text and for null."""
+    return F.coalesce(text.rlike(r"^[\x00-\x7F]*$"), F.lit(True))
+
+
 def slug_base(name: Column) -> Column:
     """Lower-case ASCII slug of a name; ``untitled`` when nothing is left.
 
     The JVM does the lower-casing and dash rules; ``ascii_fold`` returns ASCII names
     unchanged, so only non-ASCII names pay for the decomposition.
     """
-    folded = F.when(name.rlike(r"^[\x00-\x7F]*$"), name).otherwise(ascii_fold(name))
-    dashed = F.regexp_replace(F.lower(folded), r"[^a-z0-9]+", "-")
-    trimmed = F.regexp_replace(dashed, r"^-+|-+$", "")
-    return F.when(F.coalesce(trimmed, F.lit("")) == "", F.lit("untitled")).otherwise(trimmed)
+    return dash_slug(F.when(is_ascii(name), name).otherwise(ascii_fold(name)))
 
 
 def contains_ignore_case(text: Column, needle: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.casting import half_away
 from reelhouse.functions.labels import in_calendar
-from reelhouse.functions.text import slug_base
+from reelhouse.functions.text import ascii_fold, dash_slug, is_ascii
 from reelhouse.operators.dedup import keep_greatest, keep_least
 from reelhouse.operators.resolve import first_failure, key_registry, mark_known
 from reelhouse.plans import silver as silver_plans
@@ -227,7 +227,10 @@ def assign_slugs(entities: DataFrame) -> DataFrame:
     """
     from reelhouse.operators.ranking import SortKey, split_row_number
 
-    based = entities.withColumn("base", slug_base(F.col("name")))
+    # only non-ASCII names go through the Python decomposition; the rest stays in the JVM
+    plain = entities.where(is_ascii(F.col("name"))).withColumn("base", dash_slug(F.col("name")))
+    folded = entities.where(~is_ascii(F.col("name"))).withColumn("base", dash_slug(ascii_fold(F.col("name"))))
+    based = plain.unionByName(folded)
     numbered = split_row_number(based, ["entity", "base"], [SortKey("id")], F.col("id"), out="_k")
     candidate = numbered.withColumn(
         "candidate", F.when(F.col("_k") == 1, F.col("base")).otherwise(F.concat_ws("-", "base", F.col("_k"))))
