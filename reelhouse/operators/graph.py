@@ -1,10 +1,9 @@
 """Iterative graph traversal over an undirected edge DataFrame.
 
-Both algorithms are rounds of joins and aggregates on the edge list, one round per
-step of graph distance.  Each round's state is checkpointed into the shared folder
-(``spark.checkpoint.dir``), so lineage stays one round deep and a lost executor
-recomputes at most one round.  The only values that reach the driver are one count
-per round.
+Both algorithms are rounds of joins and aggregates on the edge list.  Each round's
+result is written to the shared folder (``spark.checkpoint.dir``), so lineage stays one
+round deep and a lost executor recomputes at most one round.  Only a count and a hash
+sum per round reach the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.session import written
 
 
 def both_directions(edges: DataFrame, a: str = "person_a_id", b: str = "person_b_id") -> DataFrame:
@@ -21,49 +20,61 @@ def both_directions(edges: DataFrame, a: str = "person_a_id", b: str = "person_b
             .unionByName(edges.select(F.col(b).alias("src"), F.col(a).alias("dst"))))
 
 
-def connected_components(edges: DataFrame, a: str = "person_a_id", b: str = "person_b_id",
-                         max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) with component = the smallest vertex id reachable.
+def connected_components(edges: DataFrame, a: str = "person_a_id", b: str = "person_b_id") -> DataFrame:
+    """(vertex, label) with label = the smallest vertex id reachable.
 
-    Minimum-label propagation with a pointer-jumping step: each round a vertex takes
-    the smallest label among itself, its neighbours and its label's own label, so
-    label chains shrink geometrically instead of one hop per round.
+    Alternates two rewrites of the edge list until nothing changes.  The first links
+    every larger neighbour of a vertex to the smallest vertex around it, the second does
+    the same for the vertex and its smaller neighbours.  Each keeps the components and
+    pulls long paths into stars, so the rounds grow with the logarithm of the graph,
+    whatever the order of its ids.  A vertex whose only edges lead to itself is its own
+    component; edges with a null end are ignored.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    arcs = both_directions(edges, a, b).checkpoint()
-    labels = arcs.groupBy(F.col("src").alias("vertex")).agg(
-        F.least(F.min("dst"), F.min("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = arcs.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "label")
-        jumped = labels.join(labels.select(F.col("vertex").alias("label"), F.col("label").alias("_via")),
-                             "label", "left").select("vertex", F.coalesce("_via", "label").alias("label"))
-        new = offered.unionByName(labels).unionByName(jumped).groupBy("vertex").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "vertex").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    loops = ends.where("u = v").select("u").distinct()
+    links = written(ends.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                    .distinct(), "links")
+    state = _fingerprint(links)
+    while True:
+        links = written(_toward_smallest(_toward_smallest(links, larger=True), larger=False), "links")
+        previous, state = state, _fingerprint(links)
+        if state == previous:
             break
-    return labels
-
-
-def breadth_first(edges: DataFrame, sources: DataFrame, a: str = "person_a_id", b: str = "person_b_id",
-                  max_rounds: int = 1000) -> DataFrame:
-    """(vertex, hops): fewest edges from any vertex of ``sources`` (column ``vertex``)."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    arcs = both_directions(edges, a, b).checkpoint()
-    visited = sources.select("vertex").distinct().withColumn("hops", F.lit(0)).checkpoint()
-    frontier = visited
-    for hop in range(1, max_rounds + 1):
-        reached = (frontier.select(F.col("vertex").alias("src")).join(arcs, "src")
-                   .select(F.col("dst").alias("vertex")).distinct()
-                   .join(visited.select("vertex"), "vertex", "left_anti")
-                   .withColumn("hops", F.lit(hop))).checkpoint()
-        if reached.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(reached).checkpoint()
-        frontier = reached
+    roots = links.select(F.col("v").alias("u")).union(loops).distinct().join(links.select("u"), "u", "left_anti")
+    return (links.select(F.col("u").alias("vertex"), F.col("v").alias("label"))
+            .union(roots.select(F.col("u").alias("vertex"), F.col("u").alias("label"))))
+
+
+def _toward_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Relink each vertex's larger (or smaller) neighbours to the smallest vertex around it."""
+    around = links.union(links.select("v", "u")) if larger else links
+    smallest = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    if larger:
+        moved = around.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = (links.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(smallest.select("u", F.col("m").alias("v"))))
+    return moved.where("u != v").distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def breadth_first(edges: DataFrame, sources: DataFrame, a: str = "person_a_id", b: str = "person_b_id") -> DataFrame:
+    """(vertex, hops): fewest edges from any vertex of ``sources`` (column ``vertex``).
+
+    One round per hop; it ends when a round reaches no new vertex.
+    """
+    arcs = written(both_directions(edges, a, b), "arcs")
+    frontier = written(sources.select("vertex").distinct().withColumn("hops", F.lit(0)), "reached")
+    visited = frontier
+    hop = 0
+    while not frontier.isEmpty():
+        hop += 1
+        frontier = written(frontier.select(F.col("vertex").alias("src")).join(arcs, "src")
+                           .select(F.col("dst").alias("vertex")).distinct()
+                           .join(visited.select("vertex"), "vertex", "left_anti")
+                           .withColumn("hops", F.lit(hop)), "reached")
+        visited = visited.unionByName(frontier)
     return visited

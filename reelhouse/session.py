@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment would also want: adaptive execution (runtime
 # re-planning, partition coalescing, skew-join splitting, runtime broadcast choice),
@@ -75,3 +75,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, never-used folder under the shared folder for one job run."""
     return os.path.join(shared_dir(spark), "work", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder and read back.
+
+    This cuts lineage: later uses read the files, which outlive any executor.  The files
+    stay until the owner of the shared folder clears it.
+    """
+    spark = df.sparkSession
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or shared_dir(spark)).rstrip("/")
+    path = f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -77,6 +77,18 @@ def test_components_match_union_find(spark):
     assert got == _brute_components(pairs)
 
 
+def test_components_of_a_chain_in_adverse_id_order(spark):
+    chain = [1, *range(1000, 1, -1)]
+    labels = connected_components(_edges(spark, list(zip(chain, chain[1:], strict=False)))).collect()
+    assert len(labels) == 1000 and {r["label"] for r in labels} == {1}
+
+
+def test_components_of_self_links_and_no_links(spark):
+    got = connected_components(_edges(spark, [(5, 5), (7, 8), (8, 8)])).collect()
+    assert sorted(map(tuple, got)) == [(5, 5), (7, 7), (8, 7)]
+    assert connected_components(_edges(spark, [(1, 2)]).limit(0)).count() == 0
+
+
 def test_breadth_first_matches_brute_force(spark):
     rnd = random.Random(13)
     pairs = sorted({tuple(sorted(rnd.sample(range(1, 200), 2))) for _ in range(250)})
