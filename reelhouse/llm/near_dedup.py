@@ -127,8 +127,7 @@ def _shingle_rows(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingle long")
 
 
-@F.pandas_udf("long")
-def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
+def _shared_size(left: pd.Series, right: pd.Series) -> pd.Series:
     """Size of the intersection of two packed sets."""
     return pd.Series([np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True).size
                       for a, b in zip(left, right, strict=True)])
@@ -143,7 +142,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFram
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
     size = (F.length("sa") + F.length("sb")) / 8
-    shared = both.select("a", "b", size.cast("long").alias("size"), _shared("sa", "sb").alias("shared"))
+    shared = both.select("a", "b", size.cast("long").alias("size"), F.pandas_udf(_shared_size, "long")("sa", "sb").alias("shared"))
     return written(shared.where(F.expr(f"100 * shared >= {rule.percent} * (size - shared)")).select("a", "b"), "linked")
 
 
