@@ -8,7 +8,8 @@ inside quotation marks counts as a separate, usually weaker, feature.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ CACHED_WORDS = 400_000
 class Lexicon:
     """Terms in a trie.  ``term$`` is a whole word; a term without ``$`` starts words of any ending."""
 
-    def __init__(self, terms: Iterable[str], near_from: int = 5):
+    def __init__(self, terms: Collection[str], near_from: int = 5):
         self.root: dict = {}
         self.near_from = near_from
         for term in terms:
@@ -36,6 +37,9 @@ class Lexicon:
             for letter in term.removesuffix(END):
                 node = node.setdefault(letter, {})
             node[END] = node.get(END, False) or not term.endswith(END)
+        sizes = {len(term.removesuffix(END)) for term in terms}
+        self.near_sizes = {size + edit for size in sizes for edit in (-1, 0, 1) if min(size, size + edit) >= near_from}
+        self.known: dict[str, int] = {}
 
     def match(self, word: str) -> int:
         """EXACT for a term (or a word that starts with an open one), NEAR for a word one edit away, else 0."""
@@ -49,21 +53,23 @@ class Lexicon:
         else:
             if END in node:
                 return EXACT
-        return NEAR if len(word) >= self.near_from and self._one_edit(word) else 0
+        return NEAR if len(word) in self.near_sizes and self._one_edit(word) else 0
 
     def _one_edit(self, word: str) -> bool:
         """Follow the automaton's states: (letters read, trie node) before the edit, then exactly."""
-        node = self.root
-        for i in range(len(word) + 1):
-            rest = word[i:]
-            if self._ends(node, rest[1:], i) and rest:  # a letter too many
+        node, size = self.root, len(word)
+        for i in range(size + 1):
+            here, after = word[i:i + 1], word[i + 1:i + 2]
+            if here and (after or END) in node and self._ends(node, word[i + 1:], i):  # a letter too many
                 return True
             for letter, child in node.items():
                 if letter == END:
                     continue
-                if self._ends(child, rest, i + 1) or rest and self._ends(child, rest[1:], i + 1):  # missing or other
+                if (here or END) in child and self._ends(child, word[i:], i + 1):  # a letter missing
+                    return True
+                if here and (after or END) in child and self._ends(child, word[i + 1:], i + 1):  # another letter
                     return True
-            node = node.get(rest[0]) if rest else None
+            node = node.get(here) if here else None
             if node is None:
                 return False
         return False
@@ -76,6 +82,23 @@ class Lexicon:
         return END in node and depth + len(rest) >= self.near_from
 
 
+    def look(self, token: str) -> int:
+        """``match`` for a token's letters, remembered for the next text."""
+        found = self.known.get(token)
+        if found is None:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            word = token if token.isalpha() else "".join(filter(str.isalpha, token))
+            found = self.known[token] = self.match(word)
+        return found
+
+
+@lru_cache(maxsize=1)
+def shared_lexicon(terms: tuple[str, ...]) -> Lexicon:
+    """One lexicon for all tasks of a worker process, with the words they have met."""
+    return Lexicon(terms)
+
+
 def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, most_terms: int = 5_000,
                 least_docs: int = 4, precision: float = 0.8) -> list[str]:
     """Words and word beginnings that mark toxic documents; ``docs`` (id, text), ``labels`` (id, label).
@@ -102,16 +125,7 @@ def term_counts(text: Column, terms: list[str]) -> Column:
 
     @F.pandas_udf("abuse int, near int, quoted int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        lexicon, known = Lexicon(terms), {}
-
-        def look(token: str) -> int:
-            found = known.get(token)
-            if found is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                word = token if token.isalpha() else "".join(filter(str.isalpha, token))
-                found = known[token] = lexicon.match(word)
-            return found
+        look = shared_lexicon(tuple(terms)).look
 
         def one(value: str | None) -> tuple[int, int, int]:
             tokens = (value or "").lower().split()
