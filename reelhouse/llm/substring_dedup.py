@@ -29,7 +29,7 @@ _CHECK_SEED = 7
 
 def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """(word index, minimiser) of every window that lies inside one text."""
-    short = window // 2
+    short = max(1, window // 3)
     lowest = gram_hashes(words.hash, short)
     span, width = window - short + 1, 1
     while width < span:
@@ -152,7 +152,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .where("_first < _last").select("minimiser"))
     marked = (seen.join(repeated, "minimiser").groupBy("id", "key")
               .agg(F.collect_set("minimiser").alias("minimisers")))
-    runs = written(_edge_runs(source.dropDuplicates(["id", "key"]).join(marked, ["id", "key"])
+    runs = written(_edge_runs(source.join(marked, ["id", "key"])
                               .select("id", "key", "text", "minimisers"), window), "windows")
     edges = (runs.select("id", "key", "start", "edges", F.posexplode("checks").alias("i", "check"))
              .selectExpr("id", "key", "start + i as pos", "check", "edges[i] as before", "edges[i + 1] as edge",
