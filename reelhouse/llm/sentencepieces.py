@@ -13,13 +13,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+ROWS_AT_ONCE = 256
 _PROBES = ("a  b", " a ", "ÀﬁＡé", "a\tb\nc", "　 x", "A­​B")
 
 
@@ -117,9 +119,10 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = merge_vocabulary(model)
         for texts in batches:
-            values = [t or "" for t in texts]
-            ids = [vocabulary.encode(t) for t in values]
-            vocabulary.check()
-            yield pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(i) for i in ids]})
+            for first in range(0, len(texts), ROWS_AT_ONCE):
+                ids = [vocabulary.encode(t or "") for t in texts[first:first + ROWS_AT_ONCE]]
+                vocabulary.check()
+                yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids],
+                                    "decoded": [vocabulary.decode(i) for i in ids]})
 
     return run(text)

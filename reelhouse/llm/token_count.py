@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # The split rule of byte-level byte-pair vocabularies.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 700_000
+CACHED_WORDS = 300_000
 _WIDE_SPACE = regex.compile(r"\s [^ ]| \s")
 
 
