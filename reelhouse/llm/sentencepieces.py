@@ -9,9 +9,11 @@ sentencepiece library.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
+from string import printable
 
 import numpy as np
 import pandas as pd
@@ -25,15 +27,26 @@ ROWS_AT_ONCE = 256
 _PROBES = ("a  b", " a ", "ÀﬁＡé", "a\tb\nc", "　 x", "A­​B")
 
 
+def _parts_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a marked word where no piece can cross: between letters and the signs that no piece joins with them."""
+    joined = {pair for piece in pieces for pair in pairwise(piece.lstrip(SPACE))}
+    signs, before = {c for c in printable if not c.isalnum()}, None
+    while signs != before:
+        before = signs
+        signs = signs - {c for pair in joined if len(signs.intersection(pair)) == 1 for c in pair}
+    apart = "".join(map(re.escape, sorted(signs)))
+    return re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}*[{apart}]+|{SPACE}+" if apart else "(?s:.+)")
+
+
 class MergeVocabulary:
-    """Pieces and scores of a merge-type model with byte fallback, and the texts it has met."""
+    """Pieces and costs (negative scores) of a merge-type model with byte fallback, and the texts it has met."""
 
     def __init__(self, model: bytes):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         pieces = [library.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
-        self.scores = {pieces[i]: library.get_score(i) for i in plain}
+        self.costs = {pieces[i]: -library.get_score(i) for i in plain}
         self.ids = {pieces[i]: i for i in plain}
         self.bytes = {int(pieces[i][3:-1], 16): i for i in range(size) if library.is_byte(i)}
         self.texts = {i: pieces[i].replace(SPACE, " ").encode() for i in plain} | {
@@ -45,30 +58,37 @@ class MergeVocabulary:
         # Words can be encoded alone if no piece goes on after a letter with a space mark.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
+        self.parts = _parts_pattern(self.ids) if apart else self.words
         self.known: dict[str, tuple[int, ...]] = {}
-        self.unchecked: list[str] = []
+        self.unchecked: dict[str, tuple[int, ...]] = {}
 
     def merge(self, text: str) -> tuple[int, ...]:
         """Piece ids of one run of marked text."""
         symbols: list[str] = list(text)
-        after = [*range(1, len(symbols)), -1]
-        before = list(range(-1, len(symbols) - 1))
-        scores = self.scores
-        agenda = [(-scores[pair], i, pair) for i, pair in enumerate(map(str.__add__, symbols, symbols[1:]))
-                  if pair in scores]
+        size = len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        cost = self.costs.get
+        pairs = list(map(str.__add__, symbols, symbols[1:]))
+        agenda = [(c, i, pair) for i, (c, pair) in enumerate(zip(map(cost, pairs), pairs, strict=True)) if c is not None]
         heapify(agenda)
+        symbols.append("")  # the end joins with nothing
         while agenda:
             _, i, pair = heappop(agenda)
             j = after[i]
-            if j < 0 or not symbols[i] or symbols[i] + symbols[j] != pair:
+            if not symbols[i] or not symbols[j] or symbols[i] + symbols[j] != pair:
                 continue  # a neighbour has merged since
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
-            if k >= 0:
+            if k < size:
                 before[k] = i
-            for left, right in ((before[i], i), (i, k)):
-                if left >= 0 and right >= 0 and (new := symbols[left] + symbols[right]) in scores:
-                    heappush(agenda, (-scores[new], left, new))
+                new = pair + symbols[k]
+                if (c := cost(new)) is not None:
+                    heappush(agenda, (c, i, new))
+            h = before[i]
+            if h >= 0:
+                new = symbols[h] + pair
+                if (c := cost(new)) is not None:
+                    heappush(agenda, (c, h, new))
         ids: list[int] = []
         for symbol in filter(None, symbols):
             known = self.ids.get(symbol)
@@ -85,17 +105,27 @@ class MergeVocabulary:
             if found is None:
                 if len(known) >= CACHED_WORDS:
                     known.clear()
-                found = known[word] = self.merge(word)
-                self.unchecked.append(word)
+                found = known[word] = self.unchecked[word] = self._new_word(word)
             ids += found
         return ids
 
+    def _new_word(self, word: str) -> tuple[int, ...]:
+        parts = self.parts.findall(word)
+        if len(parts) == 1:
+            return self.merge(word)
+        ids: list[int] = []
+        for part in parts:
+            if part not in self.known:
+                self.known[part] = self.merge(part)
+            ids += self.known[part]
+        return tuple(ids)
+
     def check(self) -> None:
         """Compare all words merged since the last check with the library's pieces."""
-        words, self.unchecked = self.unchecked, []
-        texts = [w[1:].replace(SPACE, " ") for w in words]
-        for word, ids in zip(words, self.library.encode(texts, num_threads=1), strict=True):
-            if word != SPACE and self.merge(word) != tuple(ids):
+        merged, self.unchecked = self.unchecked, {}
+        texts = [w[1:].replace(SPACE, " ") for w in merged]
+        for (word, own), ids in zip(merged.items(), self.library.encode(texts, num_threads=1), strict=True):
+            if word != SPACE and own != tuple(ids):
                 raise ValueError(f"pieces of {word!r} differ from those of the sentencepiece library")
 
     def decode(self, ids: list[int]) -> str:
