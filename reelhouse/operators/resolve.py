@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 8
+
 
 def key_registry(rows: DataFrame, key: str, date_col: str = "ingestion_date", out: str | None = None) -> DataFrame:
     """One row per key with the first date it was loaded (``<key>_since``)."""
@@ -21,19 +23,28 @@ def key_registry(rows: DataFrame, key: str, date_col: str = "ingestion_date", ou
 
 
 def mark_known(df: DataFrame, df_key: str, registry: DataFrame, registry_key: str, since: str,
-               flag: str, date_col: str = "ingestion_date", broadcast: bool = False) -> DataFrame:
+               flag: str, date_col: str = "ingestion_date", broadcast: bool = False,
+               spread: str | None = None) -> DataFrame:
     """Add boolean ``flag``: the row's key was loaded on or before the row's date.
 
     A null key is never known.  ``broadcast`` is only for registries with a fixed
     bound on their size (the genre list); others are left to adaptive execution,
     which broadcasts at run time only when the measured side is small.
+
+    ``spread`` names a column of ``df`` that deals the rows of one key over ``SPREAD`` parts,
+    for keys that hold a large share of all rows (one person, one studio).  The registry
+    is repeated for each part.  Adaptive execution can then split a part further.
     """
     reg = registry.select(F.col(registry_key).alias(f"_{flag}_key"), F.col(since).alias(f"_{flag}_since"))
     if broadcast:
         reg = F.broadcast(reg)
-    joined = df.join(reg, df[df_key] == reg[f"_{flag}_key"], "left")
+    match = F.col(df_key) == F.col(f"_{flag}_key")
+    if spread is not None:
+        reg = reg.withColumn(f"_{flag}_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        match &= F.pmod(F.hash(spread), F.lit(SPREAD)) == F.col(f"_{flag}_part")
+    joined = df.join(reg, match, "left")
     known = F.coalesce(F.col(f"_{flag}_since") <= F.col(date_col), F.lit(False))
-    return joined.withColumn(flag, known).drop(f"_{flag}_key", f"_{flag}_since")
+    return joined.withColumn(flag, known).drop(f"_{flag}_key", f"_{flag}_since", f"_{flag}_part")
 
 
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:

@@ -39,13 +39,13 @@ def movies_by_decade(wh: Warehouse) -> DataFrame:
         F.sum("revenue").cast("long").alias("total_revenue")).orderBy("decade")
 
 
-def revenue_by_genre(wh: Warehouse, precision: int = 10) -> DataFrame:
+def revenue_by_genre(wh: Warehouse) -> DataFrame:
     pairs = wh.fact_movie_metrics.select("movie_id", "genre_id").distinct()
     joined = (pairs.join(F.broadcast(wh.dim_genre), "genre_id", "inner")
               .join(wh.dim_movie.select("movie_id", "revenue"), "movie_id", "inner"))
     return (joined.groupBy("genre_id", "genre_name").agg(
         F.countDistinct("movie_id").alias("movie_count"), F.sum("revenue").cast("long").alias("total_revenue"),
-        _avg2("revenue", precision).alias("avg_revenue_per_movie"))
+        _avg2("revenue", 12).alias("avg_revenue_per_movie"))
         .orderBy(F.col("total_revenue").desc_nulls_first(), "genre_id"))
 
 
@@ -186,9 +186,8 @@ def signature_partnerships(wh: Warehouse, limit: int = 40, min_films: int = 3) -
 def approx_department_reach(wh: Warehouse, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Department reach with HyperLogLog++ distinct counts.
 
-    Counts estimated below a margin over ``exact_below`` are replaced by exact counts,
-    which only the departments with few distinct values pay for; large departments
-    never build an exact distinct set.
+    A count estimated below a margin over ``exact_below`` is replaced by the exact one.  People
+    and films are decided apart, so no exact set grows past that margin.
     """
     credits = wh.fact_credit.select("department", "person_id", "movie_id")
     approx = credits.groupBy("department").agg(
@@ -196,9 +195,11 @@ def approx_department_reach(wh: Warehouse, rsd: float = 0.01, exact_below: int =
         F.approx_count_distinct("person_id", rsd).alias("_people"),
         F.approx_count_distinct("movie_id", rsd).alias("_films"))
     margin = int(exact_below * 1.2)
-    small = approx.where((F.col("_people") < margin) | (F.col("_films") < margin)).select("department")
-    exact = credits.join(small, "department", "left_semi").groupBy("department").agg(
-        F.countDistinct("person_id").alias("_people_exact"), F.countDistinct("movie_id").alias("_films_exact"))
+    few_people, few_films = F.col("_people") < margin, F.col("_films") < margin
+    small = approx.where(few_people | few_films).select("department", "_people", "_films")
+    exact = credits.join(small, "department").groupBy("department").agg(
+        F.countDistinct(F.when(few_people, F.col("person_id"))).alias("_people_exact"),
+        F.countDistinct(F.when(few_films, F.col("movie_id"))).alias("_films_exact"))
     joined = approx.join(exact, "department", "left")
     people = F.when(F.col("_people") < margin, F.col("_people_exact")).otherwise(F.col("_people"))
     films = F.when(F.col("_films") < margin, F.col("_films_exact")).otherwise(F.col("_films"))

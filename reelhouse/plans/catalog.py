@@ -155,11 +155,10 @@ def busiest_studio_slug(wh: Warehouse) -> str | None:
 def catalog_export(wh: Warehouse, image_base: str = "https://images.example.org/t/p", size: str = "w342",
                    title_base: str = "https://www.imdb.com/title/") -> DataFrame:
     """Display projection of every film: image URLs, external link, unknown zero amounts."""
-    base = image_base.rstrip("/")
 
     def image(path: str) -> F.Column:
         return F.when(F.coalesce(F.col(path), F.lit("")) == "", F.lit("")).otherwise(
-            F.concat(F.lit(f"{base}/{size}"), F.col(path)))
+            F.concat(F.lit(f"{image_base}/{size}"), F.col(path)))
 
     def known_amount(col: str) -> F.Column:
         return F.when(F.col(col) != 0, F.col(col))

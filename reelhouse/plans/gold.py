@@ -139,7 +139,7 @@ class Gold:
 
     @cached_property
     def genre_metrics(self) -> DataFrame:
-        return genre_metrics(self.films, genre_names(self.silver.tables["genre_docs"]))
+        return genre_metrics(self.films, genre_names(self.silver.genre_docs))
 
     @cached_property
     def decade_stats(self) -> DataFrame:

@@ -101,8 +101,8 @@ def person_filmography(wh: Warehouse) -> DataFrame:
                                  lambda x: x.getField("_label")), " / ").alias("labels"))
     films = merged.join(wh.dim_movie.select("movie_id", "title", "release_date"), "movie_id", "inner")
     days = F.datediff(F.col("release_date"), F.lit("1970-01-01").cast("date"))
-    # newest first, undated last: a lead that grows along that order
-    lead = F.when(F.col("release_date").isNull(), F.lit(1.0e9)).otherwise(-days)
+    # newest first; the null lead of an undated film sorts last
+    lead = -days
     numbered = split_row_number(films, ["person_id"],
                                 [SortKey("release_date", ascending=False), SortKey("movie_id")], lead)
     return numbered.select("person_id", "movie_id", "position", "title", "release_date", "labels")

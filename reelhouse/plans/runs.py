@@ -1,9 +1,8 @@
 """Composed runs: the daily end-to-end run, the dashboard refresh, revenue from raw.
 
 These are plain compositions of the silver, quality, gold and warehouse plans with
-writes at the edges; there is no scheduler.  Every dated output is written with
-dynamic partition overwrite (a rerun replaces exactly its date), every warehouse
-table as a new snapshot version.
+writes at the edges; there is no scheduler.  A rerun replaces exactly the folder
+of its date, also by an empty result; every warehouse table is a new snapshot version.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from reelhouse.plans import analytics, quality
 from reelhouse.plans import gold as gold_plans
 from reelhouse.plans import silver as silver_plans
 from reelhouse.plans.warehouse import SilverTables, Warehouse
-from reelhouse.sources.partitions import replace_dates
+from reelhouse.sources.partitions import replace_date
 from reelhouse.sources.snapshots import SnapshotStore
 from reelhouse.sources.tables import CatalogTables
 
@@ -41,8 +40,8 @@ def silver_for_date(tables: CatalogTables, day: datetime.date) -> dict[str, Data
     }
 
 
-def _silver_tables(tables: CatalogTables, silver: dict[str, DataFrame]) -> SilverTables:
-    return SilverTables(tables, overrides={
+def _silver_tables(tables: CatalogTables, silver: dict[str, DataFrame], day: datetime.date) -> SilverTables:
+    return SilverTables(tables, genre_until=day, overrides={
         "movies": silver["movies"], "people": silver["people"], "credits_bridge": silver["credits_bridge"],
         "genres": silver["genres"], "movie_companies": silver["movie_companies"],
         "movie_countries": silver["movie_countries"], "movie_languages": silver["movie_languages"]})
@@ -65,22 +64,20 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
 
     silver = silver_for_date(tables, day)
     for name, df in silver.items():
-        if name == "genres":
-            df = df.withColumn("ingestion_date", F.lit(day).cast("date"))
-        replace_dates(df, f"{out}/silver/{name}")
+        replace_date(df, f"{out}/silver/{name}", day)
         record("silver", f"silver_{name}", f"{out}/silver/{name}")
     stored_silver = {name: spark.read.parquet(f"{out}/silver/{name}").where(
         F.col("ingestion_date") == F.lit(day).cast("date")) for name in silver}
 
     suite = quality.silver_suite(stored_silver)
-    replace_dates(suite.results, f"{out}/checks/silver")
+    replace_date(suite.results, f"{out}/checks/silver", day)
     record("silver_checks", "dq_silver_suite", f"{out}/checks/silver")
-    quality.write_quarantine(suite.quarantine, f"{out}/quarantine/silver")
+    replace_date(suite.quarantine, f"{out}/quarantine/silver", day)
 
-    silver_tables = _silver_tables(tables, stored_silver)
+    silver_tables = _silver_tables(tables, stored_silver, day)
     gold = gold_plans.Gold(silver_tables)
     for name, df in {**gold.datasets(), "key_credits": gold.key_credits}.items():
-        replace_dates(df.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/gold/{name}")
+        replace_date(df, f"{out}/gold/{name}", day)
         record("gold", f"gold_{name}" if name != "key_credits" else name, f"{out}/gold/{name}")
 
     store = SnapshotStore(spark, f"{out}/warehouse/ingestion_date={day.isoformat()}")
@@ -92,8 +89,8 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
     stored = Warehouse(silver_tables, {name: store.read(name) for name in wh.tables()})
     checks = quality.warehouse_suite(spark, stored, tables["detail_docs"].where(
         F.col("ingestion_date") == F.lit(day).cast("date")), tables["credit_docs"].where(
-        F.col("ingestion_date") == F.lit(day).cast("date")), tables["genre_docs"], date=day)
-    replace_dates(checks.withColumn("ingestion_date", F.lit(day).cast("date")), f"{out}/checks/warehouse")
+        F.col("ingestion_date") == F.lit(day).cast("date")), silver_tables.genre_docs, date=day)
+    replace_date(checks, f"{out}/checks/warehouse", day)
     record("warehouse_checks", "dq_warehouse_suite", f"{out}/checks/warehouse")
     return spark.createDataFrame(counts, "stage string, table_name string, rows long")
 
@@ -122,7 +119,7 @@ def dashboard_refresh(spark: SparkSession, wh: Warehouse, out: str) -> DataFrame
     counts = []
     for name, query in DASHBOARD.items():
         path = f"{out.rstrip('/')}/dashboard/{name}"
-        query(snapshot).write.mode("errorifexists").parquet(path)
+        query(snapshot).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "query_name string, rows long")
 
@@ -132,5 +129,4 @@ def revenue_by_genre_from_raw(tables: CatalogTables) -> DataFrame:
     silver = SilverTables(tables, overrides={
         "movies": silver_plans.silver_movies(tables["detail_docs"]).rows,
         "genres": silver_plans.silver_genres(tables["genre_docs"]).rows})
-    # means over the raw corpus exceed ten digits, so the mean revenue gets two more
-    return analytics.revenue_by_genre(Warehouse(silver), precision=12)
+    return analytics.revenue_by_genre(Warehouse(silver))

@@ -93,13 +93,14 @@ class SilverTables:
         return self._dated("movie_languages")
 
     @cached_property
-    def genres(self) -> DataFrame:
-        if "genres" in self.overrides:
-            return self.overrides["genres"]
+    def genre_docs(self) -> DataFrame:
         docs = self.tables["genre_docs"]
-        if self.genre_until is not None:
-            docs = docs.where(F.col("ingestion_date") <= F.lit(self.genre_until).cast("date"))
-        return silver_plans.silver_genres(docs).rows
+        return docs if self.genre_until is None else docs.where(
+            F.col("ingestion_date") <= F.lit(self.genre_until).cast("date"))
+
+    @cached_property
+    def genres(self) -> DataFrame:
+        return self.overrides["genres"] if "genres" in self.overrides else silver_plans.silver_genres(self.genre_docs).rows
 
 
 @dataclass
@@ -301,7 +302,8 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
         F.when(is_cast, F.col("ordering")).alias("ordering"),
         "credit_type", "role", "ingestion_date")
     shaped = mark_known(shaped, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
-    shaped = mark_known(shaped, "person_id", person_registry, "person_id", "person_id_since", "_person_known")
+    shaped = mark_known(shaped, "person_id", person_registry, "person_id", "person_id_since", "_person_known",
+                        spread="movie_id")
     blank = (F.coalesce(F.col("department"), F.lit("")) == "") | (F.coalesce(F.col("job"), F.lit("")) == "")
     reason = first_failure([
         ("unknown movie_id", ~F.col("_movie_known")),
@@ -326,7 +328,7 @@ def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_k
             other_registry: DataFrame, other_reason: str) -> LoadResult:
     rows = links.select(*key, "ingestion_date").distinct()
     rows = mark_known(rows, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
-    rows = mark_known(rows, other_key, other_registry, other_key, f"{other_key}_since", "_other_known")
+    rows = mark_known(rows, other_key, other_registry, other_key, f"{other_key}_since", "_other_known", spread="movie_id")
     reason = first_failure([("unknown movie_id", ~F.col("_movie_known")), (other_reason, ~F.col("_other_known"))])
     checked = rows.withColumn("rejection_reason", reason).drop("_movie_known", "_other_known")
     accepted = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")

@@ -12,6 +12,7 @@ set aside, it never fails the read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -95,6 +96,14 @@ def _list_folder(root: str):
     return run
 
 
+def _is_object(text: str) -> bool:
+    """Whether the whole text is one JSON object, with nothing after it."""
+    try:
+        return isinstance(json.loads(text), dict)
+    except (ValueError, RecursionError):
+        return False
+
+
 def _read_files(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = arrow_filesystem(root)
@@ -103,7 +112,8 @@ def _read_files(root: str):
             for path in batch["path"]:
                 with filesystem.open_input_stream(f"{base}/{path}") as handle:
                     texts.append(handle.read().decode("utf-8", errors="replace"))
-            yield pd.DataFrame({"path": batch["path"], "text": pd.Series(texts, dtype="object")})
+            yield pd.DataFrame({"path": batch["path"], "text": pd.Series(texts, dtype="object"),
+                                "status": pd.Series(["ok" if _is_object(t) else "corrupt" for t in texts], dtype="object")})
     return run
 
 
@@ -114,7 +124,7 @@ def read_document_files(spark: SparkSession, folder: str, partitions: int | None
     date folder names are listed on the driver; files are listed and read inside
     tasks (Spark's own file sources skip empty files, which must count here).
     ``status`` is ``ok`` when the whole file parses as one JSON object, else
-    ``corrupt`` (empty, truncated, plain text, or a JSON value that is not an object).
+    ``corrupt`` (empty, truncated, plain text, text after the object, or another JSON value).
     """
     base = folder.rstrip("/")
     jvm = spark.sparkContext._jvm
@@ -128,12 +138,10 @@ def read_document_files(spark: SparkSession, folder: str, partitions: int | None
     uri = qualified(spark, base)
     files = listing.mapInPandas(_list_folder(uri), "path string, size long")
     files = files.repartition(partitions or spark.sparkContext.defaultParallelism, "path")
-    texts = files.mapInPandas(_read_files(uri), "path string, text string")
+    texts = files.mapInPandas(_read_files(uri), "path string, text string, status string")
     date = F.regexp_extract("path", r"^ingestion_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    parsed = F.try_parse_json(F.col("text"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     return texts.select("path", F.when(date != "", date).cast("date").alias("ingestion_date"), "text",
-                        F.when(is_object, F.lit("ok")).otherwise(F.lit("corrupt")).alias("status"))
+                        "status")
 
 
 def parse_documents(files: DataFrame, body: T.StructType) -> DataFrame:

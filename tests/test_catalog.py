@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import catalog, profiles
+from reelhouse.plans import analytics, catalog, profiles
 from reelhouse.plans.warehouse import Warehouse
 
 
@@ -78,7 +78,7 @@ def test_studio_search_and_filmography(wh):
 
 
 def test_export_rules(wh):
-    row = catalog.catalog_export(wh, "https://img.example/base/", "w500", "https://titles.example/").where(
+    row = catalog.catalog_export(wh, "https://img.example/base", "w500", "https://titles.example/").where(
         F.col("poster_url") != "").first()
     assert row["poster_url"].startswith("https://img.example/base/w500/")
     assert catalog.catalog_export(wh).where((F.col("runtime") == 0) | (F.col("budget") == 0)).count() == 0
@@ -94,3 +94,14 @@ def test_movie_profile_counts(wh):
         assert got["cast_count"] == sum(1 for c in rows if c["department"] == "Acting")
         assert got["crew_person_count"] == len({c["person_id"] for c in rows if c["department"] != "Acting"})
         assert got["genres"] == sorted(got["genres"])
+
+
+def test_approximate_reach_is_close_and_exact_for_small_counts(wh):
+    exact = {r["department"]: r for r in wh.fact_credit.groupBy("department").agg(
+        F.countDistinct("person_id").alias("people"), F.countDistinct("movie_id").alias("films")).collect()}
+    rows = analytics.approx_department_reach(wh, exact_below=100).collect()
+    assert len(rows) == len(exact)
+    for row in rows:
+        for found, true in ((row["people_approx"], exact[row["department"]]["people"]),
+                            (row["films_approx"], exact[row["department"]]["films"])):
+            assert found == true if true < 100 else abs(found - true) <= 0.05 * true

@@ -28,8 +28,9 @@ def test_corrupt_files_are_set_aside(spark, sf0001, tmp_dir):
     json_files.land_documents(docs, tmp_dir, schemas.DETAIL_JSON).count()
     folder = os.path.join(tmp_dir, "bronze/movie_details")
     dates = sorted(os.listdir(folder))
-    # made-up damaged files for the test: truncated, empty, plain text, a JSON array
-    damaged = {"cut.json": '{"id": 5, "title": "Trunc', "empty.json": "", "text.json": "hello", "arr.json": "[1]"}
+    # made-up damaged files for the test: truncated, empty, plain text, a JSON array, more after the object
+    damaged = {"cut.json": '{"id": 5, "title": "Trunc', "empty.json": "", "text.json": "hello", "arr.json": "[1]",
+               "tail.json": '{"id": 6} xyz', "two.json": '{"id": 7}{"id": 8}'}
     for name, text in damaged.items():
         with open(os.path.join(folder, dates[0], name), "w", encoding="utf-8") as handle:
             handle.write(text)

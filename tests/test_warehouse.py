@@ -142,3 +142,31 @@ def test_warehouse_tables_from_folder(spark, sf0001):
     tables = wh.tables()
     assert tables["dim_movie"].where(F.col("slug").isNull()).count() == 0
     assert tables["fact_movie_metrics"].count() > 0
+
+
+def test_join_of_a_person_with_most_credits_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        ids = spark.range(1, 9_001).withColumnRenamed("id", "movie_id")
+        movies = movies_df(spark, [movie(1)]).drop("movie_id").crossJoin(ids)
+        people = people_df(spark, [(p, "P", 1.0, D1) for p in range(10, 30)])
+        credits = movies.select("movie_id", F.when(F.col("movie_id") % 9 > 0, 10).otherwise(11 + F.col("movie_id") % 19)
+                                .alias("person_id"), F.lit("crew").alias("credit_type"), F.lit("Crew").alias("department"),
+                                F.sha2(F.col("movie_id").cast("string"), 256).alias("role"),
+                                F.lit(None).cast("int").alias("ordering"), "ingestion_date")
+        rows = W.fact_credit(credits, movies, people).rows
+        assert len(rows.collect()) == 9_000
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
