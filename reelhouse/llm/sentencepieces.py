@@ -2,8 +2,8 @@
 
 Symbols start as single characters.  An agenda holds adjacent pairs whose union is a piece,
 best score first and leftmost among equals; the top pair merges until the agenda is empty.
-Characters without a piece become byte pieces.  Every batch can be checked against the
-sentencepiece library.
+Short words keep their agendas side by side in arrays, long ones a heap each.  Characters
+without a piece become byte pieces.  Every batch is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
-from string import printable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,29 +23,21 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 CACHED_WORDS = 200_000
 ROWS_AT_ONCE = 256
+SHORT = 64
+NO_PAIR = 1 << 30
 _PROBES = ("a  b", " a ", "ÀﬁＡé", "a\tb\nc", "　 x", "A­​B")
 
 
-def _parts_pattern(pieces: Iterable[str]) -> re.Pattern:
-    """Cuts a marked word where no piece can cross: between letters and the signs that no piece joins with them."""
-    joined = {pair for piece in pieces for pair in pairwise(piece.lstrip(SPACE))}
-    signs, before = {c for c in printable if not c.isalnum()}, None
-    while signs != before:
-        before = signs
-        signs = signs - {c for pair in joined if len(signs.intersection(pair)) == 1 for c in pair}
-    apart = "".join(map(re.escape, sorted(signs)))
-    return re.compile(f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}*[{apart}]+|{SPACE}+" if apart else "(?s:.+)")
-
-
 class MergeVocabulary:
-    """Pieces and costs (negative scores) of a merge-type model with byte fallback, and the texts it has met."""
+    """Pieces of a merge-type model with byte fallback, their places in the order of scores, and the texts it has met."""
 
     def __init__(self, model: bytes):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = library.get_piece_size()
         pieces = [library.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (library.is_byte(i) or library.is_control(i) or library.is_unknown(i))]
-        self.costs = {pieces[i]: -library.get_score(i) for i in plain}
+        places = {score: place for place, score in enumerate(sorted({library.get_score(i) for i in plain}, reverse=True))}
+        self.places = {pieces[i]: places[library.get_score(i)] for i in plain}
         self.ids = {pieces[i]: i for i in plain}
         self.bytes = {int(pieces[i][3:-1], 16): i for i in range(size) if library.is_byte(i)}
         self.texts = {i: pieces[i].replace(SPACE, " ").encode() for i in plain} | {
@@ -58,71 +49,114 @@ class MergeVocabulary:
         # Words can be encoded alone if no piece goes on after a letter with a space mark.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
-        self.parts = _parts_pattern(self.ids) if apart else self.words
         self.known: dict[str, tuple[int, ...]] = {}
-        self.unchecked: dict[str, tuple[int, ...]] = {}
+        self.letters = np.full(0x110000, -1, dtype=np.int64)
+        for piece in self.ids:
+            if len(piece) == 1:
+                self.letters[ord(piece)] = self.ids[piece]
+        joins = sorted((self.ids[p[:k]] << 32 | self.ids[p[k:]], self.places[p], self.ids[p]) for p in self.ids
+                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
+        self.pairs, self.pair_places, self.pair_ids = np.array([*joins, (1 << 62, NO_PAIR, -1)], dtype=np.int64).T.copy()
 
     def merge(self, text: str) -> tuple[int, ...]:
         """Piece ids of one run of marked text."""
         symbols: list[str] = list(text)
         size = len(symbols)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        cost = self.costs.get
-        pairs = list(map(str.__add__, symbols, symbols[1:]))
-        agenda = [(c, i, pair) for i, (c, pair) in enumerate(zip(map(cost, pairs), pairs, strict=True)) if c is not None]
-        heapify(agenda)
-        symbols.append("")  # the end joins with nothing
+        place = self.places.get
+        # an entry is the place of the pair's score, then the position of its left symbol
+        agenda = [p << 32 | i for i, p in enumerate(map(place, map(str.__add__, symbols, symbols[1:]))) if p is not None]
+        if agenda:
+            heapify(agenda)
+            after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+            symbols.append("")  # the end joins with nothing
         while agenda:
-            _, i, pair = heappop(agenda)
-            j = after[i]
-            if not symbols[i] or not symbols[j] or symbols[i] + symbols[j] != pair:
+            entry = heappop(agenda)
+            i = entry & 0xFFFFFFFF
+            left, j = symbols[i], after[i]
+            right = symbols[j]
+            if not left or not right or place(pair := left + right) != entry >> 32:
                 continue  # a neighbour has merged since
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
             if k < size:
                 before[k] = i
-                new = pair + symbols[k]
-                if (c := cost(new)) is not None:
-                    heappush(agenda, (c, i, new))
+                if (p := place(pair + symbols[k])) is not None:
+                    heappush(agenda, p << 32 | i)
             h = before[i]
-            if h >= 0:
-                new = symbols[h] + pair
-                if (c := cost(new)) is not None:
-                    heappush(agenda, (c, h, new))
+            if h >= 0 and (p := place(symbols[h] + pair)) is not None:
+                heappush(agenda, p << 32 | h)
         ids: list[int] = []
         for symbol in filter(None, symbols):
             known = self.ids.get(symbol)
-            ids.extend([known] if known is not None else [self.bytes[b] for b in symbol.encode()])
-        return tuple(ids)
-
-    def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        ids: list[int] = []
-        known = self.known
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(word)
-            if found is None:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                found = known[word] = self.unchecked[word] = self._new_word(word)
-            ids += found
-        return ids
-
-    def _new_word(self, word: str) -> tuple[int, ...]:
-        parts = self.parts.findall(word)
-        if len(parts) == 1:
-            return self.merge(word)
-        ids: list[int] = []
-        for part in parts:
-            if part not in self.known:
-                self.known[part] = self.merge(part)
-            ids += self.known[part]
+            if known is not None:
+                ids.append(known)
+            else:
+                ids += [self.bytes[b] for b in symbol.encode()]
         return tuple(ids)
 
-    def check(self) -> None:
-        """Compare all words merged since the last check with the library's pieces."""
-        merged, self.unchecked = self.unchecked, {}
+    def _place(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, id) of the piece that each two neighbours make; NO_PAIR if they make none."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_places[at], NO_PAIR), self.pair_ids[at]
+
+    def merge_together(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+        """``merge`` for many short words at once: each round merges the top pair of every word's agenda.
+
+        Long words, where that would take many rounds, and words with characters that are no piece go alone.
+        """
+        letters = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        odd = sizes > SHORT
+        word = np.repeat(np.arange(len(words)), sizes)
+        odd[word[letters < 0]] = True
+        merged = {words[i]: self.merge(words[i]) for i in np.flatnonzero(odd).tolist()}
+        symbol, word = letters[~odd[word]], word[~odd[word]]
+        place, joined = np.full(len(word), NO_PAIR), np.full(len(word), -1)
+        here = np.flatnonzero(word[1:] == word[:-1])
+        place[here], joined[here] = self._place(symbol[here], symbol[here + 1])
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            top = np.minimum.reduceat(place << 32 | np.arange(len(word)), starts)
+            going = top < NO_PAIR << 32
+            stays = np.repeat(going, np.diff(starts, append=len(word)))
+            done.append((word[~stays], symbol[~stays]))
+            at = top[going] & 0xFFFFFFFF
+            symbol[at] = joined[at]
+            place[at] = place[at + 1]
+            stays[at + 1] = False
+            now = np.cumsum(stays)[at] - 1
+            word, symbol, place, joined = word[stays], symbol[stays], place[stays], joined[stays]
+            near = np.concatenate((now, now[now > 0] - 1))
+            near = near[near + 1 < len(word)]
+            place[now] = NO_PAIR
+            near = near[word[near] == word[near + 1]]
+            place[near], joined[near] = self._place(symbol[near], symbol[near + 1])
+        if done:
+            word, symbol = (np.concatenate(column) for column in zip(*done, strict=True))
+            order = np.argsort(word, kind="stable")
+            ids, word = symbol[order].tolist(), word[order]
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            for i, a, b in zip(word[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True):
+                merged[words[i]] = tuple(ids[a:b])
+        return merged
+
+    def encode(self, texts: Iterable[str]) -> list[list[int]]:
+        """Piece ids of each text.  The library encodes the new words too; a difference is an error."""
+        parts = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        met = set().union(*parts)
+        new = [word for word in met if word not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(met)
+        merged = self.merge_together(new)
+        self.check(merged)
+        self.known |= merged
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+
+    def check(self, merged: dict[str, tuple[int, ...]]) -> None:
+        """Compare merged words with the library's pieces."""
         texts = [w[1:].replace(SPACE, " ") for w in merged]
         for (word, own), ids in zip(merged.items(), self.library.encode(texts, num_threads=1), strict=True):
             if word != SPACE and own != tuple(ids):
@@ -150,8 +184,7 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
         vocabulary = merge_vocabulary(model)
         for texts in batches:
             for first in range(0, len(texts), ROWS_AT_ONCE):
-                ids = [vocabulary.encode(t or "") for t in texts[first:first + ROWS_AT_ONCE]]
-                vocabulary.check()
+                ids = vocabulary.encode(t or "" for t in texts[first:first + ROWS_AT_ONCE])
                 yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids],
                                     "decoded": [vocabulary.decode(i) for i in ids]})
 

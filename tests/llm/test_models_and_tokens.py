@@ -76,8 +76,8 @@ def test_token_counts_and_pieces_equal_the_libraries(documents):
     whole, library = tokenizers.Tokenizer.from_str(vocabulary), sentencepiece.SentencePieceProcessor(model_proto=model)
     merges, pieces = ByteMerges(vocabulary), MergeVocabulary(model)
     assert [merges.count(t) for t in texts] == [len(whole.encode(t, add_special_tokens=False).ids) for t in texts]
-    assert [pieces.encode(t) for t in texts] == library.encode(texts)
-    assert [pieces.decode(pieces.encode(t)) for t in texts] == library.decode(library.encode(texts))
+    assert pieces.encode(texts) == library.encode(texts)
+    assert [pieces.decode(ids) for ids in pieces.encode(texts)] == library.decode(library.encode(texts))
     table = documents([(1, None), (2, ""), (3, "The cat  sat.")])
     got = table.select("doc_id", token_count(F.col("text"), vocabulary), encode_and_decode(F.col("text"), model))
     rows = {r[0]: r[1:] for r in got.collect()}
