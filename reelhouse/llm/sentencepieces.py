@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 256
 SHORT = 64
 NO_PAIR = 1 << 30
@@ -50,7 +50,7 @@ class MergeVocabulary:
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
         self.known: dict[str, tuple[int, ...]] = {}
-        self.letters = np.full(0x110000, -1, dtype=np.int64)
+        self.letters = -1 - np.arange(0x110000)  # a character without a piece stays below zero
         for piece in self.ids:
             if len(piece) == 1:
                 self.letters[ord(piece)] = self.ids[piece]
@@ -103,15 +103,14 @@ class MergeVocabulary:
     def merge_together(self, words: list[str]) -> dict[str, tuple[int, ...]]:
         """``merge`` for many short words at once: each round merges the top pair of every word's agenda.
 
-        Long words, where that would take many rounds, and words with characters that are no piece go alone.
+        Long words, where that would take many rounds, go alone.
         """
         letters = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        odd = sizes > SHORT
+        long = sizes > SHORT
         word = np.repeat(np.arange(len(words)), sizes)
-        odd[word[letters < 0]] = True
-        merged = {words[i]: self.merge(words[i]) for i in np.flatnonzero(odd).tolist()}
-        symbol, word = letters[~odd[word]], word[~odd[word]]
+        merged = {words[i]: self.merge(words[i]) for i in np.flatnonzero(long).tolist()}
+        symbol, word = letters[~long[word]], word[~long[word]]
         place, joined = np.full(len(word), NO_PAIR), np.full(len(word), -1)
         here = np.flatnonzero(word[1:] == word[:-1])
         place[here], joined[here] = self._place(symbol[here], symbol[here + 1])
@@ -136,10 +135,12 @@ class MergeVocabulary:
         if done:
             word, symbol = (np.concatenate(column) for column in zip(*done, strict=True))
             order = np.argsort(word, kind="stable")
+            spelt = set(word[symbol < 0].tolist())
             ids, word = symbol[order].tolist(), word[order]
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             for i, a, b in zip(word[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True):
-                merged[words[i]] = tuple(ids[a:b])
+                merged[words[i]] = tuple(ids[a:b]) if i not in spelt else tuple(chain.from_iterable(
+                    (s,) if s >= 0 else (self.bytes[b] for b in chr(-1 - s).encode()) for s in ids[a:b]))
         return merged
 
     def encode(self, texts: Iterable[str]) -> list[list[int]]:
