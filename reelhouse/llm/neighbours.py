@@ -2,8 +2,9 @@
 
 A new vector greedily searches the graph so far; the vectors it visits are pruned so that
 each kept neighbour is much closer to the new vector than to the neighbours kept before,
-which leaves long edges in diverse directions.  A query runs a beam search in every shard,
-and the shards' best are merged.
+which leaves long edges in diverse directions.  Equal vectors share one node, because edges
+between copies would crowd out all others.  A query runs a beam search in every shard, and
+the shards' best are merged.
 """
 
 from __future__ import annotations
@@ -24,8 +25,13 @@ SEARCH_BEAM = 160
 RELAX = 1.2
 
 
+def equal_rows(vectors: np.ndarray) -> np.ndarray:
+    """A number for each row, from 0 in order of first use; equal rows have the same."""
+    return pd.factorize(pd.Series([row.tobytes() for row in vectors + 0.0], dtype=object))[0]  # -0.0 becomes 0.0
+
+
 class Graph:
-    """Directed graph over unit vectors; closeness is the squared distance 2 - 2 * cosine."""
+    """Directed graph over distinct unit vectors; closeness is the squared distance 2 - 2 * cosine."""
 
     def __init__(self, vectors: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM):
         self.vectors = np.ascontiguousarray(vectors, dtype=np.float32)
@@ -105,23 +111,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
 
     def search(key: tuple, left: Iterator[pd.DataFrame] | pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "found", "score"]
-        left = left.drop_duplicates("id")
+        left = left.drop_duplicates("id").sort_values("id")
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "found": [], "score": []}).astype({"query_id": int, "found": int})
         ids = left["id"].to_numpy()
         exact = np.stack(left["vector"]).astype(np.float64)
+        same = equal_rows(exact)
+        wanted = pd.Series(same).groupby(same).cumcount().to_numpy() <= k  # k of each and the query's own
+        ids, exact = ids[wanted], exact[wanted]
         lengths = np.linalg.norm(exact, axis=1)
-        graph = Graph(exact / lengths[:, None])
+        unit = (exact / lengths[:, None]).astype(np.float32)
+        node_of = equal_rows(unit)
+        graph = Graph(unit[np.unique(node_of, return_index=True)[1]])
         out = []
         for query_id, vector in zip(right["id"], right["vector"], strict=True):
             vector = np.asarray(vector, dtype=np.float64)
             length = np.linalg.norm(vector)
             nodes, far = graph.search((vector / length).astype(np.float32), max(SEARCH_BEAM, 2 * k))
             nodes = nodes[np.argsort(far, kind="stable")[:4 * k + 1]]
-            nodes = nodes[ids[nodes] != query_id]
-            score = exact[nodes] @ vector / (lengths[nodes] * length)
-            for i in np.lexsort((ids[nodes], -score))[:k]:
-                out.append((query_id, ids[nodes[i]], score[i]))
+            near = np.flatnonzero(np.isin(node_of, nodes) & (ids != query_id))
+            score = (exact[near] * vector).sum(axis=1) / (lengths[near] * length)  # the same for copies in any shard
+            for i in np.lexsort((ids[near], -score))[:k]:
+                out.append((query_id, ids[near[i]], score[i]))
         return pd.DataFrame(out, columns=columns)
 
     found = (stored.groupBy("shard").cogroup(sent.dropDuplicates(["id", "shard"]).groupBy("shard"))

@@ -100,6 +100,22 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_among_many_copies_of_one_vector(spark):
+    source = np.random.default_rng(8)
+    vectors = source.normal(size=(1800, 64)) + 0.3
+    vectors[::3] = vectors[1::3].mean(axis=0) + 0.2 * source.normal(size=64)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0 or vec_id < 3"), shard_rows=900).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = np.round(unit @ unit.T, 12) - 9 * np.eye(1800)
+    asked = sorted({*range(0, 1800, 20), 1, 2})
+    best = {(i, int(j)) for i in asked for j in np.argsort(-near[i], kind="stable")[:5]}
+    got = {(r["query_id"], r["vec_id"]) for r in found}
+    assert len(found) == 5 * len(asked) and len(best & got) >= 0.9 * len(best)
+    copies = [i for i in asked if i % 3 == 0]
+    assert {p for p in best if p[0] in copies} == {p for p in got if p[0] in copies}
+
+
 def test_shards_are_balanced_and_move_few_rows(documents):
     table = documents([(i, f"t{i}") for i in range(2000)] + [(None, None), (7, "t7"), (7, "t7")])
     places = {}
