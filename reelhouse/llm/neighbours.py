@@ -15,10 +15,11 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 8_000
+QUERY_ROWS = 16_000
 DEGREE = 32
 BUILD_BEAM = 64
 SEARCH_BEAM = 160
@@ -91,8 +92,27 @@ class Graph:
         return np.concatenate(nodes), np.concatenate(distances)
 
 
+def dealt(rows: DataFrame, asked: DataFrame, shard_rows: int, query_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``shard`` and ``block``, such that every shard meets every block of queries once.
+
+    A pair of shard and block has about ``shard_rows`` vectors and ``query_rows`` queries, however
+    large the tables are.
+    """
+    shards, blocks = (max(1, math.ceil(df.count() / size)) for df, size in ((rows, shard_rows), (asked, query_rows)))
+
+    def part(n: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    return (rows.withColumn("shard", part(shards)).withColumn("block", every(blocks)),
+            asked.withColumn("block", part(blocks)).withColumn("shard", every(shards)))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id",
-                       vector_col: str = "embedding", shard_rows: int = SHARD_ROWS) -> DataFrame:
+                       vector_col: str = "embedding", shard_rows: int = SHARD_ROWS,
+                       query_rows: int = QUERY_ROWS) -> DataFrame:
     """(query_id, rank, id_col, score): the ``k`` vectors found nearest to each query, best first.
 
     ``score`` is the cosine in double precision on the given vectors; ties go to the smaller
@@ -105,9 +125,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
               & F.exists(vector_col, lambda x: x != 0))
     rows, asked = (df.where(usable).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
                    for df in (vectors, queries))
-    shards = max(1, math.ceil(rows.count() / shard_rows))
-    stored = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-    sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    stored, sent = dealt(rows, asked, shard_rows, query_rows)
 
     def search(key: tuple, left: Iterator[pd.DataFrame] | pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         columns = ["query_id", "found", "score"]
@@ -135,7 +153,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
                 out.append((query_id, ids[near[i]], score[i]))
         return pd.DataFrame(out, columns=columns)
 
-    found = (stored.groupBy("shard").cogroup(sent.dropDuplicates(["id", "shard"]).groupBy("shard"))
+    found = (stored.groupBy("shard", "block")
+             .cogroup(sent.dropDuplicates(["id", "shard", "block"]).groupBy("shard", "block"))
              .applyInPandas(search, "query_id long, found long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "found")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -12,7 +12,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from reelhouse.llm.language_id import language_of, learn_languages
-from reelhouse.llm.neighbours import nearest_neighbours
+from reelhouse.llm.neighbours import dealt, nearest_neighbours
 from reelhouse.llm.quality import quality_scores
 from reelhouse.llm.sentencepieces import MergeVocabulary, encode_and_decode
 from reelhouse.llm.sharding import assign_shards
@@ -116,6 +116,18 @@ def test_neighbours_among_many_copies_of_one_vector(spark):
     assert {p for p in best if p[0] in copies} == {p for p in got if p[0] in copies}
 
 
+def test_neighbour_queries_are_searched_in_bounded_blocks(spark):
+    source = np.random.default_rng(9)
+    table = spark.createDataFrame([(i, source.normal(size=8).tolist()) for i in range(600)], "id long, embedding array<double>")
+    stored, sent = dealt(table, table, shard_rows=200, query_rows=100)
+    for rows, most in ((stored, 300), (sent, 150)):
+        sizes = [r["count"] for r in rows.groupBy("shard", "block").count().collect()]
+        assert len(sizes) == 3 * 6 and max(sizes) <= most
+    whole, parts = (nearest_neighbours(table, table, 3, "id", shard_rows=200, query_rows=n).orderBy("query_id", "rank").collect()
+                    for n in (600, 100))
+    assert len(whole) == 1800 and whole == parts
+
+
 def test_shards_are_balanced_and_move_few_rows(documents):
     table = documents([(i, f"t{i}") for i in range(2000)] + [(None, None), (7, "t7"), (7, "t7")])
     places = {}
