@@ -92,14 +92,14 @@ class Benchmark:
         entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, diagonal = self.item[entry], np.repeat(at, times) - self.offset[entry]
         step = self.edits[item] + 1
-        for shift in (0, 1):  # bands of two steps, one step apart
-            band = diagonal // step - shift
-            pairs, hits = np.unique(np.column_stack([item, band]), axis=0, return_counts=True)
-            for i, low in pairs[hits >= self.least[pairs[:, 0]]]:
-                width = int(self.edits[i]) + 1
-                edits = banded_distance(self.texts[i], data, int(low) * width, 2 * width)
-                if edits <= self.edits[i]:
-                    found[self.ids[i]] = min(edits, found.get(self.ids[i], edits))
+        band = diagonal // step  # bands of two steps, one step apart: each q-gram counts in two of them
+        pairs, hits = np.unique(np.column_stack([np.tile(item, 2), np.concatenate([band, band - 1])]), axis=0,
+                                return_counts=True)
+        for i, low in pairs[hits >= self.least[pairs[:, 0]]]:
+            width = int(self.edits[i]) + 1
+            edits = banded_distance(self.texts[i], data, int(low) * width, 2 * width)
+            if edits <= self.edits[i]:
+                found[self.ids[i]] = min(edits, found.get(self.ids[i], edits))
         return found
 
 

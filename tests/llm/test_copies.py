@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.llm.decontaminate import contained_items
+from reelhouse.llm.decontaminate import Benchmark, contained_items, letters
 from reelhouse.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from reelhouse.llm.substring_dedup import remove_repeats
 
@@ -88,3 +88,10 @@ def test_benchmark_items_are_found_with_edits_and_across_blocks(spark, documents
         found = documents(rows).select("doc_id", items_in.alias("found"))
         got = {r["doc_id"]: [tuple(f) for f in r["found"]] for r in found.collect()}
         assert got == {1: [(0, 0)], 2: [(2, 1)], 3: [], 4: [], 5: [], 6: [], 7: [(1, 0), (3, 0)], 8: [(92, 0)]}
+
+
+def test_benchmark_items_with_inserted_letters_are_found_at_every_offset(prose):
+    item = letters(prose(30))[:66].decode()
+    changed = item[:19] + "z" + item[20:38] + "z" + item[38:]  # made-up damage: a letter replaced, one inserted
+    benchmark = Benchmark([7], [item.encode()])
+    assert [benchmark.find("q" * start + changed + "q" * 9) for start in range(12)] == [{7: 2}] * 12
