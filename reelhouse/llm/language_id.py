@@ -2,7 +2,8 @@
 
 Each language has a zstandard dictionary of raw text.  A text is compressed with every
 dictionary and belongs to the language that makes it smallest; when the runner-up comes
-too close, the text is rejected.
+too close, the text is rejected.  Every block of a text starts from the dictionary anew, so the
+languages stay as far apart in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.compression import DICTIONARY_BYTES, compressor, excerpt, samples
 
 UNKNOWN = "und"
+BLOCK_BYTES = 2048
 _LETTERS = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
 
@@ -55,7 +57,8 @@ def language_of(text: Column, languages: dict[str, bytes], min_margin: float = 0
             words = distinct_words(value or "")
             if not models or not words or (words.isascii() is False and not any(map(str.isalpha, value))):
                 return UNKNOWN, 0.0, False
-            sizes = {lang: len(model.compress(words)) for lang, model in models.items()}
+            blocks = [words[i:i + BLOCK_BYTES] for i in range(0, len(words), BLOCK_BYTES)]
+            sizes = {lang: sum(len(model.compress(block)) for block in blocks) for lang, model in models.items()}
             best = min(sizes, key=sizes.get)
             others = [size for lang, size in sizes.items() if lang != best]
             share = 1 / (1 + sum(0.5 ** min(size - sizes[best], 99) for size in others))

@@ -40,6 +40,19 @@ def test_languages_of_unseen_texts(documents):
     assert sum(right) >= 0.95 * len(right) and all(0 <= r["f"]["score"] <= 1 for r in found)
 
 
+def test_language_of_a_very_long_text_is_accepted(documents):
+    source = random.Random(7)
+    stems = {lang: _text(source, letters, 400).split() for lang, letters in ALPHABETS.items()}
+
+    def text(lang, words):
+        return " ".join("".join(source.choices(stems[lang], k=3)) for _ in range(words))
+
+    models = learn_languages(documents([(i, text(lang, 60), lang) for i, lang in enumerate([*ALPHABETS] * 60)]))
+    rows = documents([(i, text(lang, 100_000), lang) for i, lang in enumerate(ALPHABETS)])
+    found = rows.select("lang", language_of(F.col("text"), models).alias("f")).collect()
+    assert [(r["f"]["lang"], r["f"]["accepted"]) for r in found] == [(lang, True) for lang in ALPHABETS]
+
+
 def test_quality_and_toxicity_separate_labelled_texts(spark, documents):
     source = random.Random(4)
     rows, labels = [], []
