@@ -2,7 +2,8 @@
 
 The lexicon is a trie of terms that mark toxic labelled documents.  A word is matched by
 walking the trie together with the states of a Levenshtein automaton, so all terms within
-one edit are found in one walk.  Words around a match tell quotation from abuse: a term
+one edit are found in one walk.  Words that harmless documents use are no misspelt terms, and
+a misspelt term weighs as much as the term itself.  Words around a match tell quotation from abuse: a term
 inside quotation marks counts as a separate, usually weaker, feature.
 """
 
@@ -27,10 +28,14 @@ CACHED_WORDS = 400_000
 
 
 class Lexicon:
-    """Terms in a trie.  ``term$`` is a whole word; a term without ``$`` starts words of any ending."""
+    """Terms in a trie.  ``term$`` is a whole word; a term without ``$`` starts words of any ending.
 
-    def __init__(self, terms: Collection[str], near_from: int = 5):
+    ``ordinary`` words are never taken for a misspelt term.
+    """
+
+    def __init__(self, terms: Collection[str], near_from: int = 5, ordinary: Collection[str] = ()):
         self.root: dict = {}
+        self.ordinary = frozenset(ordinary)
         self.near_from = near_from
         for term in terms:
             node = self.root
@@ -53,7 +58,7 @@ class Lexicon:
         else:
             if END in node:
                 return EXACT
-        return NEAR if len(word) in self.near_sizes and self._one_edit(word) else 0
+        return NEAR if len(word) in self.near_sizes and word not in self.ordinary and self._one_edit(word) else 0
 
     def _one_edit(self, word: str) -> bool:
         """Follow the automaton's states: (letters read, trie node) before the edit, then exactly."""
@@ -94,17 +99,21 @@ class Lexicon:
 
 
 @lru_cache(maxsize=1)
-def shared_lexicon(terms: tuple[str, ...]) -> Lexicon:
+def shared_lexicon(terms: tuple[str, ...], ordinary: tuple[str, ...]) -> Lexicon:
     """One lexicon for all tasks of a worker process, with the words they have met."""
-    return Lexicon(terms)
+    return Lexicon(terms, ordinary=ordinary)
 
 
 def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, most_terms: int = 5_000,
-                least_docs: int = 4, precision: float = 0.8) -> list[str]:
-    """Words and word beginnings that mark toxic documents; ``docs`` (id, text), ``labels`` (id, label).
+                least_docs: int = 4, precision: float = 0.8) -> tuple[list[str], list[str]]:
+    """(terms, ordinary) of ``docs`` (id, text) with ``labels`` (id, label).
+
+    The terms are words and word beginnings that mark toxic documents; ordinary words are one
+    edit away from a term but don't mark them.
 
     It learns from at most ``most_docs`` labelled documents, half of them toxic if there are
-    as many, and keeps at most ``most_terms`` terms, the most frequent first.
+    as many, and keeps at most ``most_terms`` terms, the most frequent first.  A whole word
+    stays beside its own beginning, which is too short to be matched with a spelling error.
     """
     half = most_docs // 2
     chosen = [labels.where(F.col("label") == kind).orderBy(F.xxhash64("id"), "id").limit(half) for kind in (0, 1)]
@@ -112,20 +121,29 @@ def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, mos
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     starts = F.expr("""array_distinct(flatten(transform(filter(words, w -> length(w) >= 4), w ->
         array_append(transform(sequence(4, least(length(w), 8)), k -> left(w, k)), concat(w, '$')))))""")
-    counts = (taught.select("label", words.alias("words")).select("label", F.explode(starts).alias("term"))
-              .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("label").alias("all")))
+    counts = written(taught.select("label", words.alias("words")).select("label", F.explode(starts).alias("term"))
+                     .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("label").alias("all")), "terms")
     kept = (counts.where((F.col("toxic") >= least_docs) & (F.col("toxic") >= precision * F.col("all")))
             .orderBy(F.desc("toxic"), F.length("term"), "term").limit(most_terms))
     found = {row["term"] for row in kept.collect()}
-    return sorted(t for t in found if not any(t[:k] in found for k in range(4, len(t))))
+    terms = sorted(t for t in found if t.endswith(END) or not any(t[:k] in found for k in range(4, len(t))))
+
+    @F.pandas_udf("boolean")
+    def misspelt(batch: pd.Series) -> pd.Series:
+        look = shared_lexicon(tuple(terms), ()).look
+        return pd.Series([look(word) == NEAR for word in batch], dtype=bool)
+
+    harmless = counts.where(F.col("term").endswith(END) & (F.col("toxic") < precision * F.col("all")))
+    harmless = harmless.select(F.rtrim("term", F.lit(END)).alias("word")).where(misspelt("word"))
+    return terms, sorted(row["word"] for row in harmless.collect())
 
 
-def term_counts(text: Column, terms: list[str]) -> Column:
+def term_counts(text: Column, terms: list[str], ordinary: list[str]) -> Column:
     """struct(abuse, near, quoted): how often a whole text uses terms, misspelt terms, and either in quotation."""
 
     @F.pandas_udf("abuse int, near int, quoted int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        look = shared_lexicon(tuple(terms)).look
+        look = shared_lexicon(tuple(terms), tuple(ordinary)).look
 
         def one(value: str | None) -> tuple[int, int, int]:
             tokens = (value or "").lower().split()
@@ -166,11 +184,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .where("id is not null and label in (0, 1)"))
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    terms = learn_terms(source, marked)
-    counted = written(source.select("id", term_counts(F.col("text"), terms).alias("c")).select("id", "c.*"), "toxicity")
-    names = ["abuse", "near", "quoted"]
-    features = [F.log1p(F.least(F.col(n), F.lit(MOST_COUNTED))) for n in names]
+    counts = term_counts(F.col("text"), *learn_terms(source, marked))
+    counted = written(source.select("id", counts.alias("c")).select("id", "c.*"), "toxicity")
+    names = ["used", "quoted"]
+    features = [F.log1p(F.least(n, F.lit(MOST_COUNTED))) for n in (F.col("abuse") + F.col("near"), F.col("quoted"))]
     seen = (counted.join(marked, "id").select("label", *[f.alias(n) for f, n in zip(features, names, strict=True)])
             .groupBy("label", *names).count().orderBy("label", *names).toPandas().astype(float))
     weights = fit_logistic(seen[names].to_numpy(), seen["label"].to_numpy(), seen["count"].to_numpy())
-    return counted.select(F.col("id").alias(id_col), probability(features, weights).alias("score"), *names)
+    return counted.select(F.col("id").alias(id_col), probability(features, weights).alias("score"),
+                          "abuse", "near", "quoted")

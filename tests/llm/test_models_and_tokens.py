@@ -80,6 +80,23 @@ def test_lexicon_finds_one_edit_and_quotation():
     assert _quoted('they wrote "you nitwit" again'.split(), 3) and not _quoted('"fine" you nitwit'.split(), 2)
 
 
+def test_misspelt_learned_terms_count_as_toxic(spark, documents):
+    source = random.Random(12)
+    rows, labels = [], []
+    for i in range(240):  # labels and misspelt insults made up for the test
+        words = _text(source, "aeioulmnrst", 60).split()
+        if i % 2:
+            words[source.randrange(60)] = source.choice(["blockhead", "nitwit"])
+        else:
+            words[source.randrange(60)] = "nitwix"
+        rows.append((i, " ".join(words)))
+        labels.append((i, i % 2))
+    rows += [(500, f"{rows[0][1]} blokhead"), (501, f"{rows[2][1]} nxtwit"), (502, rows[4][1])]  # 502 has an ordinary word
+    scores = toxicity_scores(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    found = {r["doc_id"]: (r["near"], r["score"] > 0.5) for r in scores}
+    assert [found[i] for i in (500, 501, 502)] == [(1, True), (1, True), (0, False)]
+
+
 def test_token_counts_and_pieces_equal_the_libraries(documents):
     folder = Path(os.environ["TOKENIZER_DIR"])
     vocabulary, model = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
