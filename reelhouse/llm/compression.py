@@ -26,13 +26,14 @@ def excerpt(text: Column, chars: int) -> Column:
 
 
 def samples(rows: DataFrame, label: str, text: str, per_label: int) -> dict:
-    """{label: texts}: the ``per_label`` rows of each label with the smallest text hashes.
+    """{label: texts}: the ``per_label`` distinct texts of each label with the smallest hashes.
 
     Spark keeps only that many rows a label in every task before it shuffles them, so the
     driver receives at most ``per_label`` short texts for each label.
     """
     order = Window.partitionBy(label).orderBy(F.xxhash64(text), text)
-    taken = rows.where(F.col(label).isNotNull() & (F.length(text) > 0)).withColumn("_place", F.row_number().over(order))
+    distinct = rows.select(label, text).where(F.col(label).isNotNull() & (F.length(text) > 0)).distinct()
+    taken = distinct.withColumn("_place", F.row_number().over(order))
     found: dict = {}
     for row in taken.where(F.col("_place") <= per_label).orderBy(label, "_place").select(label, text).collect():
         found.setdefault(row[0], []).append(row[1])

@@ -11,6 +11,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from reelhouse.llm.compression import samples
 from reelhouse.llm.language_id import language_of, learn_languages
 from reelhouse.llm.neighbours import dealt, nearest_neighbours
 from reelhouse.llm.quality import quality_scores
@@ -40,6 +41,12 @@ def test_languages_of_unseen_texts(documents):
     assert sum(right) >= 0.95 * len(right) and all(0 <= r["f"]["score"] <= 1 for r in found)
 
 
+def test_samples_hold_each_text_once(documents):
+    rows = [(i, f"text {i % 10 if i < 500 else i}", "aa") for i in range(520)]
+    found = samples(documents(rows), "lang", "text", 25)
+    assert len(found["aa"]) == len(set(found["aa"])) == 25
+
+
 def test_language_of_a_very_long_text_is_accepted(documents):
     source = random.Random(7)
     stems = {lang: _text(source, letters, 400).split() for lang, letters in ALPHABETS.items()}
