@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from reelhouse.llm.decontaminate import Benchmark, contained_items, letters
 from reelhouse.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from reelhouse.llm.substring_dedup import remove_repeats
@@ -52,6 +53,13 @@ def test_near_duplicates_match_brute_force(documents, prose):
     assert found == _groups([r for r in rows + ODD if r[0] is not None], 4, 80)
 
 
+def test_repeated_rows_of_an_id_are_kept_once(spark, documents, prose):
+    a, b, c = prose(40), prose(40), prose(40)
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, c), (None, c), (3, None), (3, None)]
+    kept = drop_near_duplicates(spark, documents(rows), "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (3, None)], key=str)
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
