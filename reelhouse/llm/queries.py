@@ -13,11 +13,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.collocations import Collocations, collocations
 from reelhouse.llm.decontaminate import contained_items
 from reelhouse.llm.language_id import language_of, learn_languages
 from reelhouse.llm.near_dedup import NearDuplicates, near_duplicate_groups
 from reelhouse.llm.neighbours import nearest_neighbours
+from reelhouse.llm.ngram_join import NgramJoin, ngram_join
 from reelhouse.llm.quality import quality_scores
+from reelhouse.llm.resampling import Resampling, resample
 from reelhouse.llm.sentencepieces import encode_and_decode
 from reelhouse.llm.sharding import assign_shards
 from reelhouse.llm.substring_dedup import remove_repeats
@@ -118,3 +121,19 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = assign_shards(docs, F.col("doc_id"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations(_table(spark, folder, "documents"), Collocations(longest=3, least=10, covered=50, most=2000))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word runs: doc_id, n_shingles, component_id, n_links."""
+    return ngram_join(_table(spark, folder, "documents"), NgramJoin(words=3, percent=90))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the benchmark's vocabulary: doc_id, n_features, weight, score, rank."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                    Resampling(longest_run=1, buckets=10_000, least_words=20, percent=10, seed="2024"))
