@@ -246,8 +246,9 @@ def ngram_join(docs: DataFrame, rule: NgramJoin = NgramJoin(), id_col: str = "do
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
     cells = dealt.select("id", "copies", "grams", "cluster", "block", F.least("block", "other").alias("low"),
                          F.greatest("block", "other").alias("high"))
-    found = written(cells.groupBy("cluster", "low", "high").applyInArrow(_cell(rule), "id long, root long, links long"),
-                    "links")
+    # the cells of a large cluster go to different tasks
+    cells = cells.repartition("cluster", "low", "high").groupBy("cluster", "low", "high")
+    found = written(cells.applyInArrow(_cell(rule), "id long, root long, links long"), "links")
     # a copy is linked with its own class, and one id may have several sets
     same = full.join(classes.select("set_a", "set_b", F.col("id").alias("first"), "copies"), ["set_a", "set_b"])
     edges = found.select("id", "root").union(same.where("id != first").select("id", "first")).distinct()
