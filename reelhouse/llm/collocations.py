@@ -19,12 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import mix, split_words, text_buffer, text_slices
+from reelhouse.llm.words import Words, mix, split_words, text_buffer, text_slices
 from reelhouse.session import written
 
 UNKNOWN = "und"
 NO_ID = -(1 << 63)
-SLICE_BYTES = 8 << 20
 FILTER_BITS = 1 << 25
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 _CUTS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -48,13 +47,12 @@ class Collocations:
 
 
 class Runs(NamedTuple):
-    """Word runs of a batch: size, row, fingerprint, byte range."""
+    """Word runs of a batch: its words, and the size, first word and fingerprint of each run."""
 
+    words: Words
     size: np.ndarray
-    row: np.ndarray
+    first: np.ndarray
     print: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -97,8 +95,8 @@ def word_runs(batch: pa.RecordBatch, sizes: range, bits: int, known: np.ndarray
             shorter = maybe_in(known, prints(size - 1))
             keep &= shorter[:-1] & shorter[1:]
         at = np.flatnonzero(keep)
-        found.append((np.full(len(at), size), words.row[at], fingerprint[at], words.start[at], words.end[last[at]]))
-    return Runs(*map(np.concatenate, zip(*found, strict=True)))
+        found.append((np.full(len(at), size, np.uint8), at.astype(np.int32), fingerprint[at]))
+    return Runs(words, *map(np.concatenate, zip(*found, strict=True)))
 
 
 def maybe_in(known: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -129,14 +127,16 @@ def _frequent(docs: DataFrame, sizes: range, rule: Collocations, known: np.ndarr
     """(print, n, first, last): frequent fingerprints and the smallest and largest id that a task saw them in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", SLICE_BYTES):
+        for batch in text_slices(batches, "text"):
             runs = word_runs(batch, sizes, rule.print_bits, known)
             values, first, counts = np.unique(runs.print, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(counts), batch.column(0).take(pa.array(runs.row[first]))],
-                names=["print", "n", "id"])
+            ids = batch.column(0).take(pa.array(runs.words.row[runs.first[first]]))
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts), ids],
+                                             names=["print", "n", "id"])
 
-    return (docs.select("id", "seed", "text").mapInArrow(run, "print long, n long, id long").groupBy("print")
+    # counted in the tasks already: another aggregate before the shuffle would only fill the memory
+    counted = docs.select("id", "seed", "text").mapInArrow(run, "print long, n long, id long").repartition("print")
+    return (counted.groupBy("print")
             .agg(F.sum("n").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"))
             .where(F.col("n") >= rule.least))
 
@@ -153,21 +153,22 @@ def _spelled(docs: DataFrame, rule: Collocations, prints: np.ndarray | None = No
                 wanted = batch.column(4)
                 owner = np.repeat(np.arange(batch.num_rows), wanted.value_lengths().to_numpy())
                 asked = wanted.flatten().to_numpy().view(np.uint64)
-                at = np.flatnonzero(np.isin(mix(runs.print) + runs.row.astype(np.uint64),
+                row = runs.words.row[runs.first].astype(np.uint64)
+                at = np.flatnonzero(np.isin(mix(runs.print) + row,
                                             mix(asked) + owner.astype(np.uint64)))
             else:
                 at = np.flatnonzero(np.isin(runs.print, prints))
             counts: dict[tuple, int] = {}
+            langs = batch.column(3).to_pylist()
             for i in at:
-                size = int(runs.size[i])
-                phrase = b" ".join(data[runs.start[i]:runs.end[i]].replace(b"\t", b" ").split(b" ")) if size else b""
-                key = int(runs.print[i]), size, batch.column(3)[int(runs.row[i])].as_py(), phrase
+                size, first = int(runs.size[i]), int(runs.first[i])
+                words = [data[runs.words.start[k]:runs.words.end[k]] for k in range(first, first + size)]
+                key = int(runs.print[i]), size, langs[runs.words.row[first]], b" ".join(words)
                 counts[key] = counts.get(key, 0) + 1
             keys = list(zip(*counts, strict=True)) or [(), (), (), ()]
-            spelled = [b" ".join(filter(None, phrase.split(b" "))) for phrase in keys[3]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.array(keys[0], np.uint64).view(np.int64)), pa.array(keys[1], pa.int32()),
-                 pa.array(keys[2], pa.string()), pa.array(spelled, pa.binary()).cast(pa.string()),
+                 pa.array(keys[2], pa.string()), pa.array(keys[3], pa.binary()).cast(pa.string()),
                  pa.array(list(counts.values()), pa.int64())], names=["print", "size", "lang", "phrase", "n"])
 
     return docs.mapInArrow(run, "print long, size int, lang string, phrase string, n long")
