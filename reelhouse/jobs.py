@@ -12,11 +12,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import (analytics, catalog, fetch, gold, incremental, listings, network, profiles, quality,
-                             runs, silver)
+from reelhouse.plans import (analytics, backfill, catalog, fetch, gold, history, incremental, listings, network,
+                             profiles, quality, runs, silver)
+from reelhouse.plans import load_report as reports
 from reelhouse.plans.warehouse import SilverTables, Warehouse
 from reelhouse.session import fresh_work_dir
 from reelhouse.sources import json_files, schemas
+from reelhouse.sources.snapshots import SnapshotStore
 from reelhouse.sources.tables import CatalogTables, read_table
 
 
@@ -124,6 +126,17 @@ def fact_collaboration(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).fact_collaboration
 
 
+def film_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every film's periods of unchanged catalog data."""
+    return history.film_history(read_table(spark, root, "movies"))
+
+
+def load_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load all facts and bridges into ``out`` and account for every silver row."""
+    store = SnapshotStore(spark, out or fresh_work_dir(spark, "loads"))
+    return reports.load_report(SilverTables(CatalogTables(spark, root)), store)
+
+
 # ------------------------------------------------------------------ gold
 
 def gold_genre_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -150,6 +163,12 @@ def gold_collaboration_edges(spark: SparkSession, root: str) -> DataFrame:
     return _gold(spark, root).collaboration_edges
 
 
+def gold_backfill(spark: SparkSession, root: str, days: list[datetime.date] | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Write the gold datasets of every silver date (or of ``days``) to ``out`` and check what was written."""
+    return backfill.gold_backfill(CatalogTables(spark, root), out or fresh_work_dir(spark, "gold"), days)
+
+
 # ------------------------------------------------------------------ analytics
 
 def movies_by_decade(spark: SparkSession, root: str) -> DataFrame:
@@ -196,6 +215,14 @@ def signature_partnerships(spark: SparkSession, root: str) -> DataFrame:
     return analytics.signature_partnerships(_wh(spark, root))
 
 
+def language_reach(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.language_reach(_wh(spark, root))
+
+
+def country_output_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.country_output_by_decade(_wh(spark, root))
+
+
 # ------------------------------------------------------------------ catalog reads
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -272,6 +299,10 @@ def studio_profile(spark: SparkSession, root: str, as_of_year: int | None = None
     return profiles.studio_profile(_wh(spark, root), as_of_year)
 
 
+def collection_profile(spark: SparkSession, root: str, as_of_year: int | None = None) -> DataFrame:
+    return profiles.collection_profile(_wh(spark, root), as_of_year)
+
+
 def person_collaborators(spark: SparkSession, root: str) -> DataFrame:
     return profiles.person_collaborators(_wh(spark, root))
 
@@ -292,6 +323,11 @@ def discover_listing_ids(spark: SparkSession, root: str, start_year: int = 1970,
                                          pages_per_year)
 
 
+def fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Listed films to fetch again: their details or credits never landed since."""
+    return listings.fetch_backlog(*[read_table(spark, root, t) for t in ("listing_pages", "detail_docs", "credit_docs")])
+
+
 def corpus_selection(spark: SparkSession, root: str, start_year: int = 1970, end_year: int = 2026,
                      min_votes: int = 300, per_year: int = 20) -> DataFrame:
     films = gold.current_films(read_table(spark, root, "movies"), gold.FILM_MEASURES)

@@ -206,3 +206,29 @@ def approx_department_reach(wh: Warehouse, rsd: float = 0.01, exact_below: int =
     return joined.select(
         "department", "credits", people.cast("long").alias("people_approx"), films.cast("long").alias("films_approx"),
         F.round(F.col("credits") / films, 1).alias("credits_per_film"))
+
+
+def language_reach(wh: Warehouse) -> DataFrame:
+    """Films, studios and mean rating per spoken language; a film counts for each of its languages."""
+    spoken = wh.bridge_movie_language.select("movie_id", "language_code").distinct()
+    films = spoken.groupBy("language_code").agg(F.count(F.lit(1)).alias("film_count"))
+    # distinct pairs first, so that a language of half the catalog combines before its last shuffle
+    studios = (spoken.join(wh.bridge_movie_company.select("movie_id", "company_id"), "movie_id")
+               .select("language_code", "company_id").distinct()
+               .groupBy("language_code").agg(F.count(F.lit(1)).alias("studio_count")))
+    ratings = spoken.join(wh.ratings, "movie_id").groupBy("language_code").agg(_avg2("rating").alias("avg_rating"))
+    names = wh.dim_language.select("language_code", F.col("name").alias("language_name"), "english_name")
+    return (films.join(names, "language_code", "left").join(studios, "language_code", "left")
+            .join(ratings, "language_code", "left")
+            .select("language_code", "language_name", "english_name", "film_count",
+                    F.coalesce("studio_count", F.lit(0)).alias("studio_count"), "avg_rating"))
+
+
+def country_output_by_decade(wh: Warehouse) -> DataFrame:
+    """Films per production country and release decade; a film counts once in each of its countries."""
+    made_in = (wh.bridge_movie_country.where(F.col("relation") == "production").select("movie_id", "country_code")
+               .distinct())
+    films = _dated_films(wh).select("movie_id", decade_of(F.col("release_date")).alias("decade"))
+    counts = made_in.join(films, "movie_id").groupBy("country_code", "decade").agg(F.count(F.lit(1)).alias("movie_count"))
+    names = wh.dim_country.select("country_code", F.col("name").alias("country_name"))
+    return counts.join(names, "country_code", "left").select("country_code", "country_name", "decade", "movie_count")

@@ -7,6 +7,7 @@ round half-to-even to three places; gold sums count null as zero.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -57,64 +58,69 @@ def genre_names(genre_docs: DataFrame) -> DataFrame:
     return keep_greatest(entries, ["genre_id"], ["ingestion_date", "landed_path", "pos"], ["genre_name"])
 
 
-def genre_metrics(films: DataFrame, names: DataFrame) -> DataFrame:
-    per_genre = films.select("movie_id", "vote_average", "revenue", F.explode("genre_ids").alias("genre_id")).where(
+# The datasets below are built over all given films at once, or, with ``per=["ingestion_date"]``, for
+# each date from the rows of that date alone.
+
+def genre_metrics(films: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    per_genre = films.select(*per, "movie_id", "vote_average", "revenue", F.explode("genre_ids").alias("genre_id")).where(
         F.col("genre_id").isNotNull())
-    agg = per_genre.groupBy("genre_id").agg(
+    agg = per_genre.groupBy(*per, "genre_id").agg(
         F.count(F.lit(1)).alias("movie_count"), _avg3("vote_average").alias("avg_rating"),
         _sum0("revenue").alias("total_revenue"))
     # the genre list has a fixed size: a broadcast is safe
-    return agg.join(F.broadcast(names), "genre_id", "left").select(
-        "genre_id", "genre_name", "movie_count", "avg_rating", "total_revenue")
+    return agg.join(F.broadcast(names), [*per, "genre_id"], "left").select(
+        *per, "genre_id", "genre_name", "movie_count", "avg_rating", "total_revenue")
 
 
-def decade_stats(films: DataFrame) -> DataFrame:
+def decade_stats(films: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     dated = films.where(F.col("release_date").isNotNull()).withColumn("decade", decade_of(F.col("release_date")))
-    return dated.groupBy("decade").agg(
+    return dated.groupBy(*per, "decade").agg(
         F.count(F.lit(1)).alias("movie_count"), _avg3("vote_average").alias("avg_rating"),
         _sum0("revenue").alias("total_revenue"))
 
 
-def actor_filmography(films: DataFrame, credits: DataFrame, names: DataFrame) -> DataFrame:
+def actor_filmography(films: DataFrame, credits: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     cast = credits.where((F.col("credit_type") == "cast") & F.col("person_id").isNotNull())
-    rated = cast.select("movie_id", "person_id").join(films.select("movie_id", "vote_average"), "movie_id", "inner")
-    agg = rated.groupBy("person_id").agg(F.count(F.lit(1)).alias("film_count"),
+    rated = cast.select(*per, "movie_id", "person_id").join(films.select(*per, "movie_id", "vote_average"),
+                                                            [*per, "movie_id"], "left")
+    agg = rated.groupBy(*per, "person_id").agg(F.count(F.lit(1)).alias("film_count"),
                                          _avg3("vote_average").alias("avg_rating"))
-    return agg.join(names, "person_id", "left").select("person_id", "name", "film_count", "avg_rating")
+    return agg.join(names, [*per, "person_id"], "left").select(*per, "person_id", "name", "film_count", "avg_rating")
 
 
-def director_ratings(films: DataFrame, credits: DataFrame, names: DataFrame) -> DataFrame:
+def director_ratings(films: DataFrame, credits: DataFrame, names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     directing = credits.where((F.col("credit_type") == "crew") & (F.col("role") == "Director")
                               & F.col("person_id").isNotNull())
-    rated = directing.select("movie_id", "person_id").join(
-        films.select("movie_id", "vote_average", "revenue"), "movie_id", "inner")
-    agg = rated.groupBy("person_id").agg(F.count(F.lit(1)).alias("film_count"),
+    rated = directing.select(*per, "movie_id", "person_id").join(
+        films.select(*per, "movie_id", "vote_average", "revenue"), [*per, "movie_id"], "left")
+    agg = rated.groupBy(*per, "person_id").agg(F.count(F.lit(1)).alias("film_count"),
                                          _avg3("vote_average").alias("avg_rating"),
                                          _sum0("revenue").alias("total_revenue"))
-    return agg.join(names, "person_id", "left").select("person_id", "name", "film_count", "avg_rating",
-                                                       "total_revenue")
+    return agg.join(names, [*per, "person_id"], "left").select(*per, "person_id", "name", "film_count", "avg_rating",
+                                                               "total_revenue")
 
 
-def key_credits(credits: DataFrame) -> DataFrame:
+def key_credits(credits: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Distinct (film, person) pairs with top-ten billing or a key crew job."""
     from reelhouse.plans.warehouse import KEY_CREW_JOBS
     is_key = (((F.col("credit_type") == "cast") & F.col("ordering").isNotNull() & (F.col("ordering") < 10))
               | ((F.col("credit_type") == "crew") & F.col("role").isin(KEY_CREW_JOBS)))
-    return credits.where(is_key & F.col("person_id").isNotNull()).select("movie_id", "person_id").distinct()
+    return credits.where(is_key & F.col("person_id").isNotNull()).select(*per, "movie_id", "person_id").distinct()
 
 
-def collaboration_edges(pairs: DataFrame, films: DataFrame) -> DataFrame:
+def collaboration_edges(pairs: DataFrame, films: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Undirected weighted edges (a < b) between people sharing key credits on a film.
 
     Pairs are formed inside each film (an equi-join on the film with an ``a < b``
     residual), so the expansion is bounded by the largest film's key credits; the
     release year travels with one side and names are never joined here.
     """
-    dated = pairs.join(films.select("movie_id", F.year("release_date").alias("year")), "movie_id", "inner")
-    a = dated.select("movie_id", F.col("person_id").alias("person_a_id"), "year")
-    b = pairs.select("movie_id", F.col("person_id").alias("person_b_id"))
-    together = a.join(b, "movie_id").where(F.col("person_a_id") < F.col("person_b_id"))
-    return together.groupBy("person_a_id", "person_b_id").agg(
+    film = [*per, "movie_id"]
+    dated = pairs.join(films.select(*film, F.year("release_date").alias("year")), film, "left")
+    a = dated.select(*film, F.col("person_id").alias("person_a_id"), "year")
+    b = pairs.select(*film, F.col("person_id").alias("person_b_id"))
+    together = a.join(b, film).where(F.col("person_a_id") < F.col("person_b_id"))
+    return together.groupBy(*per, "person_a_id", "person_b_id").agg(
         F.count(F.lit(1)).alias("films_together"),
         F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"))
 

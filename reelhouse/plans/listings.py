@@ -56,6 +56,28 @@ def discover_listing_ids(pages: DataFrame, start_year: int = 1970, end_year: int
                         (F.col("pos") + 1).cast("int").alias("first_position"))
 
 
+def fetch_backlog(pages: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
+    """Listed films whose details or credits have not landed since a listing last named them.
+
+    A document counts for its ingestion date, whenever its file arrived.
+    """
+    listed = (pages.select("ingestion_date", F.explode("results.id").alias("movie_id"))
+              .where(F.col("movie_id").isNotNull())
+              .groupBy("movie_id").agg(F.max("ingestion_date").alias("last_listed")))
+
+    def landed(docs: DataFrame, name: str) -> DataFrame:
+        return (docs.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("movie_id"))
+                .agg(F.max("ingestion_date").alias(name)))
+
+    def missing(name: str) -> F.Column:
+        return F.coalesce(F.col(name) < F.col("last_listed"), F.lit(True))
+
+    both = (listed.join(landed(details, "_details"), "movie_id", "left")
+            .join(landed(credits, "_credits"), "movie_id", "left"))
+    return both.select("movie_id", "last_listed", missing("_details").alias("details_missing"),
+                       missing("_credits").alias("credits_missing")).where("details_missing or credits_missing")
+
+
 def corpus_selection(films: DataFrame, start_year: int = 1970, end_year: int = 2026, min_votes: int = 300,
                      per_year: int = 20) -> DataFrame:
     """Most-voted current films per release year (``films``: current silver versions)."""

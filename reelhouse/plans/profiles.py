@@ -161,6 +161,23 @@ def studio_profile(wh: Warehouse, as_of_year: int | None = None) -> DataFrame:
                          activity_label(F.col("_first"), F.col("_last"), year).alias("period"))
 
 
+def collection_profile(wh: Warehouse, as_of_year: int | None = None) -> DataFrame:
+    """Films, revenue, mean rating and active period of every collection, also of one without films."""
+    year = as_of_year if as_of_year is not None else current_year()
+    films = wh.dim_movie.where(F.col("collection_id").isNotNull()).select(
+        "collection_id", "movie_id", "revenue", F.year("release_date").alias("_year"))
+    stats = films.groupBy("collection_id").agg(
+        F.count(F.lit(1)).alias("film_count"), F.sum("revenue").alias("total_revenue"),
+        F.min("_year").alias("_first"), F.max("_year").alias("_last"))
+    ratings = films.select("collection_id", "movie_id").join(wh.ratings, "movie_id").groupBy("collection_id").agg(
+        F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+    joined = (wh.dim_collection.select("collection_id", "name").join(stats, "collection_id", "left")
+              .join(ratings, "collection_id", "left"))
+    return joined.select("collection_id", "name", F.coalesce("film_count", F.lit(0)).alias("film_count"),
+                         "total_revenue", "avg_rating",
+                         activity_label(F.col("_first"), F.col("_last"), year).alias("period"))
+
+
 def person_collaborators(wh: Warehouse, min_films: int = 2) -> DataFrame:
     """Each person's repeat collaborators from either end of an edge, strongest first."""
     edges = wh.fact_collaboration.where(F.col("films_together") >= min_films)

@@ -105,10 +105,14 @@ class SilverTables:
 
 @dataclass
 class LoadResult:
-    """Rows a loader keeps and the rows it quarantines (with ``rejection_reason``)."""
+    """Rows a loader keeps and the rows it quarantines (with ``rejection_reason``).
+
+    ``accepted`` has the rows of every date before they merge by key.
+    """
 
     rows: DataFrame
     rejects: DataFrame
+    accepted: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- dimensions
@@ -244,19 +248,10 @@ def assign_slugs(entities: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def fact_movie_metrics(movies: DataFrame, genres: DataFrame | None, movie_registry: DataFrame | None = None,
-                       genre_registry: DataFrame | None = None) -> LoadResult:
-    """Film measures at film-genre grain; failing films and unknown genres quarantined.
-
-    Registries (key, ``<key>_since``) default to the first eligible dates of the given
-    silver rows; an incremental load passes those of its stored dimensions.
-    """
+def check_films(movies: DataFrame, movie_registry: DataFrame) -> DataFrame:
+    """Each distinct film row with its ``rejection_reason``, null if it loads."""
     films = movies.select("movie_id", "release_date", "genre_ids", "vote_average", "vote_count", "revenue",
                           "budget", "popularity", "ingestion_date").distinct()
-    if movie_registry is None:
-        movie_registry = key_registry(eligible_movies(movies), "movie_id")
-    if genre_registry is None:
-        genre_registry = key_registry(eligible_genres(genres), "genre_id")
     checked = mark_known(films, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     reason = first_failure([
         ("unknown movie_id", ~F.col("_movie_known")),
@@ -264,7 +259,11 @@ def fact_movie_metrics(movies: DataFrame, genres: DataFrame | None, movie_regist
         ("unknown date_id", ~in_calendar(F.col("release_date"))),
         ("no genres", F.coalesce(F.size("genre_ids") <= 0, F.lit(True))),
     ])
-    checked = checked.withColumn("rejection_reason", reason).drop("_movie_known")
+    return checked.withColumn("rejection_reason", reason).drop("_movie_known")
+
+
+def merge_films(checked: DataFrame, genre_registry: DataFrame) -> LoadResult:
+    """Film measures at film-genre grain from checked films."""
     film_rejects = checked.where(F.col("rejection_reason").isNotNull())
     passing = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     per_genre = passing.withColumn("genre_id", F.explode(F.array_distinct("genre_ids")))
@@ -279,20 +278,26 @@ def fact_movie_metrics(movies: DataFrame, genres: DataFrame | None, movie_regist
     rows = keep_greatest(accepted, ["movie_id", "date_id", "genre_id"], ["ingestion_date"])
     rows = rows.select("movie_id", "date_id", "genre_id", "rating", "vote_count", "revenue", "budget",
                        "popularity", "ingestion_date")
-    rejects = film_rejects.unionByName(genre_rejects, allowMissingColumns=True)
-    return LoadResult(rows, rejects)
+    return LoadResult(rows, film_rejects.unionByName(genre_rejects, allowMissingColumns=True), accepted)
+
+
+def fact_movie_metrics(movies: DataFrame, genres: DataFrame | None, movie_registry: DataFrame | None = None,
+                       genre_registry: DataFrame | None = None) -> LoadResult:
+    """Film measures at film-genre grain; failing films and unknown genres quarantined.
+
+    Registries (key, ``<key>_since``) default to the first eligible dates of the given
+    silver rows; an incremental load passes those of its stored dimensions.
+    """
+    if genre_registry is None:
+        genre_registry = key_registry(eligible_genres(genres), "genre_id")
+    return merge_films(check_films(movies, _movie_registry(movies, movie_registry)), genre_registry)
 
 
 CREDIT_FACT_KEY = ["movie_id", "person_id", "department", "job"]
 
 
-def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame | None,
-                movie_registry: DataFrame | None = None, person_registry: DataFrame | None = None) -> LoadResult:
-    """One credit per (film, person, department, job); unresolved credits quarantined."""
-    if movie_registry is None:
-        movie_registry = key_registry(eligible_movies(movies), "movie_id")
-    if person_registry is None:
-        person_registry = key_registry(eligible_people(people), "person_id")
+def check_credits(credits: DataFrame, movie_registry: DataFrame, person_registry: DataFrame) -> DataFrame:
+    """Each credit row, shaped for the fact, with its ``rejection_reason``, null if it loads."""
     rows = credits.select("movie_id", "person_id", "credit_type", "department", "role", "ordering", "ingestion_date")
     is_cast = F.col("credit_type") == "cast"
     shaped = rows.select(
@@ -310,10 +315,14 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
         ("unknown person_id", ~F.col("_person_known")),
         ("missing department or job", blank),
     ])
-    checked = shaped.withColumn("rejection_reason", reason).drop("_movie_known", "_person_known")
+    return shaped.withColumn("rejection_reason", reason).drop("_movie_known", "_person_known")
+
+
+def merge_credits(checked: DataFrame) -> LoadResult:
+    """One credit per (film, person, department, job) from checked credits."""
     # exact repeats are one credit: rejects are counted once per distinct row
     rejects = checked.where(F.col("rejection_reason").isNotNull()).distinct()
-    accepted = checked.where(F.col("rejection_reason").isNull())
+    accepted = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     # one pass: the latest date wins, and within it the smallest ordering, then the
     # smallest character (nulls last); a min over a struct combines map-side
     epoch = F.lit("1970-01-01").cast("date")
@@ -321,7 +330,15 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
                         [-F.datediff(F.col("ingestion_date"), epoch), F.col("ordering").isNull(), "ordering",
                          F.col("character_name").isNull(), "character_name"],
                         ["character_name", "ordering", "ingestion_date"])
-    return LoadResult(merged.select(*CREDIT_FACT_KEY, "character_name", "ordering", "ingestion_date"), rejects)
+    return LoadResult(merged.select(*CREDIT_FACT_KEY, "character_name", "ordering", "ingestion_date"), rejects, accepted)
+
+
+def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame | None,
+                movie_registry: DataFrame | None = None, person_registry: DataFrame | None = None) -> LoadResult:
+    """One credit per (film, person, department, job); unresolved credits quarantined."""
+    if person_registry is None:
+        person_registry = key_registry(eligible_people(people), "person_id")
+    return merge_credits(check_credits(credits, _movie_registry(movies, movie_registry), person_registry))
 
 
 def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_key: str,
@@ -333,7 +350,7 @@ def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_k
     checked = rows.withColumn("rejection_reason", reason).drop("_movie_known", "_other_known")
     accepted = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     merged = accepted.groupBy(*key).agg(F.max("ingestion_date").alias("ingestion_date"))
-    return LoadResult(merged, checked.where(F.col("rejection_reason").isNotNull()))
+    return LoadResult(merged, checked.where(F.col("rejection_reason").isNotNull()), accepted)
 
 
 def _movie_registry(movies, registry):
