@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans import (analytics, backfill, catalog, fetch, gold, history, incremental, listings, network,
-                             profiles, quality, runs, silver)
+                             profiles, publish, quality, runs, silver)
 from reelhouse.plans import load_report as reports
 from reelhouse.plans.warehouse import SilverTables, Warehouse
 from reelhouse.session import fresh_work_dir
@@ -422,6 +422,18 @@ def incremental_resume(spark: SparkSession, root: str, stop_after: int = 2, out:
     return incremental.control_report(loader, totals, "dates_loaded_total").drop("updated_at")
 
 
+def site_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The nightly site refresh over the warehouse stored under ``out``; rows are its pages."""
+    out = out or fresh_work_dir(spark, "site")
+    return publish.site_publish(incremental.IncrementalLoader(spark, CatalogTables(spark, root), f"{out}/warehouse"), out)
+
+
+def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the warehouse stored under ``out`` from all silver history; rows tell how far it had drifted."""
+    out = out or fresh_work_dir(spark, "warehouse")
+    return publish.warehouse_rebuild(incremental.IncrementalLoader(spark, CatalogTables(spark, root), out))
+
+
 def end_to_end_run(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
     """The daily run for one landing date (default: the latest landed date)."""
     tables = CatalogTables(spark, root)

@@ -6,10 +6,10 @@ in the control table; a date at or before the watermark is never picked up again
 even if its partition was written later (a late partition).
 
 A run loads the pending dates one by one in ascending order; for each date it merges
-that date's rows into the stored tables (new snapshot versions, see
-``sources.snapshots``) and only then advances the watermark, so a run that stops
+that date's rows into the stored tables, rewriting only the parts that hold one of its
+keys (see ``sources.keyed``), and only then advances the watermark, so a run that stops
 half-way resumes after the last finished date and a partly written date is simply
-merged again.  Each stored dimension carries ``_since``, the first date its key was
+merged again.  Rows that break a key constraint are never published.  Each stored dimension carries ``_since``, the first date its key was
 loaded, so facts of date d resolve against the dimension "as loaded up to d" with a
 single join, even when the dimension loader has already moved further.
 
@@ -19,8 +19,10 @@ Only the list of pending dates (one value per partition) reaches the driver.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,12 @@ from pyspark.sql import types as T
 
 from reelhouse.operators.merge import upsert
 from reelhouse.operators.resolve import key_registry
+from reelhouse.plans import quality
 from reelhouse.plans import silver as silver_plans
 from reelhouse.plans import warehouse as W
-from reelhouse.sources.partitions import write_quarantine
+from reelhouse.session import written
+from reelhouse.sources.keyed import KeyedTables
+from reelhouse.sources.partitions import replace_date, replace_dates
 from reelhouse.sources.snapshots import SnapshotStore
 from reelhouse.sources.tables import CatalogTables
 
@@ -56,6 +61,14 @@ DIMENSIONS = {
                      lambda s: W.eligible_languages(s.languages)),
 }
 
+# Dimensions that store a page address: (entity, key, name column).
+SLUGGED = {
+    "dim_movie": ("movie", "movie_id", "title"),
+    "dim_person": ("person", "person_id", "name"),
+    "dim_collection": ("collection", "collection_id", "name"),
+    "dim_company": ("company", "company_id", "name"),
+}
+
 FACT_KEYS = {
     "fact_movie_metrics": ["movie_id", "date_id", "genre_id"],
     "fact_credit": W.CREDIT_FACT_KEY,
@@ -134,55 +147,85 @@ class IncrementalLoader:
     def __init__(self, spark: SparkSession, tables: CatalogTables, root: str):
         self.spark = spark
         self.tables = tables
-        self.store = SnapshotStore(spark, root)
+        self.store = KeyedTables(spark, root, check=quality.assert_keys)
+        self.states = SnapshotStore(spark, f"{root.rstrip('/')}/control")
         self.root = root.rstrip("/")
 
     # ---- state
 
     def control(self) -> DataFrame:
-        stored = self.store.read("etl_watermarks")
+        stored = self.states.read("etl_watermarks")
         return stored if stored is not None else self.tables["etl_watermarks"]
 
     def watermark(self, loader: str) -> datetime.date | None:
         row = self.control().where(F.col("loader_name") == loader).select("last_ingestion_date").collect()
         return row[0][0] if row else None
 
-    def _set_watermark(self, loader: str, day: datetime.date) -> None:
+    def set_watermark(self, loader: str, day: datetime.date) -> None:
         now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
         update = self.spark.createDataFrame([(loader, day, now)], CONTROL_SCHEMA)
         merged = upsert(self.control(), update, ["loader_name"])
-        self.store.write("etl_watermarks", merged)
+        self.states.write("etl_watermarks", merged)
 
     def _silver(self, dates: list[datetime.date], genre_until: datetime.date | None) -> W.SilverTables:
         return W.SilverTables(self.tables, dates, genre_until=genre_until)
 
-    def bootstrap(self) -> None:
-        """Store the warehouse the control table describes, if nothing is stored yet.
+    def bootstrap(self) -> bool:
+        """Store the warehouse the control table describes, if nothing is stored yet; its slugs come later.
 
         Each loader has loaded the dates at or before its watermark whose movies
         partition was written no later than the watermark's update time.
         """
-        if self.store.exists("etl_watermarks"):
-            return
+        if self.states.exists("etl_watermarks"):
+            return False
         movies = self.tables["movies"]
         control = self.tables["etl_watermarks"]
         dim_dates = loaded_dates(movies, control, "load_dimensions")
         fact_dates = loaded_dates(movies, control, "load_facts")
         dims = self._silver(dim_dates, max(dim_dates) if dim_dates else datetime.date(1, 1, 1))
-        stored = {name: _with_since(build(dims), eligible(dims), key)
-                  for name, (key, build, eligible) in DIMENSIONS.items()}
-        stored["dim_date"] = W.dim_date(self.spark)
-        self._write_all(stored, None, None)
-        facts = self._silver(fact_dates, None)
-        self._write_all({name: result.rows for name, result in self._facts(facts).items()}, None, None)
-        self.store.write("etl_watermarks", control)
+        self.replace_dimensions(dims)
+        self.replace_facts(self.facts(self._silver(fact_dates, None)))
+        self.states.write("etl_watermarks", control)
+        return True
+
+    def _replace(self, name: str, rows: DataFrame) -> Callable[[], object]:
+        return lambda: self.store.replace(name, rows, quality.TABLE_KEYS[name])
+
+    def replace_dimensions(self, silver: W.SilverTables) -> None:
+        """Store the dimensions anew from all rows of ``silver``; their slugs are still to be assigned."""
+        stored = {"dim_date": W.dim_date(self.spark)}
+        for name, (key, build, eligible) in DIMENSIONS.items():
+            stored[name] = _with_since(build(silver), eligible(silver), key)
+            if name in SLUGGED:
+                stored[name] = stored[name].withColumn("slug", F.lit(None).cast("string"))
+        self._write_all({name: self._replace(name, rows) for name, rows in stored.items()})
+
+    def replace_facts(self, loads: dict[str, W.LoadResult]) -> None:
+        self._write_all({name: self._replace(name, load.rows) for name, load in loads.items()})
+
+    # ---- slugs
+
+    def stored_slugs(self) -> DataFrame:
+        """(entity, id, slug) of every row of the four dimensions that have a page."""
+        parts = [self.store.read(name).select(F.lit(entity).alias("entity"), F.col(key).alias("id"), "slug")
+                 for name, (entity, key, _) in SLUGGED.items()]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+    def renew_slugs(self) -> None:
+        """Assign slugs over the whole stored dimensions and store those that are new or different."""
+        slugs = written(W.assign_slugs(W.slug_entities(*[self.store.read(name) for name in SLUGGED])), "slugs")
+        moved = slugs.join(self.stored_slugs().withColumnRenamed("slug", "stored"), ["entity", "id"])
+        moved = written(moved.where(~F.col("slug").eqNullSafe(F.col("stored"))), "moved-slugs")
+        self._write_all({name: self._merge(name, moved.where(F.col("entity") == entity)
+                                           .select(F.col("id").alias(key), "slug"), ["slug"])
+                         for name, (entity, key, _) in SLUGGED.items()})
 
     # ---- one date
 
     def _registry(self, dim: str, key: str) -> DataFrame:
         return self.store.read(dim).select(key, F.col("_since").alias(f"{key}_since"))
 
-    def _facts(self, silver: W.SilverTables) -> dict[str, W.LoadResult]:
+    def facts(self, silver: W.SilverTables) -> dict[str, W.LoadResult]:
         reg = self._registry
         movie = reg("dim_movie", "movie_id")
         return {
@@ -196,43 +239,49 @@ class IncrementalLoader:
                                                              reg("dim_language", "language_code")),
         }
 
-    def _write_all(self, tables: dict[str, DataFrame], fail_after_tables: int | None, day) -> None:
-        """Write one date's tables; independent Spark jobs are submitted concurrently.
+    def _merge(self, name: str, updates: DataFrame, columns: list[str] | None = None) -> Callable[[], object]:
+        return lambda: self.store.merge(name, updates, quality.TABLE_KEYS[name], columns)
+
+    def _write_all(self, writes: dict[str, Callable[[], object]], fail_after_tables: int | None = None, day=None) -> None:
+        """Write several tables; independent Spark jobs are submitted concurrently.
 
         With ``fail_after_tables`` only that many tables are written, one by one,
         before the run stops, as a crash part-way through a date would leave it.
         """
         if fail_after_tables is not None:
-            for name in list(tables)[:fail_after_tables]:
-                self.store.write(name, tables[name])
+            for write in list(writes.values())[:fail_after_tables]:
+                write()
             raise InterruptedError(f"stopped while loading {day}")
-        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            for future in [pool.submit(self.store.write, name, df) for name, df in tables.items()]:
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for future in [pool.submit(write) for write in writes.values()]:
                 future.result()
 
     def load_dimensions_date(self, day: datetime.date, fail_after_tables: int | None = None) -> None:
         """Merge one date into every dimension (genre lists dated up to that day)."""
         one_day = self._silver([day], day)
         genres = W.SilverTables(self.tables, genre_until=day)
-        merged = {}
+        merges = {}
         for name, (key, build, eligible) in DIMENSIONS.items():
             source = genres if name == "dim_genre" else one_day
             update = _with_since(build(source), eligible(source), key)
-            merged[name] = upsert(self.store.read(name), update, [key],
-                                  [c for c in update.columns if c not in (key, "_since")])
-        self._write_all(merged, fail_after_tables, day)
+            merges[name] = self._merge(name, update, [c for c in update.columns if c not in (key, "_since")])
+        self._write_all(merges, fail_after_tables, day)
 
     def load_facts_date(self, day: datetime.date, fail_after_tables: int | None = None) -> None:
         """Merge one date into every fact and bridge; rejects go to the quarantine folder."""
-        results = self._facts(self._silver([day], None))
-        merged = {name: upsert(self.store.read(name), result.rows, FACT_KEYS[name])
-                  for name, result in results.items()}
-        self._write_all(merged, fail_after_tables, day)
-        rejects = None
-        for name, result in results.items():
-            tagged = result.rejects.withColumn("table_name", F.lit(name))
-            rejects = tagged if rejects is None else rejects.unionByName(tagged, allowMissingColumns=True)
-        write_quarantine(rejects, f"{self.root}/quarantine", "table_name", "ingestion_date")
+        results = self.facts(self._silver([day], None))
+        writes = {name: self._merge(name, result.rows) for name, result in results.items()}
+        writes |= {f"rejected {name}": partial(self.quarantine, name, result.rejects, day)
+                   for name, result in results.items()}
+        self._write_all(writes, fail_after_tables, day)
+
+    def quarantine(self, name: str, rejects: DataFrame, day: datetime.date) -> None:
+        """Rejected rows of one table and date; a rerun without any clears what an earlier one left."""
+        folder = f"{self.root}/quarantine/{name}"
+        if self.store.has(f"{folder}/ingestion_date={day.isoformat()}"):
+            replace_date(rejects, folder, day)
+        else:
+            replace_dates(rejects, folder)
 
     # ---- runs
 
@@ -247,7 +296,7 @@ class IncrementalLoader:
         With ``fail_partway`` the date after the stop is left half written, as a
         crash would leave it.
         """
-        self.bootstrap()
+        stored_anew = self.bootstrap()
         outcome = LoadRun()
         steps = {"load_dimensions": self.load_dimensions_date, "load_facts": self.load_facts_date}
         for loader in LOADERS:
@@ -266,20 +315,27 @@ class IncrementalLoader:
                             pass
                     break
                 steps[loader](day)
-                self._set_watermark(loader, day)
+                self.set_watermark(loader, day)
                 done.append(day)
             outcome.dates_loaded[loader] = done
-        for name in [*DIMENSIONS, *FACT_KEYS, "etl_watermarks"]:
-            self.store.prune(name)
+        if stored_anew or outcome.dates_loaded.get("load_dimensions"):
+            self.renew_slugs()
+        self.prune()
         return outcome
 
+    def prune(self) -> None:
+        """Delete what this run wrote and has replaced since."""
+        for name in [*DIMENSIONS, *FACT_KEYS]:
+            self.store.prune(name)
+        self.states.prune("etl_watermarks")
+
     def warehouse(self) -> dict[str, DataFrame]:
-        """The stored tables, without the bookkeeping column."""
-        out = {}
-        for name in [*DIMENSIONS, "dim_date", *FACT_KEYS]:
-            df = self.store.read(name)
-            out[name] = df.drop("_since") if "_since" in df.columns else df
-        return out
+        """The stored tables, without slugs and the bookkeeping column."""
+        return {name: self.store.read(name).drop("_since", "slug") for name in [*DIMENSIONS, "dim_date", *FACT_KEYS]}
+
+    def stored_warehouse(self) -> W.Warehouse:
+        """The stored tables for queries; only the collaboration fact is still derived from silver."""
+        return W.Warehouse(W.SilverTables(self.tables), {**self.warehouse(), "slugs": self.stored_slugs()})
 
 
 def control_report(loader: IncrementalLoader, counts: dict[str, int], column: str = "dates_loaded") -> DataFrame:

@@ -198,6 +198,19 @@ NAME_COLUMNS = {"dim_movie": "title", "dim_person": "name", "dim_collection": "n
 SLUGGED = ["dim_movie", "dim_person", "dim_collection", "dim_company"]
 
 
+def _key_measures(table: str) -> dict[str, Column]:
+    """Counts of repeated keys and of rows that lack a required column."""
+    required = list(TABLE_KEYS[table])
+    if table in NAME_COLUMNS:
+        required.append(NAME_COLUMNS[table])
+    if table.startswith(("fact_movie", "fact_credit", "bridge_")):
+        required.append("ingestion_date")
+    if table == "fact_collaboration":
+        required.append("films_together")
+    return {"primary_key": F.count(F.lit(1)) - F.count_distinct(F.struct(*TABLE_KEYS[table])),
+            "not_null": F.count_if(_any([F.col(c).isNull() for c in required]))}
+
+
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of the warehouse constraints, one row per (table, constraint).
 
@@ -205,19 +218,9 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     columns and repeated slugs together.
     """
     parts = []
-    for table, key in TABLE_KEYS.items():
+    for table in TABLE_KEYS:
         df = tables[table]
-        required = list(key)
-        if table in NAME_COLUMNS:
-            required.append(NAME_COLUMNS[table])
-        if table.startswith(("fact_movie", "fact_credit", "bridge_")):
-            required.append("ingestion_date")
-        if table == "fact_collaboration":
-            required.append("films_together")
-        measures = {
-            "primary_key": F.count(F.lit(1)) - F.count_distinct(F.struct(*key)),
-            "not_null": F.count_if(_any([F.col(c).isNull() for c in required])),
-        }
+        measures = _key_measures(table)
         if table in SLUGGED:
             measures["unique_slug"] = F.count(F.lit(1)) - F.count_distinct(F.struct("slug"))
         if table == "fact_collaboration":
@@ -238,6 +241,13 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
+def assert_keys(table: str, rows: DataFrame) -> None:
+    """Raise when rows about to be published repeat a key or lack a required column."""
+    found = rows.agg(*[m.alias(name) for name, m in _key_measures(table).items()]).first().asDict()
+    if any(found.values()):
+        raise QualityError(f"{table} keeps its old rows: " + ", ".join(f"{k}={v}" for k, v in found.items() if v))
+
+
 def assert_constraints(tables: dict[str, DataFrame]) -> None:
     """Block a warehouse write: raise when any constraint is violated."""
     failed = constraint_report(tables).where(~F.col("passed")).collect()

@@ -116,12 +116,17 @@ def dashboard_refresh(spark: SparkSession, wh: Warehouse, out: str) -> DataFrame
         store.write(name, getattr(wh, name))
     store.write("slugs", wh.slugs)
     snapshot = Warehouse(wh.silver, {name: store.read(name) for name in [*DASHBOARD_INPUTS, "slugs"]})
+    return write_dashboard(snapshot, out)
+
+
+def write_dashboard(wh: Warehouse, out: str) -> DataFrame:
+    """Write the four dashboard tables from stored warehouse tables: (query_name, rows)."""
     counts = []
     for name, query in DASHBOARD.items():
         path = f"{out.rstrip('/')}/dashboard/{name}"
-        query(snapshot).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "query_name string, rows long")
+        query(wh).write.mode("overwrite").parquet(path)
+        counts.append((name, wh.spark.read.parquet(path).count()))
+    return wh.spark.createDataFrame(counts, "query_name string, rows long")
 
 
 def revenue_by_genre_from_raw(tables: CatalogTables) -> DataFrame:

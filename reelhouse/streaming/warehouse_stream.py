@@ -55,7 +55,7 @@ class WarehouseStream:
                     if dims_mark is None or day > dims_mark:
                         break
                 steps[name](day)
-                loader._set_watermark(name, day)
+                loader.set_watermark(name, day)
                 self.loaded[name] += 1
 
     def run(self, source_dir: str, schema, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
