@@ -61,11 +61,11 @@ def quality(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFra
 
 
 def toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
-    """A toxicity score for every document: doc_id, held_out, score, predicted and the term counts."""
+    """A toxicity score for every document: doc_id, held_out, score, predicted."""
     labels = _table(spark, folder, "labels").where(~held_out())
     scores = toxicity_scores(_table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"), "abuse", "near", "quoted")
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -97,6 +97,8 @@ class Lexicon:
             found = self.known[token] = self.match(word)
         return found
 
+UNSEEN = 3  # what a sample without any use leaves possible, at 95% confidence
+
 
 @lru_cache(maxsize=1)
 def shared_lexicon(terms: tuple[str, ...], ordinary: tuple[str, ...]) -> Lexicon:
@@ -112,10 +114,14 @@ def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, mos
     edit away from a term but don't mark them.
 
     It learns from at most ``most_docs`` labelled documents, half of them toxic if there are
-    as many, and keeps at most ``most_terms`` terms, the most frequent first.  A whole word
-    stays beside its own beginning, which is too short to be matched with a spelling error.
+    as many, and keeps at most ``most_terms`` terms, the most frequent first.  Each kind counts by
+    its share of all labels, not of the sample, and ``UNSEEN`` more harmless uses than were seen are
+    assumed, so the smaller the sampled share of harmless documents, the more toxic ones a term
+    needs.  A whole word stays beside its own beginning, which is too short to be matched with a spelling error.
     """
     half = most_docs // 2
+    totals = {row["label"]: row["count"] for row in labels.groupBy("label").count().collect()}
+    toxic_weight, harmless_weight = (max(1.0, totals.get(kind, 0) / half) for kind in (1, 0))
     chosen = [labels.where(F.col("label") == kind).orderBy(F.xxhash64("id"), "id").limit(half) for kind in (0, 1)]
     taught = docs.join(F.broadcast(chosen[0].union(chosen[1])), "id")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
@@ -123,7 +129,9 @@ def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, mos
         array_append(transform(sequence(4, least(length(w), 8)), k -> left(w, k)), concat(w, '$')))))""")
     counts = written(taught.select("label", words.alias("words")).select("label", F.explode(starts).alias("term"))
                      .groupBy("term").agg(F.sum("label").alias("toxic"), F.count("label").alias("all")), "terms")
-    kept = (counts.where((F.col("toxic") >= least_docs) & (F.col("toxic") >= precision * F.col("all")))
+    toxic = F.col("toxic") * toxic_weight
+    marks = toxic >= precision * (toxic + (F.col("all") - F.col("toxic") + UNSEEN) * harmless_weight)
+    kept = (counts.where((F.col("toxic") >= least_docs) & marks)
             .orderBy(F.desc("toxic"), F.length("term"), "term").limit(most_terms))
     found = {row["term"] for row in kept.collect()}
     terms = sorted(t for t in found if t.endswith(END) or not any(t[:k] in found for k in range(4, len(t))))
@@ -133,13 +141,13 @@ def learn_terms(docs: DataFrame, labels: DataFrame, most_docs: int = 12_000, mos
         look = shared_lexicon(tuple(terms), ()).look
         return pd.Series([look(word) == NEAR for word in batch], dtype=bool)
 
-    harmless = counts.where(F.col("term").endswith(END) & (F.col("toxic") < precision * F.col("all")))
+    harmless = counts.where(F.col("term").endswith(END) & ~marks & (F.col("toxic") < F.col("all")))
     harmless = harmless.select(F.rtrim("term", F.lit(END)).alias("word")).where(misspelt("word"))
     return terms, sorted(row["word"] for row in harmless.collect())
 
 
 def term_counts(text: Column, terms: list[str], ordinary: list[str]) -> Column:
-    """struct(abuse, near, quoted): how often a whole text uses terms, misspelt terms, and either in quotation."""
+    """struct(abuse, near, quoted): uses of terms outside quotation, those of them misspelt, and uses in quotation."""
 
     @F.pandas_udf("abuse int, near int, quoted int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -152,7 +160,7 @@ def term_counts(text: Column, terms: list[str], ordinary: list[str]) -> Column:
             for i, token in enumerate(tokens) if hits else ():
                 if token in hits:
                     total["quoted" if _quoted(tokens, i) else look(token)] += 1
-            return total[EXACT], total[NEAR], total["quoted"]
+            return total[EXACT] + total[NEAR], total[NEAR], total["quoted"]
 
         for texts in batches:
             yield pd.DataFrame([one(t) for t in texts], columns=["abuse", "near", "quoted"], dtype="int32")
@@ -187,7 +195,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     counts = term_counts(F.col("text"), *learn_terms(source, marked))
     counted = written(source.select("id", counts.alias("c")).select("id", "c.*"), "toxicity")
     names = ["used", "quoted"]
-    features = [F.log1p(F.least(n, F.lit(MOST_COUNTED))) for n in (F.col("abuse") + F.col("near"), F.col("quoted"))]
+    features = [F.log1p(F.least(n, F.lit(MOST_COUNTED))) for n in (F.col("abuse"), F.col("quoted"))]
     seen = (counted.join(marked, "id").select("label", *[f.alias(n) for f, n in zip(features, names, strict=True)])
             .groupBy("label", *names).count().orderBy("label", *names).toPandas().astype(float))
     weights = fit_logistic(seen[names].to_numpy(), seen["label"].to_numpy(), seen["count"].to_numpy())

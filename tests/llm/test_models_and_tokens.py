@@ -18,7 +18,7 @@ from reelhouse.llm.quality import quality_scores
 from reelhouse.llm.sentencepieces import MergeVocabulary, encode_and_decode
 from reelhouse.llm.sharding import assign_shards
 from reelhouse.llm.token_count import ByteMerges, token_count
-from reelhouse.llm.toxicity import EXACT, NEAR, Lexicon, _quoted, toxicity_scores
+from reelhouse.llm.toxicity import EXACT, NEAR, Lexicon, _quoted, learn_terms, toxicity_scores
 
 ALPHABETS = {"aa": "aeioulmn", "bb": "aeiktrsz", "cc": "öüäkjhvy"}
 
@@ -104,6 +104,20 @@ def test_misspelt_learned_terms_count_as_toxic(spark, documents):
     assert [found[i] for i in (500, 501, 502)] == [(1, True), (1, True), (0, False)]
 
 
+def test_the_share_of_harmless_labels_does_not_change_the_terms(spark, documents, prose):
+    source = random.Random(6)
+    insults = ["nitwit", "dunderhead"]  # made-up abuse among made-up words
+    rows = [(i, f"{prose(15)} {source.choice(insults) if i < 200 else prose(1)} {prose(15)}") for i in range(2200)]
+    docs = documents(rows).selectExpr("doc_id id", "text")
+
+    def learned(harmless):
+        labels = spark.createDataFrame([(i, int(i < 200)) for i in range(200 + harmless)], "id long, label int")
+        return learn_terms(docs, labels, most_docs=1000)[0]
+
+    assert learned(200) == learned(2000)
+    assert {term for term in learned(2000) if term.endswith("$")} == {f"{word}$" for word in insults}
+
+
 def test_token_counts_and_pieces_equal_the_libraries(documents):
     folder = Path(os.environ["TOKENIZER_DIR"])
     vocabulary, model = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
