@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans import (analytics, backfill, catalog, fetch, gold, history, incremental, listings, network,
-                             profiles, publish, quality, runs, silver)
+                             profiles, publish, quality, reconciliation, related, replay, runs, silver)
 from reelhouse.plans import load_report as reports
 from reelhouse.plans.warehouse import SilverTables, Warehouse
 from reelhouse.session import fresh_work_dir
@@ -311,6 +311,11 @@ def activity_period(spark: SparkSession, root: str, as_of_year: int | None = Non
     return profiles.activity_period(_wh(spark, root), as_of_year)
 
 
+def related_films(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films closest to each film by the key people they share."""
+    return related.related_films(_gold(spark, root).key_credits, _wh(spark, root).dim_movie)
+
+
 # ------------------------------------------------------------------ listings and corpus
 
 def popular_listing_ids(spark: SparkSession, root: str, max_pages: int = 5) -> DataFrame:
@@ -434,6 +439,23 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
     return publish.warehouse_rebuild(incremental.IncrementalLoader(spark, CatalogTables(spark, root), out))
 
 
+def credit_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Films per job in the landed credit documents, and how many of them the warehouse stores or rejects."""
+    return reconciliation.credit_reconciliation(read_table(spark, root, "detail_docs"), read_table(spark, root, "credit_docs"),
+                                                SnapshotStore(spark, out or fresh_work_dir(spark, "reconciliation")))
+
+
+def quarantine_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load all silver dates, then store the rejected rows whose missing film, person or studio came later."""
+    return replay.quarantine_replay(SilverTables(CatalogTables(spark, root)),
+                                    SnapshotStore(spark, out or fresh_work_dir(spark, "replay")))
+
+
+def collaboration_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the pending silver dates to the collaboration graph stored under ``out``; rows are the edges that differ."""
+    return network.collaboration_refresh(CatalogTables(spark, root), SnapshotStore(spark, out or fresh_work_dir(spark, "graph")))
+
+
 def end_to_end_run(spark: SparkSession, root: str, day=None, out: str | None = None) -> DataFrame:
     """The daily run for one landing date (default: the latest landed date)."""
     tables = CatalogTables(spark, root)

@@ -96,7 +96,7 @@ class SilverTables:
     def genre_docs(self) -> DataFrame:
         docs = self.tables["genre_docs"]
         return docs if self.genre_until is None else docs.where(
-            F.col("ingestion_date") <= F.lit(self.genre_until).cast("date"))
+            F.col("ingestion_date") <= F.lit(str(self.genre_until)).cast("date"))
 
     @cached_property
     def genres(self) -> DataFrame:
@@ -250,8 +250,12 @@ def assign_slugs(entities: DataFrame) -> DataFrame:
 
 def check_films(movies: DataFrame, movie_registry: DataFrame) -> DataFrame:
     """Each distinct film row with its ``rejection_reason``, null if it loads."""
-    films = movies.select("movie_id", "release_date", "genre_ids", "vote_average", "vote_count", "revenue",
-                          "budget", "popularity", "ingestion_date").distinct()
+    return judge_films(movies.select("movie_id", "release_date", "genre_ids", "vote_average", "vote_count", "revenue",
+                                     "budget", "popularity", "ingestion_date").distinct(), movie_registry)
+
+
+def judge_films(films: DataFrame, movie_registry: DataFrame) -> DataFrame:
+    """Add the ``rejection_reason`` of film rows."""
     checked = mark_known(films, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     reason = first_failure([
         ("unknown movie_id", ~F.col("_movie_known")),
@@ -262,19 +266,30 @@ def check_films(movies: DataFrame, movie_registry: DataFrame) -> DataFrame:
     return checked.withColumn("rejection_reason", reason).drop("_movie_known")
 
 
-def merge_films(checked: DataFrame, genre_registry: DataFrame) -> LoadResult:
-    """Film measures at film-genre grain from checked films."""
-    film_rejects = checked.where(F.col("rejection_reason").isNotNull())
-    passing = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
-    per_genre = passing.withColumn("genre_id", F.explode(F.array_distinct("genre_ids")))
+def judge_genres(films: DataFrame, genre_registry: DataFrame) -> DataFrame:
+    """One row per genre of each film, with its ``rejection_reason``."""
+    per_genre = films.withColumn("genre_id", F.explode(F.array_distinct("genre_ids")))
     per_genre = mark_known(per_genre, "genre_id", genre_registry, "genre_id", "genre_id_since", "_genre_known",
                            broadcast=True)
-    genre_rejects = (per_genre.where(~F.col("_genre_known")).drop("_genre_known")
-                     .withColumn("rejection_reason", F.lit("unknown genre_id")))
-    accepted = per_genre.where(F.col("_genre_known")).select(
+    reason = first_failure([("unknown genre_id", ~F.col("_genre_known"))])
+    return per_genre.withColumn("rejection_reason", reason).drop("_genre_known")
+
+
+def film_measures(per_genre: DataFrame, *extra: str) -> DataFrame:
+    """The metrics fact's columns, and ``extra`` ones, from film rows with one genre each."""
+    return per_genre.select(
         "movie_id", date_key(F.col("release_date")).alias("date_id"), "genre_id",
         half_away(F.col("vote_average"), 2, 4).alias("rating"), "vote_count", "revenue", "budget",
-        half_away(F.col("popularity"), 4, 10).alias("popularity"), "ingestion_date")
+        half_away(F.col("popularity"), 4, 10).alias("popularity"), "ingestion_date", *extra)
+
+
+def merge_films(checked: DataFrame, genre_registry: DataFrame) -> LoadResult:
+    """Film measures at film-genre grain from checked films."""
+    film_rejects = checked.where(F.col("rejection_reason").isNotNull())
+    passing = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
+    per_genre = judge_genres(passing, genre_registry)
+    genre_rejects = per_genre.where(F.col("rejection_reason").isNotNull())
+    accepted = film_measures(per_genre.where(F.col("rejection_reason").isNull()))
     rows = keep_greatest(accepted, ["movie_id", "date_id", "genre_id"], ["ingestion_date"])
     rows = rows.select("movie_id", "date_id", "genre_id", "rating", "vote_count", "revenue", "budget",
                        "popularity", "ingestion_date")
@@ -306,6 +321,11 @@ def check_credits(credits: DataFrame, movie_registry: DataFrame, person_registry
         F.when(is_cast, F.col("role")).alias("character_name"),
         F.when(is_cast, F.col("ordering")).alias("ordering"),
         "credit_type", "role", "ingestion_date")
+    return judge_credits(shaped, movie_registry, person_registry)
+
+
+def judge_credits(shaped: DataFrame, movie_registry: DataFrame, person_registry: DataFrame) -> DataFrame:
+    """Add the ``rejection_reason`` of credits that have the fact's shape."""
     shaped = mark_known(shaped, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     shaped = mark_known(shaped, "person_id", person_registry, "person_id", "person_id_since", "_person_known",
                         spread="movie_id")
@@ -341,13 +361,18 @@ def fact_credit(credits: DataFrame, movies: DataFrame | None, people: DataFrame
     return merge_credits(check_credits(credits, _movie_registry(movies, movie_registry), person_registry))
 
 
-def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_key: str,
-            other_registry: DataFrame, other_reason: str) -> LoadResult:
-    rows = links.select(*key, "ingestion_date").distinct()
+def judge_links(rows: DataFrame, movie_registry: DataFrame, other_key: str, other_registry: DataFrame) -> DataFrame:
+    """Add the ``rejection_reason`` of links from films to ``other_key``."""
     rows = mark_known(rows, "movie_id", movie_registry, "movie_id", "movie_id_since", "_movie_known")
     rows = mark_known(rows, other_key, other_registry, other_key, f"{other_key}_since", "_other_known", spread="movie_id")
-    reason = first_failure([("unknown movie_id", ~F.col("_movie_known")), (other_reason, ~F.col("_other_known"))])
-    checked = rows.withColumn("rejection_reason", reason).drop("_movie_known", "_other_known")
+    reason = first_failure([("unknown movie_id", ~F.col("_movie_known")),
+                            (f"unknown {other_key}", ~F.col("_other_known"))])
+    return rows.withColumn("rejection_reason", reason).drop("_movie_known", "_other_known")
+
+
+def _bridge(links: DataFrame, key: list[str], movie_registry: DataFrame, other_key: str,
+            other_registry: DataFrame) -> LoadResult:
+    checked = judge_links(links.select(*key, "ingestion_date").distinct(), movie_registry, other_key, other_registry)
     accepted = checked.where(F.col("rejection_reason").isNull()).drop("rejection_reason")
     merged = accepted.groupBy(*key).agg(F.max("ingestion_date").alias("ingestion_date"))
     return LoadResult(merged, checked.where(F.col("rejection_reason").isNotNull()), accepted)
@@ -362,7 +387,7 @@ def bridge_movie_company(companies: DataFrame, movies: DataFrame | None, movie_r
     if company_registry is None:
         company_registry = key_registry(eligible_companies(companies), "company_id")
     return _bridge(companies, ["movie_id", "company_id"], _movie_registry(movies, movie_registry), "company_id",
-                   company_registry, "unknown company_id")
+                   company_registry)
 
 
 def bridge_movie_country(countries: DataFrame, movies: DataFrame | None, movie_registry: DataFrame | None = None,
@@ -370,7 +395,7 @@ def bridge_movie_country(countries: DataFrame, movies: DataFrame | None, movie_r
     if country_registry is None:
         country_registry = key_registry(eligible_countries(countries), "country_code")
     return _bridge(countries, ["movie_id", "country_code", "relation"], _movie_registry(movies, movie_registry),
-                   "country_code", country_registry, "unknown country_code")
+                   "country_code", country_registry)
 
 
 def bridge_movie_language(languages: DataFrame, movies: DataFrame | None, movie_registry: DataFrame | None = None,
@@ -378,7 +403,7 @@ def bridge_movie_language(languages: DataFrame, movies: DataFrame | None, movie_
     if language_registry is None:
         language_registry = key_registry(eligible_languages(languages), "language_code")
     return _bridge(languages, ["movie_id", "language_code"], _movie_registry(movies, movie_registry),
-                   "language_code", language_registry, "unknown language_code")
+                   "language_code", language_registry)
 
 
 def fact_collaboration(edges: DataFrame, persons: DataFrame) -> LoadResult:
