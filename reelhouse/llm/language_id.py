@@ -21,9 +21,9 @@ BLOCK_BYTES = 2048
 _LETTERS = bytes(i if i >= 128 or chr(i).isalpha() else 32 for i in range(256))
 
 
-def distinct_words(text: str) -> bytes:
-    """The lower-case words of a whole text, each once, in order of first use."""
-    return b" ".join(dict.fromkeys(text.lower().encode("utf-8", "replace").translate(_LETTERS).split()))
+def lower_words(text: str) -> bytes:
+    """The lower-case words of a whole text in order, repeats included."""
+    return b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS).split())
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -54,7 +54,7 @@ def language_of(text: Column, languages: dict[str, bytes], min_margin: float = 0
         models = {lang: compressor(words) for lang, words in languages.items()}
 
         def one(value: str | None) -> tuple[str, float, bool]:
-            words = distinct_words(value or "")
+            words = lower_words(value or "")
             if not models or not words or (words.isascii() is False and not any(map(str.isalpha, value))):
                 return UNKNOWN, 0.0, False
             blocks = [words[i:i + BLOCK_BYTES] for i in range(0, len(words), BLOCK_BYTES)]

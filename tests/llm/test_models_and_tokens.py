@@ -41,6 +41,16 @@ def test_languages_of_unseen_texts(documents):
     assert sum(right) >= 0.95 * len(right) and all(0 <= r["f"]["score"] <= 1 for r in found)
 
 
+def test_repeated_words_count_towards_the_language(documents):
+    source = random.Random(4)
+    words = {lang: _text(source, letters, 150).split() for lang, letters in ALPHABETS.items()}
+    models = learn_languages(documents([(i, " ".join(source.choices(words[lang], k=60)), lang)
+                                        for i, lang in enumerate([*ALPHABETS] * 40)]))
+    rows = [(i, " ".join(words["aa"][i:i + 40] * 50 + words["bb"][i:i + 80])) for i in range(12)]
+    found = documents(rows).select(language_of(F.col("text"), models)["lang"]).collect()
+    assert {r[0] for r in found} == {"aa"}
+
+
 def test_samples_hold_each_text_once(documents):
     rows = [(i, f"text {i % 10 if i < 500 else i}", "aa") for i in range(520)]
     found = samples(documents(rows), "lang", "text", 25)
