@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans import (analytics, backfill, catalog, fetch, gold, history, incremental, listings, network,
+from reelhouse.plans import (analytics, backfill, catalog, catch_up, fetch, gold, history, incremental, listings, network,
                              profiles, publish, quality, reconciliation, related, replay, runs, silver)
 from reelhouse.plans import load_report as reports
 from reelhouse.plans.warehouse import SilverTables, Warehouse
@@ -439,6 +439,11 @@ def warehouse_rebuild(spark: SparkSession, root: str, out: str | None = None) ->
     return publish.warehouse_rebuild(incremental.IncrementalLoader(spark, CatalogTables(spark, root), out))
 
 
+def catalog_catch_up(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Build silver for newly landed dates and load the warehouse stored under ``out``; rows are its films."""
+    return catch_up.catalog_catch_up(CatalogTables(spark, root), out or fresh_work_dir(spark, "catalog"))
+
+
 def credit_reconciliation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Films per job in the landed credit documents, and how many of them the warehouse stores or rejects."""
     return reconciliation.credit_reconciliation(read_table(spark, root, "detail_docs"), read_table(spark, root, "credit_docs"),

@@ -19,7 +19,7 @@ Only the list of pending dates (one value per partition) reaches the driver.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
@@ -256,32 +256,45 @@ class IncrementalLoader:
             for future in [pool.submit(write) for write in writes.values()]:
                 future.result()
 
-    def load_dimensions_date(self, day: datetime.date, fail_after_tables: int | None = None) -> None:
-        """Merge one date into every dimension (genre lists dated up to that day)."""
-        one_day = self._silver([day], day)
-        genres = W.SilverTables(self.tables, genre_until=day)
+    def load_dimensions(self, days: Sequence[datetime.date], fail_after_tables: int | None = None,
+                        again: bool = False) -> None:
+        """Merge ascending dates into every dimension (genre lists dated up to the last of them).
+
+        With ``again`` some of the dates were loaded before with fewer rows: a key may now be known
+        from an earlier date than the stored one.
+        """
+        silver = self._silver(list(days), days[-1])
+        genres = W.SilverTables(self.tables, genre_until=days[-1])
         merges = {}
         for name, (key, build, eligible) in DIMENSIONS.items():
-            source = genres if name == "dim_genre" else one_day
+            source = genres if name == "dim_genre" else silver
             update = _with_since(build(source), eligible(source), key)
-            merges[name] = self._merge(name, update, [c for c in update.columns if c not in (key, "_since")])
-        self._write_all(merges, fail_after_tables, day)
-
-    def load_facts_date(self, day: datetime.date, fail_after_tables: int | None = None) -> None:
-        """Merge one date into every fact and bridge; rejects go to the quarantine folder."""
-        results = self.facts(self._silver([day], None))
+            kept = {key} if again else {key, "_since"}
+            if again:
+                known = self.store.read(name).select(key, F.col("_since").alias("_known"))
+                update = update.join(known, key, "left").withColumn("_since", F.least("_since", "_known")).drop("_known")
+            merges[name] = self._merge(name, update, [c for c in update.columns if c not in kept])
+        self._write_all(merges, fail_after_tables, days[0])
+
+    def load_facts(self, days: Sequence[datetime.date], fail_after_tables: int | None = None,
+                   again: bool = False) -> None:
+        """Merge ascending dates into every fact and bridge; rejects go to the quarantine folder."""
+        results = self.facts(self._silver(list(days), None))
         writes = {name: self._merge(name, result.rows) for name, result in results.items()}
-        writes |= {f"rejected {name}": partial(self.quarantine, name, result.rejects, day)
+        writes |= {f"rejected {name}": partial(self.quarantine, name, result.rejects, *days)
                    for name, result in results.items()}
-        self._write_all(writes, fail_after_tables, day)
+        self._write_all(writes, fail_after_tables, days[0])
 
-    def quarantine(self, name: str, rejects: DataFrame, day: datetime.date) -> None:
-        """Rejected rows of one table and date; a rerun without any clears what an earlier one left."""
+    def quarantine(self, name: str, rejects: DataFrame, *days: datetime.date) -> None:
+        """Rejected rows of one table and some dates; a rerun without any clears what an earlier one left."""
         folder = f"{self.root}/quarantine/{name}"
-        if self.store.has(f"{folder}/ingestion_date={day.isoformat()}"):
-            replace_date(rejects, folder, day)
-        else:
-            replace_dates(rejects, folder)
+        stored = [day for day in days if self.store.has(f"{folder}/ingestion_date={day.isoformat()}")]
+        if stored and len(days) > 1:
+            rejects = written(rejects, "rejects")
+        for day in stored:
+            replace_date(rejects.where(F.col("ingestion_date") == F.lit(day)), folder, day)
+        if len(stored) < len(days):
+            replace_dates(rejects.where(~F.col("ingestion_date").isin(stored)) if stored else rejects, folder)
 
     # ---- runs
 
@@ -290,6 +303,35 @@ class IncrementalLoader:
                 .where(F.col("loader_name") == loader).orderBy("ingestion_date").collect())
         return [r["ingestion_date"] for r in rows]
 
+    def due(self, loader: str) -> list[datetime.date]:
+        """Pending dates a loader may load now: facts never run ahead of the dimensions they resolve against."""
+        days = self.pending(loader)
+        if loader == "load_facts":
+            mark = self.watermark("load_dimensions")
+            days = [day for day in days if mark is not None and day <= mark]
+        return days
+
+    def steps(self) -> dict[str, Callable[..., None]]:
+        return {"load_dimensions": self.load_dimensions, "load_facts": self.load_facts}
+
+    def run_together(self) -> dict[str, list[datetime.date]]:
+        """Load every pending date with one merge per table.
+
+        The tables end as ``run`` leaves them, for the work of one date instead of many; a run
+        that stops half-way loads all of its dates again.
+        """
+        stored_anew = self.bootstrap()
+        loaded = {}
+        for loader, load in self.steps().items():
+            loaded[loader] = self.due(loader)
+            if loaded[loader]:
+                load(loaded[loader])
+                self.set_watermark(loader, loaded[loader][-1])
+        if stored_anew or loaded["load_dimensions"]:
+            self.renew_slugs()
+        self.prune()
+        return loaded
+
     def run(self, stop_after: int | None = None, fail_partway: bool = False) -> LoadRun:
         """Load every pending date of each loader; optionally stop after ``stop_after`` dates.
 
@@ -298,23 +340,19 @@ class IncrementalLoader:
         """
         stored_anew = self.bootstrap()
         outcome = LoadRun()
-        steps = {"load_dimensions": self.load_dimensions_date, "load_facts": self.load_facts_date}
+        steps = self.steps()
         for loader in LOADERS:
             done: list[datetime.date] = []
-            for day in self.pending(loader):
-                if loader == "load_facts":
-                    dims_mark = self.watermark("load_dimensions")
-                    if dims_mark is None or day > dims_mark:
-                        break  # facts never run ahead of the dimensions they resolve against
+            for day in self.due(loader):
                 if stop_after is not None and len(done) >= stop_after:
                     outcome.stopped = True
                     if fail_partway:
                         try:
-                            steps[loader](day, fail_after_tables=1)
+                            steps[loader]([day], fail_after_tables=1)
                         except InterruptedError:
                             pass
                     break
-                steps[loader](day)
+                steps[loader]([day])
                 self.set_watermark(loader, day)
                 done.append(day)
             outcome.dates_loaded[loader] = done

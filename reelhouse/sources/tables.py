@@ -8,6 +8,8 @@ filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.sources import schemas as S
@@ -45,3 +47,15 @@ class CatalogTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+class OverlaidTables(CatalogTables):
+    """A catalog folder of which some tables come from ``readers``, called anew at every use."""
+
+    def __init__(self, base: CatalogTables, readers: dict[str, Callable[[], DataFrame]]):
+        super().__init__(base.spark, base.root)
+        self.base = base
+        self.readers = readers
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.readers[name]() if name in self.readers else self.base[name]

@@ -9,8 +9,9 @@ from casebuilders import as_sorted
 from pyspark.sql import functions as F
 
 from reelhouse.plans import incremental
+from reelhouse.plans.catch_up import build_missing_silver, catalog_catch_up
 from reelhouse.sources.tables import CatalogTables
-from reelhouse.streaming.warehouse_stream import WarehouseStream
+from reelhouse.streaming.warehouse_stream import SILVER, WarehouseStream
 
 
 def test_pending_after_watermark(spark):
@@ -69,22 +70,49 @@ def test_resume_after_partial_date(spark, sf0001, tmp_dir):
     _assert_same(loader.warehouse(), incremental.full_load_tables(spark, tables, _non_late_dates(tables)))
 
 
-def test_stream_load_equals_batch(spark, sf0001, tmp_dir):
+def test_stream_drained_twice_equals_batch(spark, sf0001, tmp_dir):
     tables = CatalogTables(spark, sf0001)
-    movies = tables["movies"]
-    source = os.path.join(tmp_dir, "arriving")
-    movies.repartitionByRange(5, "written_at", "ingestion_date").write.parquet(source)
-    parts = sorted(p for p in os.listdir(source) if p.startswith("part-"))
-    for i, part in enumerate(parts):
-        os.utime(os.path.join(source, part), (1_700_000_000 + 10 * i,) * 2)
-    stream = WarehouseStream(spark, tables, os.path.join(tmp_dir, "wh"))
-    control = stream.run(source, movies.schema, os.path.join(tmp_dir, "checkpoint"), max_files_per_trigger=2)
+    # the first run finds no credits, links or people of the last date, and only a part of its films
+    last = tables["movies"].agg(F.max("ingestion_date")).first()[0]
+    arriving = {name: os.path.join(tmp_dir, "arriving", name) for name in SILVER}
+    is_last = F.col("ingestion_date") == F.lit(last)
+    for name, folder in arriving.items():
+        early = ~is_last | (F.col("movie_id") % 2 == 0) if name == "movies" else ~is_last
+        tables[name].where(early).repartitionByRange(3, "written_at").write.parquet(folder)
+    root, checkpoint = os.path.join(tmp_dir, "wh"), os.path.join(tmp_dir, "checkpoint")
+    first = WarehouseStream(spark, tables, root)
+    first.run(arriving, checkpoint, max_files_per_trigger=2)
+    assert first.loader.watermark("load_facts") == last
+    for name, folder in arriving.items():
+        late = is_last & (F.col("movie_id") % 2 != 0) if name == "movies" else is_last
+        tables[name].where(late).coalesce(1).write.mode("append").parquet(folder)
+    second = WarehouseStream(spark, tables, root)
+    second.run(arriving, checkpoint)
+    assert second.loaded == {"load_dimensions": 0, "load_facts": 0}
+
     batch = incremental.IncrementalLoader(spark, tables, os.path.join(tmp_dir, "batch"))
-    batch.run()
-    assert as_sorted(control.collect()) == as_sorted(batch.control().select("loader_name", "last_ingestion_date")
-                                                     .collect())
-    _assert_same(stream.loader.warehouse(), batch.warehouse())
-    # a restart from the same checkpoint finds nothing new and changes nothing
-    restarted = WarehouseStream(spark, tables, os.path.join(tmp_dir, "wh"))
-    restarted.run(source, movies.schema, os.path.join(tmp_dir, "checkpoint"), max_files_per_trigger=2)
-    assert restarted.loaded == {"load_dimensions": 0, "load_facts": 0}
+    batch.run_together()
+    _assert_same(second.loader.warehouse(), batch.warehouse())
+    _assert_same(batch.warehouse(), incremental.full_load_tables(spark, tables, _non_late_dates(tables)))
+    assert as_sorted(second.loader.stored_slugs().collect()) == as_sorted(batch.stored_slugs().collect())
+    marks = [loader.control().select("loader_name", "last_ingestion_date") for loader in (second.loader, batch)]
+    assert as_sorted(marks[0].collect()) == as_sorted(marks[1].collect())
+
+
+def test_catch_up_builds_and_loads_landed_dates(spark, sf0001, tmp_dir):
+    tables = CatalogTables(spark, sf0001)
+    last = tables["movies"].agg(F.max("ingestion_date")).first()[0]
+    films = {r["movie_id"]: r for r in catalog_catch_up(tables, tmp_dir).collect()}
+    landed = tables["detail_docs"].where((F.col("ingestion_date") > F.lit(last)) & F.col("id").isNotNull()
+                                         & F.col("title").isNotNull()).select("id").distinct().collect()
+    known = {r[0] for r in tables["movies"].select("movie_id").distinct().collect()}
+    assert landed and all(films[r["id"]]["status"] == "new" for r in landed if r["id"] not in known)
+
+    grown = build_missing_silver(tables, tmp_dir)
+    new_dates = [r[0] for r in grown["movies"].where(F.col("ingestion_date") > F.lit(last)).select("ingestion_date")
+                 .distinct().collect()]
+    loader = incremental.IncrementalLoader(spark, grown, os.path.join(tmp_dir, "warehouse"))
+    _assert_same(loader.warehouse(), incremental.full_load_tables(spark, grown, _non_late_dates(tables) + new_dates))
+    again = catalog_catch_up(tables, tmp_dir).collect()
+    assert {r["status"] for r in again} == {"same"}
+    assert all(r["credit_count"] == films[r["movie_id"]]["credit_count"] for r in again) and len(again) == len(films)
