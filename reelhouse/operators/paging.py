@@ -3,10 +3,10 @@
 Page rules follow the catalog's web paging: 1-based pages, a page that is not an
 integer means the first, a page below 1 or past the last means the last.
 
-A page never sorts the whole match set in one task.  The match count is one scalar
-aggregate; the page is then a distributed top-k (each partition keeps its best rows,
-``TakeOrderedAndProject``) from whichever end of the order is closer, so the last
-page of a huge result costs no more than the first.
+No task ranks more than a bounded number of rows.  A page near either end of the order is a
+distributed top-k (each partition keeps its best rows, ``TakeOrderedAndProject``).  For a page
+further in, the matches are sorted in ranges and written; the row count of each range tells
+which of them hold the page, and only those are read again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import SortKey
+from reelhouse.session import written
+
+TOP_ROWS = 10_000
 
 
 def page_number(page) -> int | None:
@@ -33,10 +36,11 @@ def page_number(page) -> int | None:
 
 
 def paged(df: DataFrame, order: Sequence[SortKey], page, per_page: int,
-          position: str = "position", total: str = "total_matches") -> DataFrame:
+          position: str = "position", total: str = "total_matches", top_rows: int = TOP_ROWS) -> DataFrame:
     """Rows of one page, with their 1-based rank in the full order and the match count.
 
-    ``order`` must be a total order (end it with the key).
+    ``order`` must be a total order (end it with the key).  Pages that end within ``top_rows``
+    of either end are found by a top-k.
     """
     matches = df.count()
     last_page = max(1, -(-matches // per_page))
@@ -46,7 +50,9 @@ def paged(df: DataFrame, order: Sequence[SortKey], page, per_page: int,
     end = min(chosen * per_page, matches)
     forward = end <= matches - start
     keys = list(order)
-    if forward:
+    if min(end, matches - start) > top_rows:
+        ranked = _ranked_ranges(df, keys, start, end, position)
+    elif forward:
         top = df.orderBy(*[k.expr() for k in keys]).limit(end)
         ranked = top.withColumn(position, F.row_number().over(Window.orderBy(*[k.expr() for k in keys])))
     else:
@@ -58,3 +64,17 @@ def paged(df: DataFrame, order: Sequence[SortKey], page, per_page: int,
             .withColumn(position, F.col(position).cast("int"))
             .withColumn(total, F.lit(matches).cast("long"))
             .orderBy(position))
+
+
+def _ranked_ranges(df: DataFrame, keys: Sequence[SortKey], start: int, end: int, position: str) -> DataFrame:
+    """The ranges of the sorted rows that hold ranks ``start`` + 1 to ``end``, with every row's rank."""
+    order = [k.expr() for k in keys]
+    ranges = written(df.orderBy(*order).withColumn("_range", F.spark_partition_id()), "sorted-matches")
+    before, first_ranks = 0, {}
+    for number, rows in ranges.groupBy("_range").count().orderBy("_range").collect():
+        if before < end and before + rows > start:
+            first_ranks[number] = before
+        before += rows
+    offset = F.coalesce(*[F.when(F.col("_range") == number, F.lit(rank)) for number, rank in first_ranks.items()])
+    rank = offset + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.where(F.col("_range").isin(list(first_ranks))).withColumn(position, rank).drop("_range")

@@ -50,6 +50,19 @@ def test_page_rules(spark):
     assert empty.count() == 0
 
 
+def test_pages_far_from_both_ends(spark):
+    rnd = random.Random(7)
+    data = [(i, rnd.choice([None, *range(5)])) for i in range(500)]
+    df = spark.createDataFrame(data, "id long, score int").repartition(7)
+    order = [SortKey("score", ascending=False), SortKey("id")]
+    for page in (1, 4, 11, 12, 20, 21):
+        far = paged(df, order, page, 24, top_rows=30)
+        near = paged(df, order, page, 24, top_rows=500)
+        assert far.columns == near.columns and far.collect() == near.collect()
+    middle = paged(df, order, 11, 24, top_rows=30)
+    assert [r["position"] for r in middle.collect()] == list(range(241, 265))
+
+
 def _edges(spark, pairs):
     return spark.createDataFrame(pairs, "person_a_id long, person_b_id long")
 
