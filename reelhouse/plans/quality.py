@@ -257,19 +257,22 @@ def assert_constraints(tables: dict[str, DataFrame]) -> None:
 
 
 def warehouse_suite(spark: SparkSession, wh: Warehouse, bronze_details: DataFrame, bronze_credits: DataFrame,
-                    genre_docs: DataFrame, date=None) -> DataFrame:
+                    genre_docs: DataFrame, date=None, silver_films: DataFrame | None = None,
+                    gold: dict[str, DataFrame] | None = None) -> DataFrame:
     """35 warehouse checks: 13 orphan counts, 12 layer reconciliations, 5 gold and 5 fact loads.
 
     Columns: check_group, check, passed, detail.  ``date`` is the load date whose
-    fact rows must exist (default: the latest silver film date).  Every count is an
-    aggregate; one row of counts is joined to build the checks.
+    fact rows must exist (default: the latest silver film date).  ``silver_films`` and ``gold``
+    are the stored films of ``bronze_details`` and the stored gold datasets; without them both are
+    built here, which checks the rules but not what was written.  Every count is an aggregate;
+    one row of counts is joined to build the checks.
     """
     tables = wh.tables(with_slugs=False)
     fk = fk_integrity(tables).select(F.lit("foreign_keys").alias("check_group"),
                                      F.col("relationship").alias("check"), "passed",
                                      F.concat(F.lit("orphans="), F.col("orphans").cast("string")).alias("detail"))
     silver = wh.silver
-    bronze_movies = silver_plans.silver_movies(bronze_details).rows
+    bronze_movies = silver_plans.silver_movies(bronze_details).rows if silver_films is None else silver_films
     counts = {
         "bronze_detail_files": bronze_details.agg(F.countDistinct("landed_path").alias("v")),
         "bronze_credit_files": bronze_credits.agg(F.countDistinct("landed_path").alias("v")),
@@ -298,8 +301,8 @@ def warehouse_suite(spark: SparkSession, wh: Warehouse, bronze_details: DataFram
         "dim_language": wh.dim_language.agg(F.count(F.lit(1)).alias("v")),
         "silver_movies": silver.movies.agg(F.count(F.lit(1)).alias("v")),
     }
-    gold = gold_plans.Gold(silver)
-    for name, df in gold.datasets().items():
+    gold = gold_plans.Gold(silver).datasets() if gold is None else gold
+    for name, df in gold.items():
         counts[f"gold_{name}"] = df.agg(F.count(F.lit(1)).alias("v"))
     if date is None:
         load_date = silver.movies.agg(F.max("ingestion_date").alias("v"))
@@ -343,7 +346,7 @@ def warehouse_suite(spark: SparkSession, wh: Warehouse, bronze_details: DataFram
         ("dim_language>=silver_codes", *at_most("silver_language_codes", "dim_language")),
     ]
     structs = [check("reconciliation", n, p, d) for n, p, d in recon]
-    for name in gold.datasets():
+    for name in gold:
         col = f"gold_{name}"
         structs.append(check("gold", f"{name}_present", (F.col("silver_movies") == 0) | (F.col(col) > 0),
                              F.concat(F.lit("rows="), F.col(col).cast("string"))))

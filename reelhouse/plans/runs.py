@@ -66,8 +66,11 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
     for name, df in silver.items():
         replace_date(df, f"{out}/silver/{name}", day)
         record("silver", f"silver_{name}", f"{out}/silver/{name}")
-    stored_silver = {name: spark.read.parquet(f"{out}/silver/{name}").where(
-        F.col("ingestion_date") == F.lit(day).cast("date")) for name in silver}
+
+    def stored_day(layer: str, name: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/{layer}/{name}").where(F.col("ingestion_date") == F.lit(day).cast("date"))
+
+    stored_silver = {name: stored_day("silver", name) for name in silver}
 
     suite = quality.silver_suite(stored_silver)
     replace_date(suite.results, f"{out}/checks/silver", day)
@@ -89,7 +92,8 @@ def end_to_end_run(spark: SparkSession, tables: CatalogTables, day: datetime.dat
     stored = Warehouse(silver_tables, {name: store.read(name) for name in wh.tables()})
     checks = quality.warehouse_suite(spark, stored, tables["detail_docs"].where(
         F.col("ingestion_date") == F.lit(day).cast("date")), tables["credit_docs"].where(
-        F.col("ingestion_date") == F.lit(day).cast("date")), silver_tables.genre_docs, date=day)
+        F.col("ingestion_date") == F.lit(day).cast("date")), silver_tables.genre_docs, date=day,
+        silver_films=stored_silver["movies"], gold={name: stored_day("gold", name) for name in gold.datasets()})
     replace_date(checks, f"{out}/checks/warehouse", day)
     record("warehouse_checks", "dq_warehouse_suite", f"{out}/checks/warehouse")
     return spark.createDataFrame(counts, "stage string, table_name string, rows long")

@@ -1,4 +1,4 @@
-"""Film history, load accounting, per-date gold, the fetch backlog and the reports by collection, language, country."""
+"""Film history, load accounting, per-date gold, the fetch backlog, and reports checked by hand."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from reelhouse.plans import analytics, backfill, profiles
 from reelhouse.plans.history import TRACKED, film_history
 from reelhouse.plans.listings import fetch_backlog
 from reelhouse.plans.load_report import load_report
+from reelhouse.plans.runs import revenue_by_genre_from_raw
 from reelhouse.plans.warehouse import SilverTables, Warehouse, dim_movie
 from reelhouse.sources import schemas as S
 from reelhouse.sources.snapshots import SnapshotStore
@@ -182,3 +183,42 @@ def test_collections_languages_and_countries(spark):
         [("en", "English", None, 2, 2, Decimal("7.01")), ("xx", "", None, 1, 0, None)])
     assert as_sorted(analytics.country_output_by_decade(wh).collect()) == as_sorted(
         [("US", "States", 1990, 2), ("US", "States", 2000, 1), ("FR", "France", 1990, 1)])
+
+
+def _released(movie_id, year, rating, revenue):
+    return movie(movie_id, release=datetime.date(year, 5, 1) if year else None, rating=rating, revenue=revenue)
+
+
+def test_studio_and_director_reports(spark):
+    studios = {10: ("Alpha", (1, 2, 3)), 11: ("Beta", (1, 2, 3)), 12: ("Gamma", (4, 5, 6))}
+    wh = Warehouse(_silver(
+        spark,
+        [_released(1, 1994, 8.0, 100), _released(2, 1995, 7.0, 50), _released(3, 1995, 6.0, 31),
+         _released(4, 2001, 9.0, 1000), _released(5, 2002, 5.0, 1), _released(6, None, 7.0, 5)],
+        credits=[(film, 100 if film < 4 else 101, "crew", "Directing", "Director", None, D1) for film in range(1, 6)],
+        people=[(100, "Ann", 1.0, D1), (101, "Bo", 1.0, D1)],
+        companies=[(film, key, name, D1) for key, (name, films) in studios.items() for film in films]), {
+        "slugs": spark.createDataFrame([("company", key, name.lower()) for key, (name, _) in studios.items()],
+                                       "entity string, id long, slug string")})
+    # equal counts go to the first name, and a film without a date is in no decade
+    assert [tuple(r) for r in analytics.studio_output_by_decade(wh).collect()] == [(1990, "Alpha", 3), (2000, "Gamma", 2)]
+    assert [tuple(r) for r in analytics.top_studios_by_revenue(wh).collect()] == [
+        ("gamma", "Gamma", 3, 1006, Decimal("335.33"), Decimal("7.00")),
+        ("alpha", "Alpha", 3, 181, Decimal("60.33"), Decimal("7.00")),
+        ("beta", "Beta", 3, 181, Decimal("60.33"), Decimal("7.00"))]
+    # Bo has directed two films only
+    assert [tuple(r) for r in analytics.director_trend_over_time(wh).collect()] == [
+        (100, "Ann", 1994, 1, Decimal("8.00")), (100, "Ann", 1995, 2, Decimal("6.50"))]
+
+
+def test_revenue_by_genre_from_landed_documents(spark):
+    action, adventure = (28, "Action"), (12, "Adventure")
+    film = {"title": "T", "release_date": "1994-01-01", "vote_average": "8.0", "vote_count": "9"}
+    docs = details_df(spark, [
+        detail("d/1a", id=1, revenue="5", genres=[action], **film),
+        detail("d/1b", id=1, revenue="100", genres=[action], **film),
+        detail("d/2", id=2, revenue="51", genres=[action, adventure], **film),
+        detail("d/3", id=None, revenue="7", genres=[adventure], **film)])
+    tables = {"detail_docs": docs, "genre_docs": genre_docs_df(spark, [("g/1.json", D1, [action, adventure])])}
+    assert [tuple(r) for r in revenue_by_genre_from_raw(tables).collect()] == [
+        (28, "Action", 2, 151, Decimal("75.50")), (12, "Adventure", 1, 51, Decimal("51.00"))]

@@ -5,7 +5,10 @@ from __future__ import annotations
 from casebuilders import D1, movie, movies_df
 
 from reelhouse.plans import quality
+from reelhouse.plans.gold import Gold
+from reelhouse.plans.silver import silver_movies
 from reelhouse.plans.warehouse import Warehouse
+from reelhouse.sources.tables import read_table
 
 
 def _results(df):
@@ -73,3 +76,15 @@ def test_warehouse_suite_has_35_checks(spark, sf0001):
     rows = jobs.dq_warehouse_suite(spark, sf0001).collect()
     assert len(rows) == 35
     assert {r["check_group"] for r in rows} == {"foreign_keys", "reconciliation", "gold", "fact_load"}
+
+
+def test_warehouse_suite_judges_stored_films_and_gold(spark, sf0001):
+    wh = Warehouse.from_folder(spark, sf0001)
+    details, credits, genres = (read_table(spark, sf0001, t) for t in ("detail_docs", "credit_docs", "genre_docs"))
+    films = silver_movies(details).rows.select("movie_id")
+    gold = Gold(wh.silver).datasets()
+    gold["decade_stats"] = gold["decade_stats"].limit(0)
+    # every film stored twice, and one gold dataset written empty
+    results = quality.warehouse_suite(spark, wh, details, credits, genres, silver_films=films.union(films), gold=gold)
+    failed = {r["check"] for r in results.where("not passed and check_group in ('reconciliation', 'gold')").collect()}
+    assert failed == {"silver_movies<=bronze_files", "decade_stats_present"}
