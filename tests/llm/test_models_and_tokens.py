@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.compression import samples
 from reelhouse.llm.language_id import language_of, learn_languages
-from reelhouse.llm.neighbours import dealt, nearest_neighbours
+from reelhouse.llm.neighbours import Graph, dealt, nearest_neighbours
 from reelhouse.llm.quality import quality_scores
 from reelhouse.llm.sentencepieces import MergeVocabulary, encode_and_decode
 from reelhouse.llm.sharding import assign_shards
@@ -177,6 +177,31 @@ def test_neighbours_among_many_copies_of_one_vector(spark):
     assert {p for p in best if p[0] in copies} == {p for p in got if p[0] in copies}
 
 
+def test_neighbour_graph_joins_vectors_in_batches_and_reaches_all():
+    source = np.random.default_rng(10)
+    groups = np.repeat(source.normal(size=(40, 32)), 50, axis=0) + 0.02 * source.normal(size=(2000, 32))
+    vectors = np.vstack((groups, source.normal(size=(1000, 32))))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    searches = []
+
+    class Counted(Graph):
+        def _search(self, queries, beam):
+            searches.append(len(queries))
+            return super()._search(queries, beam)
+
+    graph = Counted(vectors)
+    assert sum(searches) == 2999 and len(searches) < 100
+    reached = set(graph.entries.tolist())
+    front = reached
+    while front:
+        front = {int(n) for node in front for n in graph.edges[node] if n >= 0} - reached
+        reached = reached | front
+    assert len(reached) == 3000
+    found, _ = graph.search(vectors[::10].astype(np.float32), 160)
+    best = np.argsort(-(vectors[::10] @ vectors.T), axis=1)[:, :5]
+    assert np.mean([len(set(a) & set(b)) / 5 for a, b in zip(found[:, :5], best, strict=True)]) >= 0.95
+
+
 def test_neighbour_queries_are_searched_in_bounded_blocks(spark):
     source = np.random.default_rng(9)
     table = spark.createDataFrame([(i, source.normal(size=8).tolist()) for i in range(600)], "id long, embedding array<double>")
