@@ -406,12 +406,18 @@ def bridge_movie_language(languages: DataFrame, movies: DataFrame | None, movie_
                    "language_code", language_registry)
 
 
-def fact_collaboration(edges: DataFrame, persons: DataFrame) -> LoadResult:
-    """Gold edges whose two ends are both in the person dimension."""
-    ids = persons.select("person_id")
-    kept = (edges.join(ids.withColumnRenamed("person_id", "person_a_id"), "person_a_id", "left_semi")
-            .join(ids.withColumnRenamed("person_id", "person_b_id"), "person_b_id", "left_semi")
-            .select("person_a_id", "person_b_id", "films_together", "first_year", "last_year"))
+def fact_collaboration(edges: DataFrame, persons: DataFrame, known_edges: DataFrame | None = None) -> LoadResult:
+    """Gold edges whose two ends are both in the person dimension.
+
+    ``known_edges`` are those edges, if the caller has built them from known people alone; that
+    saves two joins of the whole graph.
+    """
+    kept = known_edges
+    if kept is None:
+        ids = persons.select("person_id")
+        kept = (edges.join(ids.withColumnRenamed("person_id", "person_a_id"), "person_a_id", "left_semi")
+                .join(ids.withColumnRenamed("person_id", "person_b_id"), "person_b_id", "left_semi"))
+    kept = kept.select("person_a_id", "person_b_id", "films_together", "first_year", "last_year")
     dropped = edges.join(kept.select("person_a_id", "person_b_id"), ["person_a_id", "person_b_id"], "left_anti")
     return LoadResult(kept, dropped.withColumn("rejection_reason", F.lit("person missing from dim_person")))
 
@@ -517,7 +523,10 @@ class Warehouse:
     @cached_property
     def collaboration(self) -> LoadResult:
         from reelhouse.plans import gold
-        return fact_collaboration(gold.Gold(self.silver).collaboration_edges, self.dim_person)
+        g = gold.Gold(self.silver)
+        # an edge joins two key credits of a film, so the people are looked up before the pairs are formed
+        known = g.key_credits.join(self.dim_person.select("person_id"), "person_id", "left_semi")
+        return fact_collaboration(g.collaboration_edges, self.dim_person, gold.collaboration_edges(known, g.films))
 
     @property
     def fact_movie_metrics(self) -> DataFrame:

@@ -49,3 +49,11 @@ def test_gold_films_carry_only_measures(spark, sf001):
     text = plan(jobs.gold_decade_stats(spark, sf001))
     scan = next(line for line in text.splitlines() if "movies.parquet" in line)
     assert "overview" not in scan and "tagline" not in scan
+
+
+def test_people_are_looked_up_before_collaboration_pairs_are_formed(spark, sf001):
+    text = W.Warehouse.from_folder(spark, sf001).fact_collaboration._jdf.queryExecution().optimizedPlan().toString()
+    lines = text.splitlines()
+    pairs = next(i for i, line in enumerate(lines) if "Join Inner" in line and "person_a_id" in line)
+    assert any("Join LeftSemi" in line for line in lines[pairs:])
+    assert not any("Join" in line for line in lines[:pairs])

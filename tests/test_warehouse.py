@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-from casebuilders import D1, D2, credits_bridge_df, genre_docs_df, movie, movies_df, people_df
+from casebuilders import D1, D2, as_sorted, credits_bridge_df, genre_docs_df, movie, movies_df, people_df
 from pyspark.sql import functions as F
 
 from reelhouse.operators.merge import upsert
 from reelhouse.plans import warehouse as W
+from reelhouse.plans.gold import Gold
 from reelhouse.plans.silver import silver_genres
 
 GENRES = [("g/1.json", D1, [(28, "Action"), (12, "Adventure")])]
@@ -131,6 +132,16 @@ def test_fact_collaboration_keeps_known_ends(spark):
     assert result.rows.count() == 2 and result.rejects.count() == 1
 
 
+def test_collaboration_fact_built_from_known_people_equals_the_looked_up_edges(spark, sf0001):
+    wh = W.Warehouse.from_folder(spark, sf0001)
+    people = wh.dim_person.where("person_id % 3 != 0")
+    wh = W.Warehouse(wh.silver, {"dim_person": people})
+    edges = Gold(wh.silver).collaboration_edges
+    expected = as_sorted(W.fact_collaboration(edges, people).rows.collect())
+    assert as_sorted(wh.fact_collaboration.collect()) == expected
+    assert 0 < len(expected) < edges.count()
+
+
 def test_person_popularity_scale(spark):
     people = people_df(spark, [(1, "A", 1.23456, D1), (2, "B", -0.00005, D1), (3, None, 1.0, D1)])
     got = {r["person_id"]: str(r["popularity"]) for r in W.dim_person(people).collect()}
