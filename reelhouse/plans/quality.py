@@ -198,8 +198,8 @@ NAME_COLUMNS = {"dim_movie": "title", "dim_person": "name", "dim_collection": "n
 SLUGGED = ["dim_movie", "dim_person", "dim_collection", "dim_company"]
 
 
-def _key_measures(table: str) -> dict[str, Column]:
-    """Counts of repeated keys and of rows that lack a required column."""
+def _incomplete(table: str) -> Column:
+    """Whether a row lacks a required column."""
     required = list(TABLE_KEYS[table])
     if table in NAME_COLUMNS:
         required.append(NAME_COLUMNS[table])
@@ -207,28 +207,41 @@ def _key_measures(table: str) -> dict[str, Column]:
         required.append("ingestion_date")
     if table == "fact_collaboration":
         required.append("films_together")
-    return {"primary_key": F.count(F.lit(1)) - F.count_distinct(F.struct(*TABLE_KEYS[table])),
-            "not_null": F.count_if(_any([F.col(c).isNull() for c in required]))}
+    return _any([F.col(c).isNull() for c in required])
+
+
+def _key_counts(table: str, rows: DataFrame, **conditions: Column) -> DataFrame:
+    """One row: repeated keys, rows that lack a required column, and rows that meet each of ``conditions``.
+
+    Rows are grouped by the key columns themselves, so a table that was just aggregated by its key
+    is not exchanged again.
+    """
+    conditions = {"not_null": _incomplete(table), **conditions}
+    keys = rows.groupBy(*TABLE_KEYS[table]).agg(
+        (F.count(F.lit(1)) - 1).alias("primary_key"), *[F.count_if(c).alias(name) for name, c in conditions.items()])
+    return keys.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("primary_key", *conditions)])
 
 
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of the warehouse constraints, one row per (table, constraint).
 
-    Each table is read once: one aggregate counts repeated keys, null required
-    columns and repeated slugs together.
+    Each table is read once for its repeated keys, null required columns and repeated
+    slugs together.
     """
     parts = []
     for table in TABLE_KEYS:
         df = tables[table]
-        measures = _key_measures(table)
         if table in SLUGGED:
-            measures["unique_slug"] = F.count(F.lit(1)) - F.count_distinct(F.struct("slug"))
-        if table == "fact_collaboration":
-            measures["pair_order"] = F.count_if(F.col("person_a_id") >= F.col("person_b_id"))
-        counts = df.agg(*[m.alias(name) for name, m in measures.items()])
+            repeats = {"primary_key": TABLE_KEYS[table], "unique_slug": ["slug"]}
+            counts = df.agg(F.count_if(_incomplete(table)).alias("not_null"), *[
+                (F.count(F.lit(1)) - F.count_distinct(F.struct(*columns))).alias(name) for name, columns in repeats.items()])
+        elif table == "fact_collaboration":
+            counts = _key_counts(table, df, pair_order=F.col("person_a_id") >= F.col("person_b_id"))
+        else:
+            counts = _key_counts(table, df)
         parts.append(counts.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                     F.col(name).cast("long").alias("violations")) for name in measures])).alias("c")).select("c.*"))
+                     F.col(name).cast("long").alias("violations")) for name in counts.columns])).alias("c")).select("c.*"))
     collections = tables["dim_collection"].select("collection_id")
     parts.append(tables["dim_movie"].where(F.col("collection_id").isNotNull())
                  .join(collections, "collection_id", "left_anti")
@@ -243,7 +256,7 @@ def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def assert_keys(table: str, rows: DataFrame) -> None:
     """Raise when rows about to be published repeat a key or lack a required column."""
-    found = rows.agg(*[m.alias(name) for name, m in _key_measures(table).items()]).first().asDict()
+    found = _key_counts(table, rows).first().asDict()
     if any(found.values()):
         raise QualityError(f"{table} keeps its old rows: " + ", ".join(f"{k}={v}" for k, v in found.items() if v))
 

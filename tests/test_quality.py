@@ -88,3 +88,14 @@ def test_warehouse_suite_judges_stored_films_and_gold(spark, sf0001):
     results = quality.warehouse_suite(spark, wh, details, credits, genres, silver_films=films.union(films), gold=gold)
     failed = {r["check"] for r in results.where("not passed and check_group in ('reconciliation', 'gold')").collect()}
     assert failed == {"silver_movies<=bronze_files", "decade_stats_present"}
+
+
+def test_key_check_of_a_table_aggregated_by_its_key_exchanges_it_once(spark):
+    pairs = spark.createDataFrame([(1, 2, 1), (1, 2, 4), (3, 2, 5), (None, 2, 6), (None, 2, 7)],
+                                  "person_a_id long, person_b_id long, films_together long")
+    summed = pairs.groupBy("person_a_id", "person_b_id").sum("films_together").toDF(*pairs.columns)
+    counts = quality._key_counts("fact_collaboration", summed)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert tuple(counts.first()) == (0, 1)
+    assert tuple(quality._key_counts("fact_collaboration", pairs).first()) == (2, 2)
+    assert tuple(quality._key_counts("fact_collaboration", pairs.limit(0)).first()) == (0, 0)
