@@ -1,14 +1,12 @@
-"""Removal of repeated word passages with a compacted de Bruijn graph.
+"""Removal of repeated word passages by the first document of every word window.
 
-The graph's edges are the windows of ``window`` words that may occur in several documents,
-its nodes the runs of one word less.  An edge keeps the first document that has it and the
-edges seen before and after it.  Where both ends of a node are unambiguous, all documents
-that take one edge take the next, so such edges form one path with one set of documents.
-Only the first edge of each path is looked up in the other documents, and the path's last
-edge is checked against the text at the source coordinates before its words go.
+A window of ``window`` words can only repeat if its minimiser, the smallest hash of the shorter
+runs inside it, repeats.  Each text first tells its minimisers, and only windows whose minimiser
+occurs in several documents go on.  Neighbouring windows mostly share a minimiser, so they travel
+to it together, as one row; there each window learns whether a smaller document id has it too.
 
-A window can only repeat if its minimiser, the smallest hash of the shorter runs inside it,
-repeats.  Counting minimisers first leaves most of the text out of the graph.
+Texts are looked up twice by their id, before and after.  Both joins read all columns of the same
+rows, so that Spark exchanges the texts once.
 """
 
 from __future__ import annotations
@@ -22,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import Words, gram_hashes, split_words, text_buffer, text_slices
-from reelhouse.session import written
 
-_CHECK_SEED = 7
+# Windows that travel in one row; each has a bit in a signed 64-bit mask.
+_TOGETHER = 62
 
 
 def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,94 +39,68 @@ def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _minimiser_rows(docs: DataFrame, window: int) -> DataFrame:
+    """(id, minimiser) of ``docs`` (id, text), once for neighbouring windows that share it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            words = split_words(*text_buffer(batch.column(2)))
+            words = split_words(*text_buffer(batch.column(1)))
             at, lowest = _minimisers(words, window)
             row = words.row[at]
             new = np.ones(len(at), dtype=bool)
             new[1:] = (lowest[1:] != lowest[:-1]) | (row[1:] != row[:-1])
-            rows = pa.array(row[new])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(lowest[new].view(np.int64))],
-                names=["id", "key", "minimiser"])
-
-    return docs.mapInArrow(run, "id long, key long, minimiser long")
+                [batch.column(0).take(pa.array(row[new])), pa.array(lowest[new].view(np.int64))],
+                names=["id", "minimiser"])
 
+    return docs.mapInArrow(run, "id long, minimiser long")
 
-def _edge_runs(docs: DataFrame, window: int) -> DataFrame:
-    """Runs of consecutive windows whose minimisers are in the row's ``minimisers``.
 
-    ``edges`` starts and ends with the windows beside the run (0 at a text's end).
-    """
+def _window_runs(marked: DataFrame, text_col: str, window: int) -> DataFrame:
+    """Hashes of neighbouring windows that share one of the ``_minimisers``, from word ``start`` on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            words = split_words(*text_buffer(batch.column(2)))
-            at, lowest = _minimisers(words, window)
-            wanted = batch.column(3)
-            flat = wanted.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            ends = np.concatenate(([0], np.cumsum(wanted.value_lengths().to_numpy(zero_copy_only=False))))
-            first = np.searchsorted(words.row[at], np.arange(batch.num_rows + 1))
-            edge, check = gram_hashes(words.hash, window), gram_hashes(words.hash, window, _CHECK_SEED)
-            begin = np.searchsorted(words.row, np.arange(batch.num_rows))
-            rows, starts, edges, checks = [], [], [], []
-            for i in range(batch.num_rows):
-                a, b = first[i], first[i + 1]
-                inside = np.concatenate(([False], np.isin(lowest[a:b], flat[ends[i]:ends[i + 1]]), [False]))
-                bounds = np.flatnonzero(inside[1:] != inside[:-1])
-                own = np.zeros(b - a + 2, dtype=np.uint64)
-                own[1:-1] = edge[at[a:b]]
-                for s, e in bounds.reshape(-1, 2):
-                    rows.append(i)
-                    starts.append(at[a + s] - begin[i])
-                    edges.append(own[s:e + 2].view(np.int64))
-                    checks.append(check[at[a + s:a + e]].view(np.int64))
-            picked = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(picked), batch.column(1).take(picked), pa.array(starts, pa.int32()),
-                 pa.array(edges, pa.list_(pa.int64())), pa.array(checks, pa.list_(pa.int64()))],
-                names=["id", "key", "start", "edges", "checks"])
-
-    return docs.mapInArrow(run, "id long, key long, start int, edges array<long>, checks array<long>")
-
-
-def _paths(edges: DataFrame) -> DataFrame:
-    """(edge, check, owner, length, tail): the unbranched paths of repeated edges."""
-    graph = (edges.groupBy("edge", "check")
-             .agg(F.min(F.struct("id", "key", "pos")).alias("first"), F.max("id").alias("_last"),
-                  F.min("before").alias("_b0"), F.max("before").alias("_b1"),
-                  F.min("after").alias("_a0"), F.max("after").alias("_a1"))
-             .where("first.id < _last")
-             .selectExpr("edge", "check", "first.*", "_b0 = _b1 and _b0 != 0 as one_before",
-                         "_a0 = _a1 and _a0 != 0 as one_after"))
-    along = Window.partitionBy("id", "key").orderBy("pos")
-    goes_on = (F.col("one_before") & F.lag("one_after", 1, False).over(along)
-               & (F.lag("pos", 1, -2).over(along) + 1 == F.col("pos")))
-    return (graph.withColumn("starts", (~goes_on).cast("int")).withColumn("path", F.sum("starts").over(along))
-            .groupBy(F.col("id").alias("owner"), "key", "path")
-            .agg(F.min_by(F.struct("edge", "check"), "pos").alias("head"), F.count("pos").alias("length"),
-                 F.max_by("edge", "pos").alias("tail"))
-            .select("head.edge", "head.check", "owner", "length", "tail"))
+        for whole in batches:
+            found = whole.select(["_id", "_key", text_col, "_minimisers"])
+            found = found.filter(found.column(3).is_valid())
+            for batch in text_slices(iter([found]), text_col):
+                words = split_words(*text_buffer(batch.column(2)))
+                at, lowest = _minimisers(words, window)
+                repeated = np.isin(lowest, batch.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+                at, lowest = at[repeated], lowest[repeated]
+                row = words.row[at]
+                new = np.ones(len(at), dtype=bool)
+                new[1:] = (lowest[1:] != lowest[:-1]) | (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
+                heads = np.flatnonzero(new)
+                since = np.arange(len(at)) - np.repeat(heads, np.diff(np.append(heads, len(at))))
+                heads = np.flatnonzero(since % _TOGETHER == 0)
+                rows = pa.array(row[heads])
+                begin = np.searchsorted(words.row, row[heads])
+                hashes = pa.ListArray.from_arrays(pa.array(np.append(heads, len(at)), pa.int32()),
+                                                  pa.array(gram_hashes(words.hash, window)[at].view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lowest[heads].view(np.int64)), batch.column(0).take(rows), batch.column(1).take(rows),
+                     pa.array(at[heads] - begin, pa.int32()), hashes],
+                    names=["minimiser", "id", "key", "start", "windows"])
+
+    return marked.mapInArrow(run, "minimiser long, id long, key long, start int, windows array<long>")
 
 
 def _keep(window: int):
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def keep(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def keep(texts: pd.Series, keys: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         out = []
-        for text, found in zip(texts, spans, strict=True):
+        bits = np.arange(_TOGETHER)
+        for text, key, found in zip(texts, keys, repeats, strict=True):
             words = (text or "").encode().split()
             removed = 0
             if found is not None:
-                gone = np.zeros(len(words), dtype=bool)
-                hashes = gram_hashes(split_words(*text_buffer(pa.array([text]))).hash, window).view(np.int64)
-                for place, tail in np.asarray(found).reshape(-1, 2):
-                    start, length = int(place) >> 32, int(place) & 0xFFFFFFFF
-                    if start + length > len(hashes) or hashes[start + length - 1] != tail:
-                        raise ValueError("a repeated path does not lie at its source coordinates")
-                    gone[start:start + length + window - 1] = True
+                runs = np.asarray(found).reshape(-1, 3)
+                runs = runs[runs[:, 0] == key]
+                starts = (runs[:, 1:2] + bits)[(runs[:, 2:] >> bits) & 1 == 1]
+                size = len(words) + 1
+                gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window, minlength=size)) > 0
                 removed = int(gone.sum())
-                words = [w for w, g in zip(words, gone, strict=True) if not g]
+                words = [w for w, g in zip(words, gone[:-1], strict=True) if not g]
             out.append((len(words) + removed, removed, b" ".join(words).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
@@ -144,23 +116,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     given texts.  A null text has no words; a row with a null id loses and removes nothing.
     Rows that repeat an id never remove words from each other.
     """
-    keyed = docs.withColumn("_key", F.xxhash64(text_col))
-    source = keyed.select(F.col(id_col).cast("long").alias("id"), F.col("_key").alias("key"),
-                          F.col(text_col).alias("text")).where("id is not null")
-    seen = _minimiser_rows(source, window)
-    repeated = (seen.groupBy("minimiser").agg(F.min("id").alias("_first"), F.max("id").alias("_last"))
-                .where("_first < _last").select("minimiser"))
-    marked = (seen.join(repeated, "minimiser").groupBy("id", "key")
-              .agg(F.collect_set("minimiser").alias("minimisers")))
-    runs = written(_edge_runs(source.join(marked, ["id", "key"])
-                              .select("id", "key", "text", "minimisers"), window), "windows")
-    edges = (runs.select("id", "key", "start", "edges", F.posexplode("checks").alias("i", "check"))
-             .selectExpr("id", "key", "start + i as pos", "check", "edges[i] as before", "edges[i + 1] as edge",
-                         "edges[i + 2] as after"))
-    spans = (edges.select("edge", "check", "id", "key", "pos").join(_paths(edges), ["edge", "check"])
-             .where("id > owner").groupBy("id", "key")
-             .agg(F.flatten(F.collect_list(F.expr("array(shiftleft(cast(pos as long), 32) + length, tail)")))
-                  .alias("_spans")))
-    spans = spans.select(F.col("id").alias("_id"), F.col("key").alias("_span_key"), "_spans")
-    joined = keyed.join(spans, (F.col(id_col) == F.col("_id")) & (F.col("_key") == F.col("_span_key")), "left")
-    return joined.select(*docs.columns, _keep(window)(F.col(text_col), F.col("_spans")).alias(out))
+    keyed = docs.withColumn("_id", F.col(id_col).cast("long")).withColumn("_key", F.xxhash64(text_col))
+    seen = _minimiser_rows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+                           .where("id is not null"), window)
+    holders = Window.partitionBy("minimiser")
+    marks = (seen.withColumn("_first", F.min("id").over(holders)).withColumn("_last", F.max("id").over(holders))
+             .where("_first < _last").groupBy(F.col("id").alias("_marked"))
+             .agg(F.collect_set("minimiser").alias("_minimisers")))
+    # rows without marks are left out by the reader: a filter here would make this another exchange of the texts
+    runs = _window_runs(keyed.join(marks, F.col("_id") == F.col("_marked"), "left"), text_col, window)
+    windows = runs.repartition("minimiser").select("minimiser", "id", "key", "start",
+                                                   F.posexplode("windows").alias("i", "hash"))
+    first = F.min("id").over(Window.partitionBy("minimiser", "hash"))
+    repeats = (windows.withColumn("_first", first).where("id > _first").groupBy("minimiser", "id", "key", "start")
+               .agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask"))
+               .groupBy(F.col("id").alias("_repeating"))
+               .agg(F.flatten(F.collect_list(F.expr("array(key, cast(start as long), mask)"))).alias("_repeats")))
+    joined = keyed.join(repeats, F.col("_id") == F.col("_repeating"), "left")
+    return joined.select(*docs.columns, _keep(window)(F.col(text_col), F.col("_key"), F.col("_repeats")).alias(out))

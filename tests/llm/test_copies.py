@@ -85,6 +85,14 @@ def test_repeated_passages_match_brute_force(documents, prose, window):
     assert got[None]["repeats"]["n_removed"] == 0 and got[1]["shard"] == "own"
 
 
+def test_texts_are_exchanged_once_for_repeated_passages(spark, documents, prose):
+    shared = prose(40)
+    cut = remove_repeats(documents([(i, f"{prose(20)} {shared}") for i in range(6)]))
+    plan = cut._jdf.queryExecution()
+    assert sorted(r["repeats"]["n_removed"] for r in cut.collect()) == [0, 40, 40, 40, 40, 40]
+    assert re.search(r"ReusedExchange \[[^\]]*\btext#", plan.executedPlan().toString())
+
+
 def test_benchmark_items_are_found_with_edits_and_across_blocks(spark, documents, prose):
     items = [(i, prose(30)) for i in range(6)] + [(90, None), (91, "..."), (92, "zqzqzq")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
