@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.sources.json_files import arrow_filesystem
+from reelhouse.sources.json_files import arrow_filesystem, gathered
 
 RESULT_SCHEMA = "kind string, key string, ok boolean, status int, attempts int, payload string, error string"
 TRANSIENT = {429, 500, 502, 503, 504}
@@ -59,30 +59,32 @@ class LandedFetcher:
 
 
 def _fetch_partition(fetcher, max_retries: int, base_delay: float, sleep=time.sleep):
+    def results(batch: pd.DataFrame) -> Iterator[tuple]:
+        for kind, key, path in zip(batch["kind"], batch["key"], batch["path"]):
+            attempt = 0
+            while True:
+                attempt += 1
+                try:
+                    response = fetcher(kind, key, path)
+                    error = None if response.status == 200 else f"HTTP {response.status}"
+                    transient = response.status in TRANSIENT
+                    wait = response.retry_after
+                except FetchError as exc:
+                    response, error, transient, wait = Response(0), f"network: {exc}", True, None
+                except Exception as exc:
+                    response, error, transient, wait = Response(0), f"{type(exc).__name__}: {exc}", False, None
+                if error is None or not transient or attempt > max_retries:
+                    break
+                sleep(wait if wait is not None else base_delay * 2 ** (attempt - 1))
+            ok = error is None and response.body is not None and _is_json(response.body)
+            if error is None and not ok:
+                error = "payload is not JSON"
+            yield kind, key, ok, int(response.status), attempt, response.body if ok else None, error
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["kind", "key", "ok", "status", "attempts", "payload", "error"]
         for batch in batches:
-            rows = []
-            for kind, key, path in zip(batch["kind"], batch["key"], batch["path"]):
-                attempt = 0
-                while True:
-                    attempt += 1
-                    try:
-                        response = fetcher(kind, key, path)
-                        error = None if response.status == 200 else f"HTTP {response.status}"
-                        transient = response.status in TRANSIENT
-                        wait = response.retry_after
-                    except FetchError as exc:
-                        response, error, transient, wait = Response(0), f"network: {exc}", True, None
-                    except Exception as exc:
-                        response, error, transient, wait = Response(0), f"{type(exc).__name__}: {exc}", False, None
-                    if error is None or not transient or attempt > max_retries:
-                        break
-                    sleep(wait if wait is not None else base_delay * 2 ** (attempt - 1))
-                ok = error is None and response.body is not None and _is_json(response.body)
-                if error is None and not ok:
-                    error = "payload is not JSON"
-                rows.append((kind, key, ok, int(response.status), attempt, response.body if ok else None, error))
-            yield pd.DataFrame(rows, columns=["kind", "key", "ok", "status", "attempts", "payload", "error"])
+            yield from gathered(results(batch), columns, text_at=5)
     return run
 
 

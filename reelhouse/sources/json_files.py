@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 LANDED_SCHEMA = "landed_path string, entity string, ingestion_date date, bytes long"
 
+# Text that a task gathers before it hands rows on, so that its memory does not grow with the files.
+GATHERED_BYTES = 8 << 20
+
 
 def arrow_filesystem(root: str):
     """Arrow file system and path for a folder given as a URI (``file:/…``, ``hdfs://…``) or a local path."""
@@ -107,16 +110,31 @@ def _is_object(text: str) -> bool:
 def _read_files(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = arrow_filesystem(root)
-        for batch in batches:
-            texts = []
-            for path in batch["path"]:
+
+        def rows(paths) -> Iterator[tuple]:
+            for path in paths:
                 with filesystem.open_input_stream(f"{base}/{path}") as handle:
-                    texts.append(handle.read().decode("utf-8", errors="replace"))
-            yield pd.DataFrame({"path": batch["path"], "text": pd.Series(texts, dtype="object"),
-                                "status": pd.Series(["ok" if _is_object(t) else "corrupt" for t in texts], dtype="object")})
+                    text = handle.read().decode("utf-8", errors="replace")
+                yield path, text, "ok" if _is_object(text) else "corrupt"
+
+        for batch in batches:
+            yield from gathered(rows(batch["path"]), ["path", "text", "status"], text_at=1)
     return run
 
 
+def gathered(rows: Iterator[tuple], columns: list[str], text_at: int) -> Iterator[pd.DataFrame]:
+    """The rows as data frames of about ``GATHERED_BYTES`` of text, counted in column ``text_at``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[text_at] or "")
+        if size >= GATHERED_BYTES:
+            yield pd.DataFrame(held, columns=columns, dtype="object")
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns, dtype="object")
+
+
 def read_document_files(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """Every ``*.json`` file of the ``ingestion_date=*`` folders of ``folder``: path, date, text, status.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from casebuilders import as_sorted
 from pyspark.sql import functions as F
 
@@ -96,6 +97,16 @@ def test_fetch_retries_and_isolates(spark):
     assert got["4"]["ok"] and got["5"]["payload"] == '{"id": 5}'
 
 
+def test_long_payloads_are_handed_on_in_small_frames():
+    def long_answer(kind, key, path):
+        return fetch.Response(200, '"' + "x" * (json_files.GATHERED_BYTES // 2) + '"')
+
+    requests = pd.DataFrame({"kind": "credits", "key": [str(i) for i in range(7)], "path": "p"})
+    frames = list(fetch._fetch_partition(long_answer, 0, 0)(iter([requests])))
+    assert [len(f) for f in frames] == [2, 2, 2, 1]
+    assert [key for f in frames for key in f["key"]] == list(requests["key"])
+
+
 def test_keyed_fetch_from_landed_copy(spark, sf0001):
     from reelhouse import jobs
     outcome = {(r["kind"], r["ok"]): r["n"] for r in jobs.keyed_fetch(spark, sf0001).groupBy("kind", "ok").agg(
