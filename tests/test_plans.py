@@ -57,3 +57,20 @@ def test_people_are_looked_up_before_collaboration_pairs_are_formed(spark, sf001
     pairs = next(i for i, line in enumerate(lines) if "Join Inner" in line and "person_a_id" in line)
     assert any("Join LeftSemi" in line for line in lines[pairs:])
     assert not any("Join" in line for line in lines[:pairs])
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_credits_lie_by_film_when_they_merge(spark, sf001, large_tables):
+    fact = plan(jobs.fact_credit(spark, sf001))
+    assert "Exchange hashpartitioning(movie_id" in fact and ", department#" not in "".join(
+        line for line in fact.splitlines() if "Exchange hashpartitioning(" in line)
+    pairs = plan(jobs.key_credits(spark, sf001))
+    assert not any("role#" in line for line in pairs.splitlines() if "Exchange hashpartitioning(" in line)
