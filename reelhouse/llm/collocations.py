@@ -105,8 +105,8 @@ def maybe_in(known: np.ndarray, prints: np.ndarray) -> np.ndarray:
                             for place in (prints & np.uint64(FILTER_BITS - 1), mix(prints) & np.uint64(FILTER_BITS - 1))])
 
 
-def _filter(frequent: DataFrame) -> np.ndarray:
-    """A bit table of fixed size that holds the fingerprints; when it fills up, fewer runs are left out early."""
+def bit_table(frequent: DataFrame) -> np.ndarray:
+    """A bit table of fixed size that holds the fingerprints (column ``print``); when it fills up, it rules out fewer others."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +182,7 @@ def frequent_phrases(docs: DataFrame, rule: Collocations) -> DataFrame:
     prints = written(_frequent(docs, range(min(rule.longest, 2) + 1), rule), "prints")
     level = prints
     for size in range(3, rule.longest + 1):
-        level = written(_frequent(docs, range(size, size + 1), rule, _filter(level)), "prints")
+        level = written(_frequent(docs, range(size, size + 1), rule, bit_table(level)), "prints")
         prints = prints.union(level)
     asked = (prints.select("print", "first").union(prints.select("print", "last")).distinct()
              .groupBy(F.col("first").alias("id")).agg(F.collect_list("print").alias("wanted")))

@@ -6,7 +6,7 @@ shingle hashes gives two signature slots, its minimum and its maximum, so a sign
 pair counts as linked only when its full sets reach the similarity.
 
 Equal sets are merged before any pairing, and a bucket is compared through single hubs
-first; only texts that a hub leaves in different groups are compared directly.
+first; only texts that a hub leaves in different groups are compared directly, in blocks.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.collocations import bit_table, maybe_in
+from reelhouse.llm.ngram_join import NgramJoin, linked_in_clusters
 from reelhouse.llm.words import gram_hashes, mix, split_words, text_buffer, text_slices
 from reelhouse.operators.graph import connected_components
 from reelhouse.session import written
@@ -103,28 +105,23 @@ def _signatures(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, set_a long, set_b long, bands array<long>")
 
 
-def _shingle_sets(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """(id, shingles): the sorted distinct hashes of each document as packed 64-bit values."""
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """(id, shingles): the sorted distinct hashes of each wanted document as packed 64-bit values.
+
+    A bit table of the wanted ids picks the texts where they lie, so they are not exchanged.  It lets
+    a few other documents through; a join with the wanted ids must follow.
+    """
+    known = bit_table(wanted.select(F.xxhash64("id").alias("print")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        picked = (b.filter(pa.array(maybe_in(known, b.column(2).to_numpy().view(np.uint64)))) for b in batches)
+        for batch in text_slices(picked, "text"):
             shingles, bounds = _distinct_shingles(batch, rule.words)
             packed = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
-    return docs.mapInArrow(run, "id long, shingles binary")
-
-
-def _shingle_rows(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """(id, shingle): one row per distinct shingle of a document."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            shingles, bounds = _distinct_shingles(batch, rule.words)
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(bounds))))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(shingles.view(np.int64))], names=["id", "shingle"])
-
-    return docs.mapInArrow(run, "id long, shingle long")
+    rows = docs.where("id is not null").select("id", "text", F.xxhash64("id").alias("print"))
+    return rows.mapInArrow(run, "id long, shingles binary")
 
 
 def _shared_size(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -136,8 +133,7 @@ def _shared_size(left: pd.Series, right: pd.Series) -> pd.Series:
 def _linked(pairs: DataFrame, docs: DataFrame, rule: NearDuplicates) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = written(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = _shingle_sets(docs.join(wanted, "id", "left_semi").select("id", "text"), rule)
+    sets = _shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")), rule)
     sets = written(sets.dropDuplicates(["id"]), "sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
@@ -164,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, rule: NearDuplicates = NearDuplicates
     buckets = _with_hubs(written(members.join(sizes, "band"), "buckets"))
     links = _linked(buckets.where("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct(),
                     source, rule)
-    links = links.union(_linked(_across_groups(buckets, links, source, rule), source, rule))
+    links = links.union(_across_groups(buckets, links, source, rule))
     # one set may stand for several ids, and one id may have several sets
     same = signed.where("n > 0 and id is not null").join(classes.select("set_a", "set_b", "rep"), ["set_a", "set_b"])
     links = links.union(same.where("id != rep").select("rep", "id").distinct())
@@ -188,38 +184,22 @@ def _with_hubs(buckets: DataFrame) -> DataFrame:
 
 
 def _across_groups(buckets: DataFrame, links: DataFrame, source: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Pairs that may be linked though the hub comparisons left them in different groups.
+    """(a, b): links between sets that share a bucket, though the hub comparisons left them in different groups.
 
-    Three exact filters keep this small in a group of thousands of edited copies; none can
-    lose a similar pair.  Similar sets share one of their rarest shingles: with n shingles,
-    one among the n - ceil(similarity * n) + 1 rarest.  Shingles that no other set has can't
-    be shared.  And of two sets measured against the same pivot, the common part is at most
-    the smaller part inside the pivot plus the smaller shareable part outside it.
+    Sets that meet in such buckets form a cluster.  All sets of a cluster are compared in blocks of bounded
+    size, and each comes back with the smallest id it reaches in a block.  So a group of thousands of edited
+    copies makes a row or a few for each copy, never one for each pair.
     """
     labels = connected_components(links, "a", "b").select(F.col("vertex").alias("rep"), "label")
     placed = buckets.join(labels, "rep", "left").withColumn("label", F.coalesce("label", "rep"))
-    split = placed.groupBy("band").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo < _hi")
-    pivot = F.max(F.struct("met", "hub"))["hub"].alias("pivot")
-    open_ids = placed.join(split.select("band"), "band").select("rep").distinct()
-    open_sets = written(placed.join(open_ids, "rep").groupBy(F.col("rep").alias("id"), "n", "label").agg(pivot), "open")
-    wanted = open_sets.select("id").union(open_sets.select("pivot")).distinct()
-    shingles = written(_shingle_rows(source.join(wanted, "id", "left_semi").select("id", "text"), rule).distinct(),
-                       "shingles")
-    counts = shingles.groupBy("shingle").agg(F.count("id").alias("uses"))
-    used = written(shingles.join(counts, "shingle").join(open_sets, "id"), "used")
-    inside = used.where("uses > 1").join(shingles.select(F.col("id").alias("pivot"), "shingle"), ["pivot", "shingle"])
-    shares = (used.groupBy("id").agg(F.count_if(F.col("uses") > 1).alias("most"))
-              .join(inside.groupBy("id").agg(F.count("shingle").alias("inside")), "id", "left").na.fill(0, ["inside"]))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("uses", "shingle"))
-    rare = written(used.withColumn("rank", rank).where(f"uses > 1 and rank <= n - ceil({rule.percent} * n / 100) + 1")
-                   .select("id", "n", "label", "pivot", "shingle").join(shares, "id"), "rare")
-    groups = rare.select("shingle", "label").distinct()
-    meet = groups.join(groups.withColumnRenamed("label", "other"), "shingle").where("label < other")
-    facts = ["id", "n", "pivot", "most", "inside"]
-    left = rare.select("shingle", "label", F.struct(*facts).alias("a"))
-    right = rare.select("shingle", F.col("label").alias("other"), F.struct(*facts).alias("b"))
-    shared = """least(a.n, b.n, a.most, b.most, if(a.pivot = b.pivot, least(a.inside, b.inside)
-                + least(a.most - a.inside, b.most - b.inside), a.n))"""
-    return (meet.join(left, ["shingle", "label"])
-            .join(right, ["shingle", "other"]).where(f"{100 + rule.percent} * {shared} >= {rule.percent} * (a.n + b.n)")
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    split = placed.groupBy("band").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"),
+                                       F.min("rep").alias("first")).where("_lo < _hi")
+    meet = buckets.join(split.select("band", "first"), "band").where("rep != first").select("rep", "first").distinct()
+    clusters = written(connected_components(meet, "rep", "first").select(
+        F.col("vertex").alias("id"), F.col("label").alias("cluster")), "clusters")
+    sets = _shingle_sets(source, clusters, rule).where("length(shingles) > 0")
+    sets = written(sets.join(clusters, "id").distinct().select(
+        "id", "cluster", F.col("shingles").alias("grams"), (F.length("shingles") / 8).cast("long").alias("n"),
+        F.lit(1).cast("long").alias("copies")), "open")
+    found = linked_in_clusters(sets, NgramJoin(words=rule.words, percent=rule.percent))
+    return written(found.where("id != root").select(F.col("root").alias("a"), F.col("id").alias("b")).distinct(), "across")

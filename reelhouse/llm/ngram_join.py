@@ -214,6 +214,22 @@ def _cell(rule: NgramJoin):
     return run
 
 
+def linked_in_clusters(sets: DataFrame, rule: NgramJoin) -> DataFrame:
+    """(id, root, links) of the sets linked with others of their cluster, from (id, n, grams, copies, cluster).
+
+    A cluster's product is taken in blocks, whose cells go to different tasks.  A set has one row for
+    each cell in which it is linked; ``root`` is the smallest id that it reaches there.
+    """
+    needed = F.greatest(F.sum("n") / rule.block_grams, F.count("n") / rule.block_docs)
+    blocks = sets.groupBy("cluster").agg(F.ceil(needed).cast("int").alias("blocks"))
+    dealt = (sets.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
+    cells = dealt.select("id", "copies", "grams", "cluster", "block", F.least("block", "other").alias("low"),
+                         F.greatest("block", "other").alias("high"))
+    cells = cells.repartition("cluster", "low", "high").groupBy("cluster", "low", "high")
+    return cells.applyInArrow(_cell(rule), "id long, root long, links long")
+
+
 def _clusters(classes: DataFrame) -> DataFrame:
     """(id, cluster) of the sets that agree with another one in a whole part."""
     keys = classes.select("id", F.explode("keys").alias("key"))
@@ -240,15 +256,7 @@ def ngram_join(docs: DataFrame, rule: NgramJoin = NgramJoin(), id_col: str = "do
     sets = _sets(source.join(clusters.select("id"), "id", "left_semi").select("id", "text"), rule)
     sets = written(sets.dropDuplicates(["id", "set_a"]).join(classes.select("id", "set_a", "copies"), ["id", "set_a"])
                    .join(clusters, "id"), "sets")
-    needed = F.greatest(F.sum("n") / rule.block_grams, F.count("n") / rule.block_docs)
-    blocks = sets.groupBy("cluster").agg(F.ceil(needed).cast("int").alias("blocks"))
-    dealt = (sets.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
-    cells = dealt.select("id", "copies", "grams", "cluster", "block", F.least("block", "other").alias("low"),
-                         F.greatest("block", "other").alias("high"))
-    # the cells of a large cluster go to different tasks
-    cells = cells.repartition("cluster", "low", "high").groupBy("cluster", "low", "high")
-    found = written(cells.applyInArrow(_cell(rule), "id long, root long, links long"), "links")
+    found = written(linked_in_clusters(sets, rule), "links")
     # a copy is linked with its own class, and one id may have several sets
     same = full.join(classes.select("set_a", "set_b", F.col("id").alias("first"), "copies"), ["set_a", "set_b"])
     edges = found.select("id", "root").union(same.where("id != first").select("id", "first")).distinct()

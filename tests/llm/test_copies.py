@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from reelhouse.llm.decontaminate import Benchmark, contained_items, letters
-from reelhouse.llm.near_dedup import NearDuplicates, near_duplicate_groups
+from reelhouse.llm.near_dedup import NearDuplicates, _across_groups, near_duplicate_groups
 from reelhouse.llm.substring_dedup import remove_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -60,6 +60,14 @@ def test_repeated_rows_of_an_id_are_kept_once(spark, documents, prose):
     assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (3, None)], key=str)
 
 
+def test_edited_copies_that_meet_no_hub_link_without_a_row_for_each_pair(spark, documents, prose):
+    source, base = random.Random(2), prose(200)
+    docs = documents([(i, _edited(base, 2, source)) for i in range(60)]).selectExpr("doc_id as id", "text")
+    buckets = spark.range(60).selectExpr("id as rep", "197L as n", "7L as band", "60L as size", "0L as hub", "60L as met")
+    links = _across_groups(buckets, spark.createDataFrame([], "a long, b long"), docs, NearDuplicates(words=4)).collect()
+    assert sorted(map(tuple, links)) == [(0, i) for i in range(1, 60)]
+
+
 def test_near_duplicates_of_an_empty_table(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
