@@ -9,6 +9,7 @@ without a piece become byte pieces.  Every batch is checked against the sentence
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 CACHED_WORDS = 400_000
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 64
 SHORT = 64
 NO_PAIR = 1 << 30
 _PROBES = ("a  b", " a ", "ÀﬁＡé", "a\tb\nc", "　 x", "A­​B")
@@ -49,7 +50,7 @@ class MergeVocabulary:
         # Words can be encoded alone if no piece goes on after a letter with a space mark.
         apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # ids packed as 32-bit numbers, to save memory
         self.letters = -1 - np.arange(0x110000)  # a character without a piece stays below zero
         for piece in self.ids:
             if len(piece) == 1:
@@ -153,8 +154,8 @@ class MergeVocabulary:
             new = list(met)
         merged = self.merge_together(new)
         self.check(merged)
-        self.known |= merged
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+        self.known |= {word: array("i", ids).tobytes() for word, ids in merged.items()}
+        return [array("i", b"".join(map(self.known.__getitem__, words))).tolist() for words in parts]
 
     def check(self, merged: dict[str, tuple[int, ...]]) -> None:
         """Compare merged words with the library's pieces."""

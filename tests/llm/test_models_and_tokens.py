@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -145,6 +146,16 @@ def test_token_counts_and_pieces_equal_the_libraries(documents):
     assert rows[1][0] == rows[2][0] == 0 and rows[1][1]["ids"] == [] and rows[3][1]["decoded"] == "The cat  sat."
 
 
+def test_words_that_were_met_take_little_memory():
+    pieces = MergeVocabulary(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    texts = [_text(random.Random(i), "aeioubdklmnrst", 500) for i in range(40)]
+    tracemalloc.start()
+    pieces.encode(texts)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 200 * len(pieces.known)
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     source = np.random.default_rng(3)
     vectors = source.normal(size=(900, 16))
