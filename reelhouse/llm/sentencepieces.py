@@ -9,11 +9,9 @@ without a piece become byte pieces.  Every batch is checked against the sentence
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,10 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 ROWS_AT_ONCE = 64
+CHECKED_TOGETHER = 64
+DECODED_TOGETHER = 1 << 16
 SHORT = 64
 NO_PAIR = 1 << 30
+_SPACED_WORDS = re.compile(" *[^ ]+| +")
 _PROBES = ("a  b", " a ", "ÀﬁＡé", "a\tb\nc", "　 x", "A­​B")
 
 
@@ -41,27 +42,42 @@ class MergeVocabulary:
         self.places = {pieces[i]: places[library.get_score(i)] for i in plain}
         self.ids = {pieces[i]: i for i in plain}
         self.bytes = {int(pieces[i][3:-1], 16): i for i in range(size) if library.is_byte(i)}
-        self.texts = {i: pieces[i].replace(SPACE, " ").encode() for i in plain} | {
-            i: bytes([b]) for b, i in self.bytes.items()}
+        texts = [b""] * size
+        for i in plain:
+            texts[i] = pieces[i].replace(SPACE, " ").encode()
+        for b, i in self.bytes.items():
+            texts[i] = bytes([b])
+        self.texts = np.frombuffer(b"".join(texts), dtype=np.uint8)
+        self.sizes = np.fromiter(map(len, texts), np.int64, size)
+        self.starts = np.cumsum(self.sizes) - self.sizes
         if len(self.bytes) != 256 or any(library.is_unused(i) for i in plain):
             raise ValueError("expected a vocabulary with all byte pieces and no unused piece")
         if any(library.normalize(p) != SPACE + p.replace(" ", SPACE) for p in _PROBES):
             raise ValueError("expected a model that only adds a leading space and marks spaces")
         # Words can be encoded alone if no piece goes on after a letter with a space mark.
-        apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)")
+        self.apart = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.known: dict[str, bytes] = {}  # ids packed as 32-bit numbers, to save memory
-        self.letters = -1 - np.arange(0x110000)  # a character without a piece stays below zero
+        self.letters = -1 - np.arange(0x110000, dtype=np.int32)  # a character without a piece stays below zero
         for piece in self.ids:
             if len(piece) == 1:
                 self.letters[ord(piece)] = self.ids[piece]
-        joins = sorted((self.ids[p[:k]] << 32 | self.ids[p[k:]], self.places[p], self.ids[p]) for p in self.ids
-                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
-        self.pairs, self.pair_places, self.pair_ids = np.array([*joins, (1 << 62, NO_PAIR, -1)], dtype=np.int64).T.copy()
-
-    def merge(self, text: str) -> tuple[int, ...]:
-        """Piece ids of one run of marked text."""
-        symbols: list[str] = list(text)
+        self.letters[ord(" ")] = self.letters[ord(SPACE)]
+        joins = np.array([(self.ids[p[:k]] << 32 | self.ids[p[k:]], self.places[p], self.ids[p]) for p in self.ids
+                          for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids] + [(1 << 62, NO_PAIR, -1)])
+        self.pairs, self.pair_places, self.pair_ids = joins[np.argsort(joins[:, 0])].T.copy()
+
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that are encoded alone, each without the space before it."""
+        text = text.replace(SPACE, " ")
+        if not text or not self.apart:
+            return [text] if text else []
+        if "  " in f" {text} ":
+            return [word[1:] for word in _SPACED_WORDS.findall(f" {text}")]
+        return text.split(" ")
+
+    def merge(self, word: str) -> list[int]:
+        """Piece ids of one word and the space before it."""
+        symbols: list[str] = list(f" {word}".replace(" ", SPACE))
         size = len(symbols)
         place = self.places.get
         # an entry is the place of the pair's score, then the position of its left symbol
@@ -93,7 +109,7 @@ class MergeVocabulary:
                 ids.append(known)
             else:
                 ids += [self.bytes[b] for b in symbol.encode()]
-        return tuple(ids)
+        return ids
 
     def _place(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(place, id) of the piece that each two neighbours make; NO_PAIR if they make none."""
@@ -101,72 +117,93 @@ class MergeVocabulary:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.pair_places[at], NO_PAIR), self.pair_ids[at]
 
-    def merge_together(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """``merge`` for many short words at once: each round merges the top pair of every word's agenda.
+    def merge_together(self, words: list[str]) -> dict[str, bytes]:
+        """Packed ids of many words: each round merges the top pair of every word's agenda.
 
         Long words, where that would take many rounds, go alone.
         """
-        letters = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters = self.letters[np.frombuffer(" ".join(["", *words]).encode("utf-32-le"), dtype=np.uint32)].astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         long = sizes > SHORT
         word = np.repeat(np.arange(len(words)), sizes)
-        merged = {words[i]: self.merge(words[i]) for i in np.flatnonzero(long).tolist()}
+        merged = {words[i]: np.array(self.merge(words[i]), dtype=np.int32).tobytes() for i in np.flatnonzero(long).tolist()}
         symbol, word = letters[~long[word]], word[~long[word]]
-        place, joined = np.full(len(word), NO_PAIR), np.full(len(word), -1)
-        here = np.flatnonzero(word[1:] == word[:-1])
-        place[here], joined[here] = self._place(symbol[here], symbol[here + 1])
-        done: list[tuple[np.ndarray, np.ndarray]] = []
-        while len(word):
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            top = np.minimum.reduceat(place << 32 | np.arange(len(word)), starts)
-            going = top < NO_PAIR << 32
-            stays = np.repeat(going, np.diff(starts, append=len(word)))
-            done.append((word[~stays], symbol[~stays]))
-            at = top[going] & 0xFFFFFFFF
-            symbol[at] = joined[at]
-            place[at] = place[at + 1]
-            stays[at + 1] = False
-            now = np.cumsum(stays)[at] - 1
-            word, symbol, place, joined = word[stays], symbol[stays], place[stays], joined[stays]
-            near = np.concatenate((now, now[now > 0] - 1))
-            near = near[near + 1 < len(word)]
-            place[now] = NO_PAIR
-            near = near[word[near] == word[near + 1]]
-            place[near], joined[near] = self._place(symbol[near], symbol[near + 1])
-        if done:
-            word, symbol = (np.concatenate(column) for column in zip(*done, strict=True))
-            order = np.argsort(word, kind="stable")
-            spelt = set(word[symbol < 0].tolist())
-            ids, word = symbol[order].tolist(), word[order]
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            for i, a, b in zip(word[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ids)], strict=True):
-                merged[words[i]] = tuple(ids[a:b]) if i not in spelt else tuple(chain.from_iterable(
-                    (s,) if s >= 0 else (self.bytes[b] for b in chr(-1 - s).encode()) for s in ids[a:b]))
-        return merged
-
-    def encode(self, texts: Iterable[str]) -> list[list[int]]:
-        """Piece ids of each text.  The library encodes the new words too; a difference is an error."""
-        parts = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if not len(word):
+            return merged
+        starts, end = np.flatnonzero(np.diff(word, prepend=-1)), len(word)
+        # neighbours are kept as positions; ``end`` stands for none, and makes no piece with any symbol
+        symbol, alive = np.append(symbol, -1), np.ones(end, dtype=bool)
+        after, before = np.arange(1, end + 2), np.arange(-1, end)
+        after[starts[1:] - 1] = before[starts] = end
+        place, joined = self._place(symbol, symbol[after.clip(max=end)])
+        agenda = place << 32 | np.arange(end + 1)
+        while True:
+            top = np.minimum.reduceat(agenda[:end], starts)
+            left = top[top < NO_PAIR << 32] & 0xFFFFFFFF
+            if not len(left):
+                break
+            right = after[left]
+            symbol[left] = joined[left]
+            alive[right] = False
+            agenda[right] = NO_PAIR << 32
+            after[left] = following = after[right]
+            before[following] = left
+            first = np.concatenate((before[left], left))
+            place, joined[first] = self._place(symbol[first], symbol[np.concatenate((left, following))])
+            agenda[first] = place << 32 | first
+        word, symbol = self._spell(word[alive], symbol[:end][alive])
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        ids, ends = symbol.astype(np.int32).tobytes(), np.append(starts[1:], len(word))
+        return merged | {words[i]: ids[a:b] for i, a, b in zip(
+            word[starts].tolist(), (4 * starts).tolist(), (4 * ends).tolist(), strict=True)}
+
+    def _spell(self, word: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Put byte pieces in the place of characters without a piece."""
+        odd = np.flatnonzero(symbol < 0)
+        if not len(odd):
+            return word, symbol
+        spelt = [[self.bytes[b] for b in chr(-1 - s).encode()] for s in symbol[odd].tolist()]
+        times = np.ones(len(symbol), dtype=np.int64)
+        times[odd] = [len(ids) for ids in spelt]
+        symbol = np.repeat(symbol, times)
+        symbol[symbol < 0] = np.concatenate(spelt)
+        return np.repeat(word, times), symbol
+
+    def packed(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Piece ids of each text as an array.  The library encodes the new words too; a difference is an error."""
+        parts = [self.words(text) for text in texts]
         met = set().union(*parts)
-        new = [word for word in met if word not in self.known]
+        new = met.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(met)
-        merged = self.merge_together(new)
+            self.known = {word: self.known[word] for word in met - new}
+        merged = self.merge_together(list(new))
         self.check(merged)
-        self.known |= {word: array("i", ids).tobytes() for word, ids in merged.items()}
-        return [array("i", b"".join(map(self.known.__getitem__, words))).tolist() for words in parts]
+        self.known |= merged
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in parts]
 
-    def check(self, merged: dict[str, tuple[int, ...]]) -> None:
-        """Compare merged words with the library's pieces."""
-        texts = [w[1:].replace(SPACE, " ") for w in merged]
-        for (word, own), ids in zip(merged.items(), self.library.encode(texts, num_threads=1), strict=True):
-            if word != SPACE and own != tuple(ids):
-                raise ValueError(f"pieces of {word!r} differ from those of the sentencepiece library")
-
-    def decode(self, ids: list[int]) -> str:
+    def encode(self, texts: Iterable[str]) -> list[list[int]]:
+        """Piece ids of each text."""
+        return [ids.tolist() for ids in self.packed(texts)]
+
+    def check(self, merged: dict[str, bytes]) -> None:
+        """Compare merged words with the library's pieces, many words in one text where spaces keep them apart."""
+        apart = [word for word in merged if self.apart and word and word[-1] != " "]
+        groups = [apart[i:i + CHECKED_TOGETHER] for i in range(0, len(apart), CHECKED_TOGETHER)]
+        groups += [[word] for word in merged if word and not (self.apart and word[-1] != " ")]
+        for words, ids in zip(groups, self.library.encode([" ".join(words) for words in groups], num_threads=1), strict=True):
+            if b"".join(map(merged.__getitem__, words)) != np.array(ids, dtype=np.int32).tobytes():
+                raise ValueError(f"pieces of {words!r} differ from those of the sentencepiece library")
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; the leading space of the first piece is the one that encoding added."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        ids, parts = np.asarray(ids, dtype=np.int32), []
+        for first in range(0, len(ids), DECODED_TOGETHER):
+            some = ids[first:first + DECODED_TOGETHER]
+            sizes = self.sizes[some]
+            before = np.cumsum(sizes) - sizes
+            at = np.repeat(self.starts[some] - before, sizes)
+            parts.append(self.texts[at + np.arange(len(at))].tobytes())
+        return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=1)
@@ -186,8 +223,7 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
         vocabulary = merge_vocabulary(model)
         for texts in batches:
             for first in range(0, len(texts), ROWS_AT_ONCE):
-                ids = vocabulary.encode(t or "" for t in texts[first:first + ROWS_AT_ONCE])
-                yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids],
-                                    "decoded": [vocabulary.decode(i) for i in ids]})
+                ids = vocabulary.packed(t or "" for t in texts[first:first + ROWS_AT_ONCE])
+                yield pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(i) for i in ids]})
 
     return run(text)

@@ -156,6 +156,22 @@ def test_words_that_were_met_take_little_memory():
     assert used < 200 * len(pieces.known)
 
 
+def test_words_in_use_are_not_merged_again_when_too_many_were_met(monkeypatch):
+    monkeypatch.setattr("reelhouse.llm.sentencepieces.CACHED_WORDS", 100)
+    merged = []
+
+    class Counted(MergeVocabulary):
+        def check(self, words):
+            merged.append(len(words))
+            super().check(words)
+
+    pieces = Counted(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    words = [f"w{i}" for i in range(120)]
+    pieces.encode([" ".join(words[:80])])
+    pieces.encode([" ".join(words)])
+    assert merged == [80, 40]
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     source = np.random.default_rng(3)
     vectors = source.normal(size=(900, 16))
