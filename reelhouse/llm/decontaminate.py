@@ -13,11 +13,11 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import mix
+from reelhouse.llm.words import mix, text_lists
 
 GRAM = 12
 EDIT_RATE = 0.06
@@ -125,11 +125,13 @@ def contained_items(text: Column, benchmark: DataFrame, id_col: str = "item_id",
 
 
 def _search(index):
-    @F.pandas_udf("item array<long>, edits array<int>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("item array<long>, edits array<int>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         benchmark = index.value
-        for texts in batches:
+        for texts in text_lists(batches):
             found = [benchmark.find(t) for t in texts]
-            yield pd.DataFrame({"item": [list(f) for f in found], "edits": [list(f.values()) for f in found]})
+            yield pa.StructArray.from_arrays([pa.array([list(f) for f in found], pa.list_(pa.int64())),
+                                              pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))],
+                                             ["item", "edits"])
 
     return search

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.compression import DICTIONARY_BYTES, compressor, excerpt, samples
+from reelhouse.llm.words import text_lists
 
 UNKNOWN = "und"
 BLOCK_BYTES = 2048
@@ -49,8 +50,8 @@ def language_of(text: Column, languages: dict[str, bytes], min_margin: float = 0
     the first language of ``languages`` wins.
     """
 
-    @F.pandas_udf("lang string, score double, accepted boolean")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double, accepted boolean")
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         models = {lang: compressor(words) for lang, words in languages.items()}
 
         def one(value: str | None) -> tuple[str, float, bool]:
@@ -64,7 +65,9 @@ def language_of(text: Column, languages: dict[str, bytes], min_margin: float = 0
             share = 1 / (1 + sum(0.5 ** min(size - sizes[best], 99) for size in others))
             return best, share, not others or min(others) >= sizes[best] * (1 + min_margin)
 
-        for texts in batches:
-            yield pd.DataFrame([one(t) for t in texts], columns=["lang", "score", "accepted"])
+        for texts in text_lists(batches):
+            lang, score, accepted = zip(*map(one, texts), strict=True)
+            yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64()),
+                                              pa.array(accepted, pa.bool_())], ["lang", "score", "accepted"])
 
     return classify(text)

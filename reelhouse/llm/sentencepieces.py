@@ -14,14 +14,15 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelhouse.llm.words import text_lists
+
 SPACE = "▁"
 CACHED_WORDS = 150_000
-ROWS_AT_ONCE = 64
 CHECKED_TOGETHER = 64
 DECODED_TOGETHER = 1 << 16
 SHORT = 64
@@ -218,12 +219,12 @@ def encode_and_decode(text: Column, model: bytes) -> Column:
     The library encodes the words that are new in each batch too; a difference stops the job.
     """
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = merge_vocabulary(model)
-        for texts in batches:
-            for first in range(0, len(texts), ROWS_AT_ONCE):
-                ids = vocabulary.packed(t or "" for t in texts[first:first + ROWS_AT_ONCE])
-                yield pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(i) for i in ids]})
+        for texts in text_lists(batches):
+            ids = vocabulary.packed(t or "" for t in texts)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())),
+                                              pa.array([vocabulary.decode(i) for i in ids], pa.string())], ["ids", "decoded"])
 
     return run(text)

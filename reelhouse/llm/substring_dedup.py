@@ -14,12 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.words import Words, gram_hashes, split_words, text_buffer, text_slices
+from reelhouse.llm.words import Words, gram_hashes, row_lists, split_words, text_buffer, text_slices
 
 # Windows that travel in one row; each has a bit in a signed 64-bit mask.
 _TOGETHER = 62
@@ -86,23 +85,27 @@ def _window_runs(marked: DataFrame, text_col: str, window: int) -> DataFrame:
 
 
 def _keep(window: int):
-    @F.pandas_udf("n_words long, n_removed long, kept string")
-    def keep(texts: pd.Series, keys: pd.Series, repeats: pd.Series) -> pd.DataFrame:
-        out = []
-        bits = np.arange(_TOGETHER)
-        for text, key, found in zip(texts, keys, repeats, strict=True):
-            words = (text or "").encode().split()
-            removed = 0
-            if found is not None:
-                runs = np.asarray(found).reshape(-1, 3)
-                runs = runs[runs[:, 0] == key]
-                starts = (runs[:, 1:2] + bits)[(runs[:, 2:] >> bits) & 1 == 1]
-                size = len(words) + 1
-                gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window, minlength=size)) > 0
-                removed = int(gone.sum())
-                words = [w for w, g in zip(words, gone[:-1], strict=True) if not g]
-            out.append((len(words) + removed, removed, b" ".join(words).decode()))
-        return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
+    bits = np.arange(_TOGETHER)
+
+    def one(text: str | None, key: int, found: list[int] | None) -> tuple[int, int, str]:
+        words = (text or "").encode().split()
+        removed = 0
+        if found is not None:
+            runs = np.array(found, dtype=np.int64).reshape(-1, 3)
+            runs = runs[runs[:, 0] == key]
+            starts = (runs[:, 1:2] + bits)[(runs[:, 2:] >> bits) & 1 == 1]
+            size = len(words) + 1
+            gone = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(starts + window, minlength=size)) > 0
+            removed = int(gone.sum())
+            words = [w for w, g in zip(words, gone[:-1], strict=True) if not g]
+        return len(words) + removed, removed, b" ".join(words).decode()
+
+    @F.arrow_udf("n_words long, n_removed long, kept string")
+    def keep(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for rows in row_lists(batches):
+            n_words, n_removed, kept = zip(*map(one, *rows), strict=True)
+            yield pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
+                                              pa.array(kept, pa.string())], ["n_words", "n_removed", "kept"])
 
     return keep
 

@@ -80,6 +80,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             first = last
 
 
+def row_lists(batches: Iterator[tuple[pa.Array, ...]], rows: int = 64) -> Iterator[tuple[list, ...]]:
+    """The values of columns, ``rows`` at a time, so that few of a batch are Python objects at once."""
+    for columns in batches:
+        for first in range(0, len(columns[0]), rows):
+            yield tuple(column.slice(first, rows).to_pylist() for column in columns)
+
+
+def text_lists(batches: Iterator[pa.Array]) -> Iterator[list[str | None]]:
+    """``row_lists`` of a single column of texts."""
+    return (texts for texts, in row_lists((column,) for column in batches))
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` folds A-Z."""
     n = len(data)
